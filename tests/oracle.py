@@ -16,6 +16,7 @@ import pandas as pd
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
+    con.create_function("utf8_replace", _utf8_replace, ["BLOB"], "VARCHAR", null_handling="special")
     for path in glob.glob(os.path.join(data_dir, "*.parquet")):
         name = os.path.basename(path)[:-len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
@@ -25,6 +26,10 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 _EPOCH = dt.datetime(1970, 1, 1)
 
 
+def _utf8_replace(b):
+    return None if b is None else bytes(b).decode("utf-8", "replace")
+
+
 def norm(v):
     """A hashable, order-free, zone-free form of one value."""
     if v is None:
