@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators import udfs
-from tidemark.session import use_utc
-from tidemark.sources.tables import READINGS, read_table
+from tidemark.session import fresh_dir, use_utc
+from tidemark.sources.tables import READINGS, read_table, stream_table
 
 FAULT_CODES = (-1, 65535, 2147483647)  # water-level values the feed uses as fault markers
 
@@ -143,3 +143,55 @@ def udf_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return udfs.apply_per_window(df, ["id"], "arrival_time", "10 seconds", summary,
                                  "id string, window_start timestamp, window_end timestamp, n bigint, "
                                  "median_vc double, spread bigint")
+
+
+def udf_stateful(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A user stateful processor run per sensor over the readings as a stream.
+
+    The processor keeps each sensor's last level and number of rises in
+    value state and emits, per reading, the change from the previous level
+    and the rises so far.  Output lands in a fresh folder under the shared
+    checkpoint folder and is read back.
+    """
+    from pyspark.sql.streaming import StatefulProcessor
+    from tidemark.streaming.jobs import run_to_table
+    from tidemark.streaming.stateful import run_stateful
+
+    class LevelRises(StatefulProcessor):
+        def init(self, handle):
+            self.last = handle.getValueState(
+                "last", T.StructType([T.StructField("vc", T.LongType()), T.StructField("rises", T.LongType())]))
+
+        def handleInputRows(self, key, rows, timerValues):
+            import pandas as pd
+            last, rises = self.last.get() if self.last.exists() else (None, 0)
+            batch = pd.concat(list(rows), ignore_index=True).sort_values(["arrival_time", "seq"], kind="stable")
+            changes, counts = [], []
+            for v in batch["vc"].tolist():
+                v = None if v is None or v != v else int(v)
+                change = None if v is None or last is None else v - last
+                if change is not None and change > 0:
+                    rises += 1
+                changes.append(change)
+                counts.append(rises)
+                if v is not None:
+                    last = v
+            self.last.update((last, rises))
+            out = batch[["seq", "id", "vc"]].copy()
+            out["change"] = pd.array(changes, dtype="Int64")
+            out["rises"] = counts
+            yield out
+
+        def close(self):
+            pass
+
+    use_utc(spark)
+    base = fresh_dir(spark, "udf_stateful")
+    rows = stream_table(spark, data_dir, READINGS).select("seq", "id", "vc", "arrival_time")
+    # Copies of a reading carry the same arrival time; the dedup state is
+    # kept only for the watermark's span of arrival time.
+    rows = rows.withWatermark("arrival_time", "10 minutes").dropDuplicatesWithinWatermark(["seq"])
+    out = run_stateful(rows, "id", LevelRises(),
+                       "seq bigint, id string, vc int, change bigint, rises bigint")
+    run_to_table(out, f"{base}/out", f"{base}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{base}/out")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import space_tokens
 from tidemark.operators import running
-from tidemark.session import use_utc
-from tidemark.sources.tables import TEXT, read_table
+from tidemark.session import fresh_dir, use_utc
+from tidemark.sources.tables import TEXT, read_table, stream_table
 
 
 def text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,3 +39,22 @@ def word_count_running(spark: SparkSession, data_dir: str) -> DataFrame:
     out = running.running_count(t, "word", name="n", order=("arrival_time", "line_id", "pos"),
                                 time_col="arrival_time", dedupe_on=None)
     return out.select("line_id", "pos", "word", "n")
+
+
+def resumable_aggregate(spark: SparkSession, data_dir: str, *, out: str | None = None,
+                        checkpoint: str | None = None) -> DataFrame:
+    """Word counts kept by a restartable streaming query; returns the current counts.
+
+    The lines are read as a stream; state and progress live in
+    ``checkpoint``, so running again with the same ``checkpoint`` and
+    ``out`` continues where the last run stopped and counts no line twice.
+    Without them, a fresh folder under the shared checkpoint folder is used.
+    """
+    from tidemark.streaming.jobs import current_word_counts, run_word_count
+    use_utc(spark)
+    if out is None or checkpoint is None:
+        base = fresh_dir(spark, "resumable_aggregate")
+        out, checkpoint = out or f"{base}/counts", checkpoint or f"{base}/checkpoint"
+    lines = stream_table(spark, data_dir, TEXT).select("value")
+    run_word_count(lines, out, checkpoint).awaitTermination()
+    return current_word_counts(spark, out)

@@ -28,10 +28,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, *,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """The same table as an unbounded stream of its files.
 
-    New files landing next to it are picked up by later micro-batches.
+    The table may be one file or a folder of part files; the glob matches
+    either, and files that land there later are picked up by later
+    micro-batches.
     """
-    schema = spark.read.parquet(table_path(data_dir, name)).schema
+    path = table_path(data_dir, name)
+    schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(data_dir, name))
+    return reader.parquet(path + "*")
