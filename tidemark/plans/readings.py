@@ -58,13 +58,15 @@ def split_by_predicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.one_per(df.select("seq", "vc", tr.parity_side().alias("side")))
 
 
-ROUTES = [("s1", tr.id_equals("s1")), ("s2", tr.id_equals("s2"))]
+def routes():
+    """Routing rules, first match wins: ``s1``, then ``s2``; the rest go to ``main``."""
+    return [("s1", tr.id_equals("s1")), ("s2", tr.id_equals("s2"))]
 
 
 def route_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """First matching rule wins: ``s1``, then ``s2``, else ``main``."""
     df = readings(spark, data_dir)
-    return tr.one_per(df.select("seq", "id", tr.first_match_tag(ROUTES).alias("tag")))
+    return tr.one_per(df.select("seq", "id", tr.first_match_tag(routes()).alias("tag")))
 
 
 def sink_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +75,7 @@ def sink_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     :func:`tidemark.sinks.files.write_labelled` writes one folder per label.
     """
     df = readings(spark, data_dir)
-    return tr.one_per(df.select("seq", tr.first_match_tag(ROUTES).alias("tag")))
+    return tr.one_per(df.select("seq", tr.first_match_tag(routes()).alias("tag")))
 
 
 def alert_threshold(spark: SparkSession, data_dir: str, level: int = ALERT_LEVEL) -> DataFrame:
