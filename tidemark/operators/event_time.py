@@ -165,6 +165,6 @@ def deadlines(df: DataFrame, key: str, due: Column, *, name: str = "deadline",
     ``registrations`` counts the rows that set the deadline.  Timers that are
     set again before they fire do not fire twice.
     """
-    d = df.dropDuplicates([dedupe_on]) if dedupe_on else df
+    d = df.distinct() if dedupe_on else df
     return (d.select(key, due.alias(name)).where(F.col(name).isNotNull())
             .groupBy(key, name).agg(F.count(F.lit(1)).alias("registrations")))

@@ -113,7 +113,7 @@ def as_of_control(data: DataFrame, control: DataFrame, *, value: str = "threshol
     stream's size never has to fit in one task or one broadcast.
     """
     if data_dedupe:
-        data = data.dropDuplicates([data_dedupe])
+        data = data.distinct()
     dcols = data.columns
     merged = (control.select(F.col(time_col), F.col("seq").alias(f"{INTERNAL}cseq"),
                              F.col(value).alias(f"{INTERNAL}cv"), F.lit(0).alias(f"{INTERNAL}kind"))

@@ -89,7 +89,10 @@ class Chunked:
 
     @property
     def part(self) -> list[str]:
-        return [*self.keys, f"{INTERNAL}chunk"]
+        # Unsplit inputs are laid out by key alone: a constant chunk column
+        # would be folded away by the optimizer and the layout would no longer
+        # match the windows' partitioning, costing extra shuffles.
+        return [*self.keys, f"{INTERNAL}chunk"] if self.split else list(self.keys)
 
     def window(self) -> WindowSpec:
         return Window.partitionBy(*self.part).orderBy(*self.order)
@@ -125,7 +128,10 @@ def chunk_ordered(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
     d = d.withColumn(t, F.unix_micros(F.col(time_col)))
     split = False
     summary_broadcast = True
-    if sk:
+    # Nothing can be hot when the whole input fits in one chunk; counting
+    # rows is much cheaper than the per-key statistics.
+    small = sk and d.count() <= rows_per_chunk
+    if sk and not small:
         stats = (d.groupBy(*sk)
                  .agg(F.count(F.lit(1)).alias(f"{INTERNAL}n"),
                       F.min(t).alias(f"{INTERNAL}t0"), F.max(t).alias(f"{INTERNAL}t1")))
@@ -152,7 +158,7 @@ def chunk_ordered(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
             ).drop(f"{INTERNAL}t0", f"{INTERNAL}w")
         else:
             hot.unpersist()
-    else:
+    elif not sk:
         row = d.agg(F.count(F.lit(1)).alias("n"), F.min(t).alias("t0"), F.max(t).alias("t1")).first()
         if row["n"] and row["n"] > rows_per_chunk:
             span = row["t1"] - row["t0"] + 1
@@ -162,11 +168,13 @@ def chunk_ordered(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
                          F.lit(True).alias(f"{INTERNAL}hot"))
     if not split:
         d = d.select("*", F.lit(0).cast("long").alias(chunk), F.lit(False).alias(f"{INTERNAL}hot"))
-    part = [*sk, chunk]
-    d = d.repartition(*part)
+    part = [*sk, chunk] if split else list(sk)
+    if part:
+        d = d.repartition(*part)
     if dedupe_on:
-        extra = [dedupe_on] if isinstance(dedupe_on, str) else list(dedupe_on)
-        d = d.dropDuplicates([*part, *extra])
+        # Copies are equal in every column, so a distinct inside the layout
+        # keeps one of each: a hash aggregate on the row, no extra shuffle.
+        d = d.distinct()
     return Chunked(d, tuple(sk), _order_cols(order), split, summary_broadcast)
 
 

@@ -16,9 +16,15 @@ from pyspark.sql import functions as F
 from tidemark.functions import null_text
 
 
-def one_per(df: DataFrame, key: str | Sequence[str] = "seq") -> DataFrame:
-    """Keep one row of each group of copies (rows equal in ``key``)."""
-    return df.dropDuplicates([key] if isinstance(key, str) else list(key))
+def one_per(df: DataFrame) -> DataFrame:
+    """Keep one row of each group of copies.
+
+    Copies of a record (rows sharing its ``seq``) are equal in every column,
+    so a distinct over the selected columns keeps exactly one of each.
+    Spark plans it as a hash aggregate on the whole row, which is cheaper
+    than keeping ``first()`` values per id.
+    """
+    return df.distinct()
 
 
 def id_equals(value: str, column: str = "id") -> Column:

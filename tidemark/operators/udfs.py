@@ -203,7 +203,7 @@ def aggregate_by_key(df: DataFrame, key: str, create: Callable[[], tuple],
 
 
 def apply_per_group(df: DataFrame, group: Sequence[str], fn: Callable,
-                    schema: T.StructType | str) -> DataFrame:
+                    schema: T.StructType | str, *, whole_groups: bool = False) -> DataFrame:
     """``fn(pandas.DataFrame)`` over all rows of each group.
 
     ``fn`` returns a ``pandas.DataFrame`` of output rows, or a ``dict`` for a
@@ -212,6 +212,10 @@ def apply_per_group(df: DataFrame, group: Sequence[str], fn: Callable,
     group boundaries (a group straddling two batches is carried over).  This
     costs one Python call per group instead of one Arrow round trip per
     group, which matters when groups are small and many.
+
+    With ``whole_groups=True`` ``fn`` is called once per batch with several
+    complete groups at a time (never part of one), so it can use a
+    vectorised ``groupby`` instead of a Python call per group.
     """
     cols = list(group)
     # A fixed partition count: adaptive coalescing would otherwise pack a
@@ -226,6 +230,9 @@ def apply_per_group(df: DataFrame, group: Sequence[str], fn: Callable,
         import pandas as pd
 
         def emit(pdf):
+            if whole_groups:
+                out = fn(pdf)
+                return out if out is not None else pd.DataFrame(columns=names)
             codes = pdf.groupby(cols, sort=False, dropna=False).ngroup().to_numpy()
             cuts = np.concatenate(([0], np.flatnonzero(np.diff(codes)) + 1, [len(pdf)]))
             rows, frames = [], []
@@ -257,11 +264,13 @@ def apply_per_group(df: DataFrame, group: Sequence[str], fn: Callable,
 
 
 def apply_per_window(df: DataFrame, keys: Sequence[str], time: str, size: str, fn: Callable,
-                     schema: T.StructType | str) -> DataFrame:
+                     schema: T.StructType | str, *, whole_groups: bool = False) -> DataFrame:
     """``fn(pandas.DataFrame) -> pandas.DataFrame`` over all rows of each key and window.
 
-    The rows handed to ``fn`` carry ``window_start`` and ``window_end``.
+    The rows handed to ``fn`` carry ``window_start`` and ``window_end``; see
+    :func:`apply_per_group` for ``whole_groups``.
     """
     w = F.window(F.col(time), size)
     d = df.select("*", w.start.alias("window_start"), w.end.alias("window_end"))
-    return apply_per_group(d, [*keys, "window_start", "window_end"], fn, schema)
+    return apply_per_group(d, [*keys, "window_start", "window_end"], fn, schema,
+                           whole_groups=whole_groups)

@@ -30,7 +30,7 @@ def window_column(time: Column | str, size: str, slide: str | None = None) -> Co
 def _one_per_seq(df: DataFrame, layout: Sequence[str], dedupe_on: str | None) -> DataFrame:
     if not dedupe_on:
         return df
-    return df.repartition(*layout).dropDuplicates([*layout, dedupe_on])
+    return df.repartition(*layout).distinct()
 
 
 def window_agg(df: DataFrame, keys: Sequence[str], time: Column | str, size: str,
@@ -57,7 +57,7 @@ def window_all_agg(df: DataFrame, time: Column | str, size: str, *, value: str =
     One window gathers every key's rows, so copies are removed by ``seq``
     first and the window counts are then pre-aggregated on the map side.
     """
-    d = df.dropDuplicates([dedupe_on]) if dedupe_on else df
+    d = df.distinct() if dedupe_on else df
     w = window_column(time, size)
     return (d.groupBy(w.alias("w"))
             .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(value).cast("long")).alias("vc_sum"))
@@ -89,7 +89,7 @@ def sessions(df: DataFrame, key: str, time: str, gap_seconds: int, *, value: str
     row plus the gap.  Spark merges sessions inside each input partition
     before the shuffle, so a busy key ships partial sessions, not rows.
     """
-    d = df.dropDuplicates([dedupe_on]) if dedupe_on else df
+    d = df.distinct() if dedupe_on else df
     # session_window closes a session when the next row is *more* than the
     # gap away; add 1 µs so that rows exactly one gap apart merge.
     gap = F.session_window(F.col(time), f"{gap_seconds * 1_000_000 + 1} microseconds")
@@ -177,7 +177,7 @@ def global_agg(df: DataFrame, key: str, *, value: str = "vc", dedupe_on: str | N
     is then pre-combined per partition, so a hot key costs no more than a
     cold one.
     """
-    d = df.dropDuplicates([dedupe_on]) if dedupe_on else df
+    d = df.distinct() if dedupe_on else df
     return d.groupBy(key).agg(F.count(F.lit(1)).alias("n"),
                               F.sum(F.col(value).cast("long")).alias("vc_sum"),
                               F.max(value).alias("vc_max"))

@@ -21,7 +21,7 @@ FAULT_CODES = (-1, 65535, 2147483647)  # water-level values the feed uses as fau
 def _readings(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
     use_utc(spark)
     df = read_table(spark, data_dir, READINGS)
-    return (df.select(*cols) if cols else df).dropDuplicates(["seq"])
+    return (df.select(*cols) if cols else df).distinct()
 
 
 def udf_scalar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def udf_predicate(spark: SparkSession, data_dir: str, sensor: str = "s2") -> Dat
     use_utc(spark)
     keep = udfs.IdIs(sensor)
     df = keep.apply(read_table(spark, data_dir, READINGS)).select("seq", "id", "ts", "vc")
-    return df.dropDuplicates(["seq"])
+    return df.distinct()
 
 
 def udtf_expand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,17 +132,24 @@ def udaf_accumulator(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def udf_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per sensor and 10 s arrival window, a user summary: readings, median and spread of levels."""
+    """Per sensor and 10 s arrival window, a user summary: readings, median and spread of levels.
+
+    The user function receives batches of complete windows and summarises
+    them with one vectorised pandas ``groupby``.
+    """
+    keys = ["id", "window_start", "window_end"]
+
     def summary(pdf):
-        v = pdf["vc"].dropna()
-        return {"id": pdf["id"].iat[0], "window_start": pdf["window_start"].iat[0],
-                "window_end": pdf["window_end"].iat[0], "n": len(pdf),
-                "median_vc": float(v.median()) if len(v) else None,
-                "spread": int(v.max() - v.min()) if len(v) else None}
+        g = pdf.groupby(keys, sort=False, dropna=False)["vc"]
+        out = g.agg(["size", "median", "max", "min"]).reset_index()
+        spread = (out["max"] - out["min"]).astype("Int64")
+        return out.assign(n=out["size"].astype("int64"), median_vc=out["median"].astype("float64"),
+                          spread=spread)[keys + ["n", "median_vc", "spread"]]
+
     df = _readings(spark, data_dir, "seq", "id", "vc", "arrival_time")
     return udfs.apply_per_window(df, ["id"], "arrival_time", "10 seconds", summary,
                                  "id string, window_start timestamp, window_end timestamp, n bigint, "
-                                 "median_vc double, spread bigint")
+                                 "median_vc double, spread bigint", whole_groups=True)
 
 
 def udf_stateful(spark: SparkSession, data_dir: str) -> DataFrame:

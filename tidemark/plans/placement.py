@@ -16,7 +16,7 @@ from tidemark.sources.tables import READINGS, read_table
 
 def _readings(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, data_dir, READINGS).select("seq", *cols).dropDuplicates(["seq"])
+    return read_table(spark, data_dir, READINGS).select("seq", *cols).distinct()
 
 
 def partition_by_key(spark: SparkSession, data_dir: str, n: int = 16) -> DataFrame:
@@ -24,7 +24,7 @@ def partition_by_key(spark: SparkSession, data_dir: str, n: int = 16) -> DataFra
     use_utc(spark)
     df = read_table(spark, data_dir, READINGS).select("seq", "id")
     # Lay out by id first; copies then meet inside their partition.
-    placed = part.by_key(df, n, "id").dropDuplicates(["id", "seq"])
+    placed = part.by_key(df, n, "id").distinct()
     return placed.select("seq", "id", "partition_id")
 
 

@@ -63,7 +63,7 @@ def relay_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
 
     :func:`tidemark.streaming.relay.run_relay` runs the relay itself.
     """
-    df = committed_lines(spark, data_dir).dropDuplicates(RECORD_ID)
+    df = committed_lines(spark, data_dir).distinct()
     return df.select(F.col("kafka_partition").alias("src_partition"), F.col("kafka_offset").alias("src_offset"),
                      "key", "value", "kafka_time")
 
@@ -75,6 +75,6 @@ def topic_readings_to_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     does the insert.
     """
     df = committed_lines(spark, data_dir).where(F.col("value").isNotNull())
-    df = df.dropDuplicates(RECORD_ID).select(kafka.utf8_text("value").alias("value"))
+    df = df.distinct().select(kafka.utf8_text("value").alias("value"))
     p = parse_readings(df, keep=())
     return p.where(~F.col("rejected")).select("id", "ts", "vc")
