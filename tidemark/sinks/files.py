@@ -78,5 +78,9 @@ def stream_hourly(df: DataFrame, path: str, checkpoint: str, *, bucket: str = "b
 
 
 def read_hourly_text(spark, path: str) -> DataFrame:
-    """Read back what the hourly text writers produced (finished files only)."""
-    return spark.read.text(path)
+    """Read back what the hourly text writers produced (finished files only).
+
+    Lines are split on ``\n`` alone, so carriage returns inside a value
+    come back unchanged.
+    """
+    return spark.read.option("lineSep", "\n").text(path)
