@@ -81,24 +81,34 @@ def window_contents(df: DataFrame, key: str, time: Column | str, size: str, *,
     return window_agg(df, [key], time, size, dedupe_on=dedupe_on, extra=[rows.alias("readings")])
 
 
-def sessions(df: DataFrame, key: str, time: str, gap_seconds: int, *, value: str = "vc",
-             dedupe_on: str | None = "seq") -> DataFrame:
+def sessions(df: DataFrame, key: str, time: str, gap_seconds: float, *, value: str = "vc",
+             order: Sequence[str] = ARRIVAL_ORDER, dedupe_on: str | None = "seq",
+             rows_per_chunk: int | None = None) -> DataFrame:
     """Sessions per key that end after ``gap_seconds`` of silence.
 
-    Rows exactly one gap apart share a session; a session ends at its last
-    row plus the gap.  Spark merges sessions inside each input partition
-    before the shuffle, so a busy key ships partial sessions, not rows.
+    Rows exactly one gap apart share a session; a session starts at its first
+    row and ends at its last row plus the gap.  Built as an ordered scan: a
+    row opens a session when the key's previous row is more than the gap
+    before it, the session number is the running count of such rows, and the
+    sessions are then aggregated with map-side pre-aggregation.  A busy key
+    is split into chunks like any other ordered scan, so no task ever holds
+    all of one key's rows.
     """
-    d = df.distinct() if dedupe_on else df
-    # session_window closes a session when the next row is *more* than the
-    # gap away; add 1 µs so that rows exactly one gap apart merge.
-    gap = F.session_window(F.col(time), f"{gap_seconds * 1_000_000 + 1} microseconds")
-    out = (d.groupBy(key, gap.alias("s"))
-           .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(value).cast("long")).alias("vc_sum"),
-                F.max(time).alias(f"{INTERNAL}last")))
-    return out.select(key, F.col("s.start").alias("session_start"),
-                      (F.col(f"{INTERNAL}last") + F.make_dt_interval(secs=F.lit(gap_seconds))).alias("session_end"),
-                      "n", "vc_sum")
+    ch = chunk_ordered(df, [key], order, time, dedupe_on=dedupe_on, rows_per_chunk=rows_per_chunk)
+    t = F.unix_micros(F.col(time))
+    cl = f"{INTERNAL}c_last"
+    d = with_carry(ch, [(cl, F.max_by(F.col(time), F.struct(*ch.order)), "last")])
+    prev = F.coalesce(F.lag(time).over(ch.window()), F.col(cl))
+    gap_us = int(gap_seconds * 1_000_000)
+    d = d.withColumn(f"{INTERNAL}open", (prev.isNull() | (t - F.unix_micros(prev) > gap_us)).cast("long"))
+    cs = f"{INTERNAL}c_opened"
+    d = with_carry(ch, [(cs, F.sum(f"{INTERNAL}open"), "sum")], source=d)
+    d = d.withColumn("session", F.sum(f"{INTERNAL}open").over(ch.running()) + F.coalesce(F.col(cs), F.lit(0)))
+    out = (d.groupBy(key, "session")
+           .agg(F.min(time).alias("session_start"), F.max(time).alias(f"{INTERNAL}last"),
+                F.count(F.lit(1)).alias("n"), F.sum(F.col(value).cast("long")).alias("vc_sum")))
+    end = F.timestamp_micros(F.unix_micros(F.col(f"{INTERNAL}last")) + gap_us)
+    return out.select(key, "session_start", end.alias("session_end"), "n", "vc_sum")
 
 
 def count_blocks(df: DataFrame, key: str = "id", size: int = 100, *, value: str = "vc",

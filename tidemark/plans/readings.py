@@ -291,7 +291,8 @@ def window_global(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_session(spark: SparkSession, data_dir: str, gap_seconds: int = 5) -> DataFrame:
-    return win.sessions(readings(spark, data_dir), "id", "arrival_time", gap_seconds)
+    df = readings(spark, data_dir).select("seq", "id", "vc", "arrival_time")
+    return win.sessions(df, "id", "arrival_time", gap_seconds)
 
 
 def window_count(spark: SparkSession, data_dir: str, size: int = 100) -> DataFrame:
