@@ -109,32 +109,23 @@ def allowed_lateness_firings(df: DataFrame, key: str = "id", value: str = "vc",
                           lateness_ms=lateness_ms, **scan)
     d = d.where(F.col("class") != TOO_LATE)
     v = F.col(value).cast("long")
-    on = F.col("class") == ON_TIME
-    base = d.groupBy(key, "window_start").agg(
-        F.count(F.when(on, 1)).alias("n_on"),
-        F.sum(F.when(on, v)).alias("sum_on"))
-    # Late rows are few (a bounded lateness); rank them per window.
-    late = d.where(F.col("class") == LATE).select(key, "window_start", value, "arrival_time", "seq")
-    w = Window.partitionBy(key, "window_start").orderBy("arrival_time", "seq")
-    late = late.select(key, "window_start",
-                       F.row_number().over(w).alias("i"),
-                       F.sum(F.col(value).cast("long")).over(
-                           w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("late_sum"))
-    first = (base.where(F.col("n_on") > 0)
-             .select(key, "window_start", F.lit(0).alias("firing"),
-                     F.col("n_on").alias("n"), F.col("sum_on").alias("vc_sum")))
-    later = (late.alias("l").join(
-        base.alias("b"),
-        (F.col(f"l.{key}").eqNullSafe(F.col(f"b.{key}"))) & (F.col("l.window_start") == F.col("b.window_start")))
-        .select(F.col(f"l.{key}").alias(key), F.col("l.window_start").alias("window_start"),
-                (F.col("l.i") - F.when(F.col("b.n_on") > 0, 0).otherwise(1)).cast("int").alias("firing"),
-                (F.col("b.n_on") + F.col("l.i")).alias("n"),
-                F.coalesce(F.col("b.sum_on") + F.col("l.late_sum"), F.col("b.sum_on"),
-                           F.col("l.late_sum")).alias("vc_sum")))
-    out = first.unionByName(later)
+    late = (F.col("class") == LATE).cast("int")
+    # One pass per (key, window): on-time rows first, then late rows in
+    # arrival order, with running count and sum.  The last on-time row gives
+    # the first firing; every late row gives one more.
+    w = Window.partitionBy(key, "window_start").orderBy(late, "arrival_time", "seq")
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(key, "window_start")
+    d = d.select(key, "window_start", late.alias("late"),
+                 F.count(F.lit(1)).over(upto).alias("n"), F.sum(v).over(upto).alias("vc_sum"),
+                 F.sum(1 - late).over(whole).alias("n_on"))
+    on_time_done = (F.col("late") == 0) & (F.col("n") == F.col("n_on"))
+    firing = F.when(F.col("late") == 0, F.lit(0)).otherwise(
+        F.col("n") - F.col("n_on") - F.when(F.col("n_on") > 0, 0).otherwise(1))
+    out = d.where(on_time_done | (F.col("late") == 1))
     return out.select(key, "window_start",
                       (F.col("window_start") + F.make_dt_interval(secs=F.lit(size_s))).alias("window_end"),
-                      F.col("firing").cast("int").alias("firing"), "n", "vc_sum")
+                      firing.cast("int").alias("firing"), "n", "vc_sum")
 
 
 def idle_gaps(df: DataFrame, source: str = "source_partition", *, timeout_s: float = 5.0,
