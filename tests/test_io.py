@@ -177,3 +177,48 @@ def test_kafka_record_shapes(spark):
                         headers=kafka.source_id_header("partition", "offset")).collect()[0]
     assert rec.key == bytearray(b"s1") and rec.value == bytearray(b"s1 1 2")
     assert rec.headers[0].value == bytearray(b"0:3")
+
+
+def test_hourly_window_counts_stream_writes_each_window_once(spark, scratch):
+    schema = "seq bigint, id string, vc int, arrival_time timestamp"
+    rows = [(0, "a", 1, at(1)), (0, "a", 1, at(1)), (1, "a", 2, at(3)), (2, "b", 5, at(12)), (3, None, 7, at(14))]
+    landing = os.path.join(scratch, "landing")
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(landing, "a"))
+    # A later reading closes the earlier windows.
+    spark.createDataFrame([(4, "a", 1, at(3700))], schema).coalesce(1).write.parquet(os.path.join(landing, "b"))
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    for _ in range(2):
+        src = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(os.path.join(landing, "*"))
+        files.stream_hourly(jobs.hourly_window_counts_stream(src), out, ckpt).awaitTermination()
+    got = sorted((r.bucket, r.id or "", r.n, r.vc_sum) for r in spark.read.parquet(out).collect())
+    assert got == [("2025-06-01--00", "", 1, 7), ("2025-06-01--00", "a", 2, 3), ("2025-06-01--00", "b", 1, 5)]
+
+
+def test_interval_join_stream_matches_batch_on_ordered_input(spark, scratch):
+    from tidemark.operators.joins import interval_join
+    schema = "seq bigint, key string, ts bigint, arrival_time timestamp"
+    left = [(0, "k", 10, at(0)), (1, "k", 14, at(1)), (2, "j", 20, at(2))]
+    right = [(0, "k", 11, at(0)), (1, "k", 16, at(1)), (2, "j", 23, at(2)), (3, None, 20, at(3))]
+    for name, rows in (("l", left), ("r", right)):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(scratch, name))
+    ls = spark.readStream.schema(schema).parquet(os.path.join(scratch, "l"))
+    rs = spark.readStream.schema(schema).parquet(os.path.join(scratch, "r"))
+    out = os.path.join(scratch, "out")
+    jobs.run_to_table(jobs.interval_join_stream(ls, rs), out, os.path.join(scratch, "ckpt")).awaitTermination()
+    got = sorted((r.left_seq, r.right_seq) for r in spark.read.parquet(out).collect())
+    want = sorted((r.left_seq, r.right_seq) for r in interval_join(
+        spark.createDataFrame(left, schema), spark.createDataFrame(right, schema)).collect())
+    assert got == want == [(0, 0), (1, 1)]
+
+
+def test_threshold_alert_stream(spark, scratch):
+    data_schema = "seq bigint, id string, vc int, arrival_time timestamp"
+    ctl = spark.createDataFrame([(0, at(1), "10"), (1, at(5), "x")], "seq bigint, arrival_time timestamp, value string")
+    ctl.write.parquet(os.path.join(scratch, "ctl"))
+    spark.createDataFrame([(0, "s", 1, at(0)), (1, "s", 10, at(2)), (2, "s", 11, at(6))],
+                          data_schema).coalesce(1).write.parquet(os.path.join(scratch, "data"))
+    src = spark.readStream.schema(data_schema).parquet(os.path.join(scratch, "data"))
+    out = os.path.join(scratch, "out")
+    jobs.run_threshold_alerts(src, os.path.join(scratch, "ctl"), out, os.path.join(scratch, "ckpt")).awaitTermination()
+    got = sorted((r.seq, r.threshold, r.alert) for r in spark.read.parquet(out).collect())
+    assert got == [(0, 0, True), (1, 10, False), (2, 10, True)]
