@@ -101,6 +101,10 @@ def join_watermark_lateness(left: DataFrame, right: DataFrame, *, ts: str = "ts"
     return public(d)
 
 
+CONTROL_BROADCAST_ROWS = 100_000
+MAX_LOOKUP_BUCKETS = 200_000
+
+
 def as_of_control(data: DataFrame, control: DataFrame, *, value: str = "threshold",
                   default=0, time_col: str = "arrival_time", name: str = "threshold",
                   data_dedupe: str | None = "seq", rows_per_chunk: int | None = None) -> DataFrame:
@@ -109,11 +113,71 @@ def as_of_control(data: DataFrame, control: DataFrame, *, value: str = "threshol
     Control rows are ``(arrival_time, seq, value)``; on equal arrival times a
     control row applies to data rows of that instant and the later ``seq``
     wins among control rows.  ``default`` applies before the first control.
-    The two inputs are merged and scanned in time order, so the control
-    stream's size never has to fit in one task or one broadcast.
+
+    A control stream is usually small: when it has at most
+    ``CONTROL_BROADCAST_ROWS`` rows (counted first), the data rows look the
+    value up in a broadcast table of time buckets, with no shuffle or sort of
+    the data.  Otherwise both inputs are merged and scanned in time order,
+    so the control stream never has to fit in one task or one broadcast.
     """
     if data_dedupe:
         data = data.distinct()
+    t = F.unix_micros(F.col(time_col))
+    entry = F.struct(t.alias("at"), F.col("seq").alias("cseq"), F.col(value).alias("v"))
+    info = control.agg(F.count(F.lit(1)).alias("n"), F.min(t).alias("lo"), F.max(t).alias("hi"),
+                       F.max(entry).alias("last")).first()
+    if info["n"] <= CONTROL_BROADCAST_ROWS:
+        return _as_of_lookup(data, control, info, value=value, default=default, time_col=time_col,
+                             name=name)
+    return _as_of_scan(data, control, value=value, default=default, time_col=time_col,
+                       name=name, rows_per_chunk=rows_per_chunk)
+
+
+def _as_of_lookup(data: DataFrame, control: DataFrame, info, *, value, default, time_col,
+                  name) -> DataFrame:
+    """Broadcast lookup: per time bucket, the control values that can apply in it.
+
+    Buckets cover the control rows' time span.  A bucket's list holds the
+    last control row before the bucket and every control row inside it, in
+    order; a data row keeps the last entry not after its own time.  Data
+    rows after the last bucket take the last control value, rows before the
+    first control the default.  There are at most about as many buckets as
+    control rows, and never more than ``MAX_LOOKUP_BUCKETS``.
+    """
+    from pyspark.sql import Window
+    dtype = control.schema[value].dataType
+    if not info["n"]:
+        return data.withColumn(name, F.lit(default).cast(dtype))
+    t = F.unix_micros(F.col(time_col))
+    lo, hi = info["lo"], info["hi"]
+    span = hi - lo + 1
+    width = max(1_000_000, -(-span // info["n"]), -(-span // MAX_LOOKUP_BUCKETS))
+    b0, b1 = lo // width, hi // width
+    ctl = control.select(t.alias("at"), F.col("seq").alias("cseq"), F.col(value).alias("v"))
+    entry = F.struct(F.col("at"), F.col("cseq"), F.col("v"))
+    buckets = data.sparkSession.range(b0, b1 + 1).withColumnRenamed("id", "b")
+    inside = ctl.select(F.floor(F.col("at") / width).alias("b"), entry.alias("e"))
+    # Latest entry strictly before each bucket, carried through empty buckets.
+    ends = ctl.groupBy((F.floor(F.col("at") / width) + 1).alias("b")).agg(F.max(entry).alias("e"))
+    before = (buckets.join(ends, "b", "left")
+              .withColumn("e", F.max("e").over(
+                  Window.orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    lists = (before.where(F.col("e").isNotNull()).unionByName(inside)
+             .groupBy("b").agg(F.array_sort(F.collect_list("e")).alias(f"{INTERNAL}entries")))
+    b = f"{INTERNAL}b"
+    d = data.withColumn(b, F.floor(t / width))
+    d = d.join(F.broadcast(lists.withColumnRenamed("b", b)), on=b, how="left")
+    usable = F.filter(F.col(f"{INTERNAL}entries"), lambda e: e["at"] <= t)
+    last = F.lit(info["last"]["v"]).cast(dtype)
+    found = (F.when(F.col(b) > b1, last)
+             .when(F.size(usable) > 0, F.element_at(usable, -1)["v"]))
+    d = d.withColumn(name, F.coalesce(found, F.lit(default).cast(dtype)))
+    return d.drop(b, f"{INTERNAL}entries")
+
+
+def _as_of_scan(data: DataFrame, control: DataFrame, *, value, default, time_col, name,
+                rows_per_chunk) -> DataFrame:
+    """Merge both inputs and carry the latest control value along the time order."""
     dcols = data.columns
     merged = (control.select(F.col(time_col), F.col("seq").alias(f"{INTERNAL}cseq"),
                              F.col(value).alias(f"{INTERNAL}cv"), F.lit(0).alias(f"{INTERNAL}kind"))
