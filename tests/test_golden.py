@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pyspark.sql.functions as F
-from pyspark.sql import types as T
 
 from helpers import at, column, readings
 from tidemark.operators import event_time as ev
@@ -83,16 +82,13 @@ def test_count_windows(spark):
 
 
 def test_window_top_n(spark):
+    from tidemark.operators.ranking import most_frequent
     df = readings(spark, [("s", 1, 7), ("s", 2, 7), ("s", 3, 8), ("s", 6, 9)])
     d = ev.with_watermark(df, delay_ms=3000)
     w = F.window(F.timestamp_seconds("ts"), "10 seconds", "5 seconds")
-    d = d.select("vc", w.end.alias("end"), w.alias("w"))
-    from tidemark.operators.ranking import most_frequent
+    d = d.select("vc", w.end.alias("end"))
     top = most_frequent(d, ["end"], "vc", 2).orderBy("end", "rank").collect()
-    got = [(int(r.end.timestamp()) - int(at(0).timestamp()) + 1748736000 - 1748736000, r.vc, r.n) for r in top]
-    ends = sorted({r.end for r in top})
-    assert [(r.vc, r.n) for r in top] == [(7, 2), (8, 1), (7, 2), (8, 1), (9, 1)]
-    assert len(ends) == 3 and got
+    assert [(r.end.second, r.vc, r.n) for r in top] == [(5, 7, 2), (5, 8, 1), (10, 7, 2), (10, 8, 1), (15, 9, 1)]
 
 
 def test_lateness_classes(spark):

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.running import ARRIVAL_ORDER, running_count
-from tidemark.operators.scan import INTERNAL, chunk_ordered, plus, public, with_carry
+from tidemark.operators.scan import INTERNAL, chunk_ordered, with_carry
 
 
 def _col(c: Column | str) -> Column:
