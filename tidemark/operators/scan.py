@@ -38,6 +38,7 @@ from pyspark.sql import types as T
 DEFAULT_ROWS_PER_CHUNK = 4_000_000
 BROADCAST_ROW_LIMIT = 2_000_000
 MAX_GLOBAL_CHUNKS = 200_000
+MIN_GLOBAL_CHUNK_ROWS = 100_000
 
 INTERNAL = "__"  # prefix of helper columns, dropped by :func:`public`
 
@@ -160,9 +161,14 @@ def chunk_ordered(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
             hot.unpersist()
     elif not sk:
         row = d.agg(F.count(F.lit(1)).alias("n"), F.min(t).alias("t0"), F.max(t).alias("t1")).first()
-        if row["n"] and row["n"] > rows_per_chunk:
+        # A global scan has no key to spread over, so split it into at least
+        # as many chunks as the cluster runs tasks at once (chunks of at
+        # least MIN_GLOBAL_CHUNK_ROWS), never larger than rows_per_chunk.
+        tasks = d.sparkSession.sparkContext.defaultParallelism
+        target = min(rows_per_chunk, max(MIN_GLOBAL_CHUNK_ROWS, math.ceil((row["n"] or 0) / tasks)))
+        if row["n"] and row["n"] > target:
             span = row["t1"] - row["t0"] + 1
-            w = max(1, math.ceil(span * rows_per_chunk / row["n"]), math.ceil(span / MAX_GLOBAL_CHUNKS))
+            w = max(1, math.ceil(span * target / row["n"]), math.ceil(span / MAX_GLOBAL_CHUNKS))
             split = True
             d = d.select("*", F.floor((F.col(t) - F.lit(row["t0"])) / F.lit(w)).cast("long").alias(chunk),
                          F.lit(True).alias(f"{INTERNAL}hot"))

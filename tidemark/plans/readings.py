@@ -210,12 +210,12 @@ def idle_sources(spark: SparkSession, data_dir: str, timeout_s: float = 5.0) ->
 
 
 def deadline_event_time(spark: SparkSession, data_dir: str, delay_s: int = 5) -> DataFrame:
-    df = readings(spark, data_dir).where(F.col("ts").isNotNull())
+    df = readings(spark, data_dir).where(F.col("ts").isNotNull()).select("seq", "id", "ts")
     return ev.deadlines(df, "id", F.timestamp_seconds(F.col("ts") + delay_s), name="deadline")
 
 
 def deadline_arrival_time(spark: SparkSession, data_dir: str, delay_s: int = 5) -> DataFrame:
-    df = readings(spark, data_dir)
+    df = readings(spark, data_dir).select("seq", "id", "arrival_time")
     due = F.col("arrival_time") + F.make_dt_interval(secs=F.lit(delay_s))
     return ev.deadlines(df, "id", due, name="due_at")
 
