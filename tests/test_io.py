@@ -222,3 +222,33 @@ def test_threshold_alert_stream(spark, scratch):
     jobs.run_threshold_alerts(src, os.path.join(scratch, "ctl"), out, os.path.join(scratch, "ckpt")).awaitTermination()
     got = sorted((r.seq, r.threshold, r.alert) for r in spark.read.parquet(out).collect())
     assert got == [(0, 0, True), (1, 10, False), (2, 10, True)]
+
+
+def test_running_folds_on_a_stream_equal_batch(spark, scratch):
+    from pyspark.sql import types as T
+    from tidemark.operators import running
+    rows = [(i, ["s1", "s2", None][i % 3], i, v, at(i * 2), 0)
+            for i, v in enumerate([11, 12, None, 10, 12, 30, 12, -1, 7, 40, 12, 3])]
+    schema = "seq bigint, id string, ts bigint, vc int, arrival_time timestamp, source_partition int"
+    landing = os.path.join(scratch, "landing")
+    spark.createDataFrame(rows[:5], schema).coalesce(1).write.parquet(os.path.join(landing, "a"))
+    spark.createDataFrame(rows[5:], schema).coalesce(1).write.parquet(os.path.join(landing, "b"))
+    batch = spark.createDataFrame(rows, schema)
+    cases = [
+        (stateful.total_step, None, "total bigint", running.running_total(batch)),
+        (stateful.average_step, [0, 0], "avg double", running.running_average(batch)),
+        (stateful.top3_step, [], "top3 array<int>", running.running_top_values(batch)),
+        (stateful.histogram_step, {}, "histogram map<int,bigint>",
+         running.running_histogram(batch.select("seq", "id", "vc", "arrival_time"))),
+        (stateful.previous_ttl_step(5_000_000), None, "prev_vc int",
+         running.previous_value(batch, name="prev_vc", ttl_seconds=5)),
+    ]
+    for i, (step, init, out_schema, want) in enumerate(cases):
+        src = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(os.path.join(landing, "*"))
+        outputs = T._parse_datatype_string(out_schema)
+        folded = stateful.running_fold_stream(src, "id", step, init, keep=["seq", "id"], outputs=outputs)
+        out = os.path.join(scratch, f"out{i}")
+        jobs.run_to_table(folded, out, os.path.join(scratch, f"ckpt{i}")).awaitTermination()
+        col = outputs.fields[0].name
+        got = {r.seq: r[col] for r in spark.read.parquet(out).collect()}
+        assert got == {r.seq: r[col] for r in want.collect()}, col
