@@ -252,3 +252,21 @@ def test_running_folds_on_a_stream_equal_batch(spark, scratch):
         col = outputs.fields[0].name
         got = {r.seq: r[col] for r in spark.read.parquet(out).collect()}
         assert got == {r.seq: r[col] for r in want.collect()}, col
+
+
+def test_text_sources_and_generated_rows(spark, scratch):
+    from tidemark.sources.generated import generated, generated_stream
+    from tidemark.sources.text import read_lines, stream_lines
+    folder = os.path.join(scratch, "text")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.txt"), "w", newline="") as f:
+        f.write("Hello Spark\nx y\r\n\nlast")
+    assert [r.value for r in read_lines(spark, folder).collect()] == ["Hello Spark", "x y\r", "", "last"]
+    q = (stream_lines(spark, folder).writeStream.format("parquet")
+         .option("checkpointLocation", os.path.join(scratch, "ck")).trigger(availableNow=True)
+         .start(os.path.join(scratch, "out")))
+    q.awaitTermination()
+    back = spark.read.parquet(os.path.join(scratch, "out"))
+    assert back.count() == 4 and back.where("arrival_time is null").count() == 0
+    assert [r.value for r in generated(spark, 3).orderBy("index").collect()] == ["Number:0", "Number:1", "Number:2"]
+    assert generated_stream(spark, 5).isStreaming
