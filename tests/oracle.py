@@ -58,8 +58,6 @@ def norm(v):
     if isinstance(v, np.ndarray):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
-        if v and all(isinstance(x, tuple) and len(x) == 2 for x in v) and False:
-            pass
         return tuple(norm(x) for x in v)
     if hasattr(v, "asDict"):
         return tuple(norm(x) for x in v)

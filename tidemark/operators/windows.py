@@ -41,11 +41,18 @@ def window_agg(df: DataFrame, keys: Sequence[str], time: Column | str, size: str
     ``extra`` adds further aggregate columns.  Output columns: keys,
     ``window_start``, ``window_end``, ``n``, ``vc_sum``, extras.
     """
+    if slide and dedupe_on:
+        # Overlapping windows copy every row several times: remove copies of
+        # a record first (one shuffle of the rows), then let the window
+        # aggregate combine partial counts before its own shuffle.
+        df = df.distinct()
     d = df.select("*", window_column(time, size, slide).alias(f"{INTERNAL}w"))
     d = d.select("*", F.col(f"{INTERNAL}w.start").alias("window_start"),
                  F.col(f"{INTERNAL}w.end").alias("window_end")).drop(f"{INTERNAL}w")
-    layout = [*keys, "window_start"]
-    d = _one_per_seq(d, layout, dedupe_on)
+    if not slide:
+        # One window per row: remove copies inside the (key, window) layout
+        # the aggregate needs anyway, so deduplication costs no extra shuffle.
+        d = _one_per_seq(d, [*keys, "window_start"], dedupe_on)
     return (d.groupBy(*keys, "window_start", "window_end")
             .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(value).cast("long")).alias("vc_sum"), *extra))
 

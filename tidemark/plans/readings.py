@@ -248,7 +248,7 @@ def window_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = event_time(readings(spark, data_dir).where(F.col("ts").isNotNull()))
+    df = event_time(readings(spark, data_dir).where(F.col("ts").isNotNull()).select("seq", "id", "ts", "vc"))
     return win.window_agg(df, ["id"], "event_time", "10 seconds", "5 seconds")
 
 
@@ -258,7 +258,8 @@ def window_tumbling_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_sliding_arrival(spark: SparkSession, data_dir: str, size: str = "10 seconds",
                            slide: str = "2 seconds") -> DataFrame:
-    return win.window_agg(readings(spark, data_dir), ["id"], "arrival_time", size, slide)
+    df = readings(spark, data_dir).select("seq", "id", "vc", "arrival_time")
+    return win.window_agg(df, ["id"], "arrival_time", size, slide)
 
 
 def window_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
