@@ -191,3 +191,39 @@ def _as_of_scan(data: DataFrame, control: DataFrame, *, value, default, time_col
     local = F.last(cv, ignorenulls=True).over(ch.running())
     d = d.withColumn(name, F.coalesce(local, F.col(carry)["v"], F.lit(default)))
     return public(d.where(F.col(f"{INTERNAL}kind") == 1)).select(*dcols, name)
+
+
+DEFAULT_ROWS_PER_TASK = 2_000_000
+
+
+def salted_join(left: DataFrame, right: DataFrame, key: str, *, salt_on: str = "seq",
+                rows_per_task: int | None = None) -> DataFrame:
+    """Inner equi-join on ``key`` (non-null) that spreads hot keys over many tasks.
+
+    Keys with more than ``rows_per_task`` left rows are hot: their left rows
+    are spread over ``S = ceil(rows / rows_per_task)`` salts by a hash of
+    ``salt_on`` (stable under retries) and their right rows are copied once
+    per salt, so one key's pairs are produced by ``S`` tasks.  The hot-key
+    table has at most one row per ``rows_per_task`` left rows and is
+    broadcast only under a checked row count.  With no hot key this is a
+    plain join.
+    """
+    rows_per_task = rows_per_task or DEFAULT_ROWS_PER_TASK
+    left = left.where(F.col(key).isNotNull())
+    right = right.where(F.col(key).isNotNull())
+    hot = (left.groupBy(key).agg(F.count(F.lit(1)).alias(f"{INTERNAL}n"))
+           .where(F.col(f"{INTERNAL}n") > rows_per_task)
+           .select(key, F.ceil(F.col(f"{INTERNAL}n") / rows_per_task).cast("int").alias(f"{INTERNAL}s"))
+           .cache())
+    n_hot = hot.count()
+    if not n_hot:
+        hot.unpersist()
+        return left.join(right, on=key)
+    side = F.broadcast(hot) if n_hot <= 1_000_000 else hot
+    salts = F.coalesce(F.col(f"{INTERNAL}s"), F.lit(1))
+    salt = f"{INTERNAL}salt"
+    lft = left.join(side, on=key, how="left").withColumn(
+        salt, F.pmod(F.xxhash64(F.col(salt_on)), salts).cast("int")).drop(f"{INTERNAL}s")
+    rgt = right.join(side, on=key, how="left").withColumn(
+        salt, F.explode(F.sequence(F.lit(0), salts - 1))).drop(f"{INTERNAL}s")
+    return lft.join(rgt, on=[key, salt]).drop(salt)

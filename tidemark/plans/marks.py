@@ -57,12 +57,14 @@ def join_interval_late(spark: SparkSession, data_dir: str, delay_ms: int = 3000)
 def join_unbounded(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs with an equal id over all history, stamped when the later row arrived.
 
-    A hot id is split by adaptive execution's skew-join handling.
+    A hot id's pairs are spread over many tasks by salting (see
+    :func:`tidemark.operators.joins.salted_join`).
     """
     use_utc(spark)
-    left = read_table(spark, data_dir, PAIR_LEFT).where(F.col("id").isNotNull())
-    right = read_table(spark, data_dir, PAIR_RIGHT).where(F.col("id").isNotNull())
-    pairs = left.alias("l").join(right.alias("r"), on="id")
-    return pairs.select("id", F.col("l.seq").alias("left_seq"), F.col("r.seq").alias("right_seq"),
-                        "a", "b", "n",
-                        F.greatest(F.col("l.arrival_time"), F.col("r.arrival_time")).alias("emitted_at"))
+    left = read_table(spark, data_dir, PAIR_LEFT).select(
+        "id", F.col("seq").alias("left_seq"), "a", F.col("arrival_time").alias("l_time"))
+    right = read_table(spark, data_dir, PAIR_RIGHT).select(
+        "id", F.col("seq").alias("right_seq"), "b", "n", F.col("arrival_time").alias("r_time"))
+    pairs = joins.salted_join(left, right, "id", salt_on="left_seq")
+    return pairs.select("id", "left_seq", "right_seq", "a", "b", "n",
+                        F.greatest("l_time", "r_time").alias("emitted_at"))
