@@ -242,6 +242,11 @@ def test_running_folds_on_a_stream_equal_batch(spark, scratch):
          running.running_histogram(batch.select("seq", "id", "vc", "arrival_time"))),
         (stateful.previous_ttl_step(5_000_000), None, "prev_vc int",
          running.previous_value(batch, name="prev_vc", ttl_seconds=5)),
+        (stateful.max_step, None, "vc_max int, ts bigint", running.running_max(batch)),
+        (stateful.max_by_step, None, "best_seq bigint, best_ts bigint, best_vc int",
+         running.running_max_by(batch)),
+        (stateful.sum_first_step, None, "vc_sum bigint, first_ts bigint",
+         running.running_sum_first(batch, first_name="first_ts")),
     ]
     for i, (step, init, out_schema, want) in enumerate(cases):
         src = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(os.path.join(landing, "*"))
@@ -249,9 +254,9 @@ def test_running_folds_on_a_stream_equal_batch(spark, scratch):
         folded = stateful.running_fold_stream(src, "id", step, init, keep=["seq", "id"], outputs=outputs)
         out = os.path.join(scratch, f"out{i}")
         jobs.run_to_table(folded, out, os.path.join(scratch, f"ckpt{i}")).awaitTermination()
-        col = outputs.fields[0].name
-        got = {r.seq: r[col] for r in spark.read.parquet(out).collect()}
-        assert got == {r.seq: r[col] for r in want.collect()}, col
+        cols = [f.name for f in outputs.fields]
+        got = {r.seq: tuple(r[c] for c in cols) for r in spark.read.parquet(out).collect()}
+        assert got == {r.seq: tuple(r[c] for c in cols) for r in want.collect()}, cols
 
 
 def test_text_sources_and_generated_rows(spark, scratch):
