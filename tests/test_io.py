@@ -275,3 +275,20 @@ def test_text_sources_and_generated_rows(spark, scratch):
     assert back.count() == 4 and back.where("arrival_time is null").count() == 0
     assert [r.value for r in generated(spark, 3).orderBy("index").collect()] == ["Number:0", "Number:1", "Number:2"]
     assert generated_stream(spark, 5).isStreaming
+
+
+def test_sliding_window_stream_equals_batch(spark, scratch):
+    from tidemark.operators.windows import window_agg
+    schema = "seq bigint, id string, ts bigint, vc int, arrival_time timestamp"
+    rows = [(i, ["a", "b", None][i % 3], i, i % 5, at(i)) for i in range(30)]
+    landing = os.path.join(scratch, "landing")
+    spark.createDataFrame(rows + rows[:4], schema).coalesce(1).write.parquet(os.path.join(landing, "a"))
+    # A far-future reading closes every window of the rows above.
+    spark.createDataFrame([(99, "z", 0, 0, at(500))], schema).coalesce(1).write.parquet(os.path.join(landing, "b"))
+    src = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(os.path.join(landing, "*"))
+    out = os.path.join(scratch, "out")
+    jobs.run_to_table(jobs.window_counts_stream(src, size="10 seconds", slide="5 seconds"), out,
+                      os.path.join(scratch, "ckpt")).awaitTermination()
+    got = multiset(spark.read.parquet(out).where("id is null or id != 'z'").collect())
+    want = window_agg(spark.createDataFrame(rows, schema), ["id"], "arrival_time", "10 seconds", "5 seconds")
+    assert got == multiset(want.select("id", "window_start", "window_end", "n", "vc_sum").collect())
