@@ -248,8 +248,12 @@ def running_histogram(df: DataFrame, key: str = "id", value: str = "vc", *,
     order_names = [f"{INTERNAL}o{i}" for i in range(len(ch.order))]
     d = d.select(*ch.part, *keep, value, f"{INTERNAL}seed",
                  *[c.alias(n) for c, n in zip(ch.order, order_names)])
+    # Snapshots leave Python as key and count arrays; the JVM builds the maps
+    # (much cheaper than converting a Python dict per row).
+    hk, hn = f"{INTERNAL}hk", f"{INTERNAL}hn"
     schema = T.StructType([d.schema[c] for c in keep] +
-                          [T.StructField(name, T.MapType(T.IntegerType(), T.LongType()))])
+                          [T.StructField(hk, T.ArrayType(T.IntegerType())),
+                           T.StructField(hn, T.ArrayType(T.LongType()))])
 
     seed_col, keep_cols = f"{INTERNAL}seed", list(keep)
 
@@ -262,17 +266,20 @@ def running_histogram(df: DataFrame, key: str = "id", value: str = "vc", *,
             counts = {int(k): int(n) for k, n in seed.items()}
         elif seed is not None and not isinstance(seed, float):
             counts = {int(k): int(n) for k, n in seed}
-        maps = []
+        keys, values = [], []
         for v in pdf[value].tolist():
             if v is not None and v == v:
                 v = int(v)
                 counts[v] = counts.get(v, 0) + 1
-            maps.append(dict(counts))
+            keys.append(list(counts))
+            values.append(list(counts.values()))
         out = pdf[keep_cols].copy()
-        out[name] = maps
+        out[hk] = keys
+        out[hn] = values
         return out
 
-    return d.groupBy(*ch.part).applyInPandas(snapshots, schema)
+    snaps = d.groupBy(*ch.part).applyInPandas(snapshots, schema)
+    return snaps.select(*keep, F.map_from_arrays(hk, hn).alias(name))
 
 
 def block_index(df: DataFrame, key: str = "id", *, name: str = "k", order=ARRIVAL_ORDER,
