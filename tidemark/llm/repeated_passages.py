@@ -192,8 +192,9 @@ def remove_repeated_passages(docs: DataFrame, *, doc_id: str = "doc_id", text: s
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     anchors = corpus_anchors(rows.where("id is not null"), window_words, anchor_words)
     repeated = store(anchors.groupBy("anchor").count().where("count > 1").select("anchor"), "anchors")
-    listed = anchors.join(repeated, "anchor", "left_semi").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
-    suspects = store(rows.join(listed, "id").withColumn("copy", F.xxhash64("text")), "suspects")
+    # The tables joined here grow with the data, so none of them is broadcast.
+    listed = anchors.join(repeated.hint("merge"), "anchor", "left_semi").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
+    suspects = store(rows.join(listed.hint("merge"), "id").withColumn("copy", F.xxhash64("text")), "suspects")
     found = store(repeated_segments(suspects, window_words, anchor_words), "segments")
 
     distinct = store(found.groupBy("anchor", "words").agg(
@@ -241,7 +242,7 @@ def remove_repeated_passages(docs: DataFrame, *, doc_id: str = "doc_id", text: s
     schema = "doc_id long, copy long, n_words long, n_removed long, kept_sha256 string, kept_text string"
     whole = rows.withColumn("copy", F.xxhash64("text")).withColumn(
         "gone", F.lit(None).cast("array<struct<start: long, gone: long>>")).mapInArrow(rewrite, schema)
-    changed = store(suspects.join(removed, ["id", "copy"]).select("id", "text", "copy", "gone").dropDuplicates(["id", "copy"])
+    changed = store(suspects.join(removed.hint("merge"), ["id", "copy"]).select("id", "text", "copy", "gone").dropDuplicates(["id", "copy"])
                     .mapInArrow(rewrite, schema), "changed").withColumnsRenamed({c: f"new_{c}" for c in names})
     results = names[2:] if with_text else names[2:-1]
     return (whole.join(changed, F.col("doc_id").eqNullSafe(F.col("new_doc_id")) & (F.col("copy") == F.col("new_copy")), "left")
