@@ -6,9 +6,9 @@ a smaller id.  Windows are looked up in compressed full-text indexes
 
 One index over the whole corpus would have to be searched by every document.
 Here text is sharded by content instead: a window belongs to the shard of its
-smallest word 5-gram (by hash), so equal windows share a shard and every
-window is searched once.  Neighbouring windows mostly share that 5-gram and
-travel as one segment.  Only segments whose 5-gram occurs more than once in
+smallest word 7-gram (by hash), so equal windows share a shard and every
+window is searched once.  Neighbouring windows mostly share that 7-gram and
+travel as one segment.  Only segments whose 7-gram occurs more than once in
 the corpus are indexed at all, and equal segments are indexed once.
 """
 
@@ -27,7 +27,7 @@ from tidemark.llm.text_bytes import WordHasher, mix, text_chunks
 from tidemark.sources.tables import read_table
 
 WINDOW_WORDS = 13
-ANCHOR_WORDS = 5
+ANCHOR_WORDS = 7
 SEGMENTS_PER_SHARD = 20_000
 
 
