@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import heapq
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +31,11 @@ END_OF_DOCUMENT = 2
 SEQUENCES_AT_ONCE = 32
 MOST_TOKENS_PER_PIECE = 1024
 SPARE_TOKENS = 24
-WORDS_CACHED = 400_000
+WORDS_CACHED = 1_000_000
+
+# Words that a tokenizer takes apart into lower-cased letters and punctuation.
+PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+PLAIN_EXAMPLES = ["Été,", "word", "A.", "No!!", "Straße?"]
 
 
 def difference(lengths: list[int], parts: int) -> list[list[int]]:
@@ -120,44 +126,72 @@ class WordTokenizer:
 
     Each distinct word is tokenized once; a text is then put together from
     its words.  The cache is emptied when it holds ``WORDS_CACHED`` words.
+    Plain words go straight to the vocabulary's model, past the slow general
+    normalization, if the tokenizer treats the examples that way.
     """
 
     def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self._empty()
+        self.plain = all(self._plain_ids(*PLAIN_WORD.fullmatch(w).groups())
+                         == self.tokenizer.encode(w, add_special_tokens=False).ids for w in PLAIN_EXAMPLES)
 
     def _empty(self) -> None:
         self.codes: dict[str, int] = {"": 0}
-        self.starts, self.lengths, self.used = np.zeros(1024, np.int64), np.zeros(1024, np.int64), 0
-        self.ids = np.zeros(1 << 16, np.uint32)
-
-    def _learn(self, words: list[str]) -> None:
-        for word, encoded in zip(words, self.tokenizer.encode_batch(words, add_special_tokens=False)):
-            ids, code = encoded.ids, len(self.codes)
-            if code >= len(self.starts):
-                self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
-                self.lengths = np.concatenate([self.lengths, np.zeros_like(self.lengths)])
-            while self.used + len(ids) > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-            self.starts[code], self.lengths[code] = self.used, len(ids)
-            self.ids[self.used:self.used + len(ids)] = ids
-            self.used += len(ids)
-            self.codes[word] = code
+        self.parts: dict[str, list[int]] = {"": []}
+        self.starts, self.lengths, self.ids = array("q", [0]), array("q", [0]), array("I")
+
+    def _part_ids(self, part: str) -> list[int]:
+        ids = self.parts.get(part)
+        if ids is None:
+            spelled = part if part.isascii() else self.spell(part)[0][0]
+            ids = self.parts[part] = [t.id for t in self.tokenizer.model.tokenize(spelled)]
+        return ids
+
+    def _plain_ids(self, letters: str, marks: str) -> list[int]:
+        return self._part_ids(letters.lower()) + self._part_ids(marks)
+
+    def _learn(self, word: str) -> int:
+        plain = self.plain and PLAIN_WORD.fullmatch(word)
+        ids = self._plain_ids(*plain.groups()) if plain else self.tokenizer.encode(word, add_special_tokens=False).ids
+        code = self.codes[word] = len(self.starts)
+        self.starts.append(len(self.ids))
+        self.lengths.append(len(ids))
+        self.ids.extend(ids)
+        return code
 
     def encode(self, text: str) -> np.ndarray:
         words = text.replace("\n", " ").split(" ")
         if len(self.codes) > WORDS_CACHED:
             self._empty()
-        get = self.codes.get
-        codes = [get(w, -1) for w in words]
-        if -1 in codes:
-            self._learn(list({w for w, c in zip(words, codes) if c < 0}))
-            codes = [self.codes[w] for w in words]
+        codes = list(map(self.codes.get, words))
+        if None in codes:
+            for i, code in enumerate(codes):
+                if code is None:
+                    known = self.codes.get(words[i])
+                    codes[i] = self._learn(words[i]) if known is None else known
         codes = np.array(codes, np.int64)
-        lengths = self.lengths[codes]
+        lengths = np.frombuffer(self.lengths, np.int64)[codes]
+        starts = np.frombuffer(self.starts, np.int64)[codes]
         ends = np.cumsum(lengths)
-        return self.ids[np.repeat(self.starts[codes] - ends + lengths, lengths) + np.arange(ends[-1])]
+        if not ends[-1]:
+            return np.zeros(0, np.uint32)
+        return np.frombuffer(self.ids, np.uint32)[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1])]
+
+
+class Vocabulary:
+    """A tokenizer file to broadcast; tasks that follow each other in a worker share its tokenizer and word cache."""
+
+    def __init__(self, text: str):
+        self.text, self.words = text, None
+
+    def tokenizer(self) -> WordTokenizer:
+        if self.words is None:
+            self.words = WordTokenizer(self.text)
+        return self.words
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, *, doc_id: str = "doc_id", text: str = "text",
@@ -174,14 +208,14 @@ def pack_documents(docs: DataFrame, vocabulary: str, *, doc_id: str = "doc_id",
     Null and empty texts are documents of one token.  Rows that repeat an id
     are packed as documents of their own.  Null ids are kept.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(vocabulary))
     id_type = docs.select(doc_id).schema[0].dataType
     schema = f"doc_id {id_type.simpleString()}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
     if with_ids:
         schema += ", ids array<int>"
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(shared.value)
+        tokenizer = shared.value.tokenizer()
         packer = Packer(TaskContext.get().partitionId() << 33, sequence_tokens)
         rows: list[tuple] = []
 
