@@ -103,6 +103,8 @@ def fold_by_key(df: DataFrame, key: str, fn: Callable, state_fields: Sequence[st
     fields = list(state_fields)
     keep_cols = list(keep)
     part = list(ch.part)
+    # Set where earlier chunks left a state: the state itself may be all null.
+    started = f"{INTERNAL}started"
 
     def fold_chunk(pdf, start=None):
         pdf = pdf.sort_values(names, kind="stable")
@@ -125,6 +127,7 @@ def fold_by_key(df: DataFrame, key: str, fn: Callable, state_fields: Sequence[st
         tot = d.groupBy(*part).applyInPandas(totals, total_schema)
         keys_only = [c for c in part if c != f"{INTERNAL}chunk"]
         carry_schema = T.StructType([d.schema[c] for c in part] +
+                                    [T.StructField(started, T.BooleanType())] +
                                     [T.StructField(f"{INTERNAL}c_{c}", d.schema[c].dataType) for c in fields])
 
         def prefix(pdf):
@@ -133,6 +136,7 @@ def fold_by_key(df: DataFrame, key: str, fn: Callable, state_fields: Sequence[st
             acc, rows = None, []
             for rec in pdf.to_dict("records"):
                 row = {c: rec[c] for c in part}
+                row[started] = acc is not None
                 row.update({f"{INTERNAL}c_{c}": (None if acc is None else acc[c]) for c in fields})
                 rows.append(row)
                 cur = {c: rec[c] for c in fields}
@@ -141,6 +145,7 @@ def fold_by_key(df: DataFrame, key: str, fn: Callable, state_fields: Sequence[st
         carry = tot.groupBy(*keys_only).applyInPandas(prefix, carry_schema)
         d = d.join(carry, on=part, how="left")
     else:
+        d = d.withColumn(started, F.lit(False))
         for c in fields:
             d = d.withColumn(f"{INTERNAL}c_{c}", F.lit(None).cast(d.schema[c].dataType))
 
@@ -148,8 +153,7 @@ def fold_by_key(df: DataFrame, key: str, fn: Callable, state_fields: Sequence[st
         import pandas as pd
         first = pdf.iloc[0]
         start = None
-        if not pd.isna(first[f"{INTERNAL}c_{fields[0]}"]) or any(
-                not pd.isna(first[f"{INTERNAL}c_{c}"]) for c in fields):
+        if first[started]:
             start = {c: first[f"{INTERNAL}c_{c}"] for c in fields}
         pdf, out = fold_chunk(pdf, start)
         res = pdf[keep_cols].reset_index(drop=True).copy()

@@ -243,7 +243,7 @@ def window_top_n_all(spark: SparkSession, data_dir: str, n: int = 2) -> DataFram
 # --- windows ----------------------------------------------------------------
 
 def window_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = event_time(readings(spark, data_dir).where(F.col("ts").isNotNull()))
+    df = event_time(readings(spark, data_dir).where(F.col("ts").isNotNull()).select("seq", "id", "ts", "vc"))
     return win.window_agg(df, ["id"], "event_time", "10 seconds")
 
 
@@ -253,7 +253,7 @@ def window_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_tumbling_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
-    return win.window_agg(readings(spark, data_dir), ["id"], "arrival_time", "10 seconds")
+    return win.window_agg(readings(spark, data_dir).select("seq", "id", "vc", "arrival_time"), ["id"], "arrival_time", "10 seconds")
 
 
 def window_sliding_arrival(spark: SparkSession, data_dir: str, size: str = "10 seconds",
@@ -263,32 +263,32 @@ def window_sliding_arrival(spark: SparkSession, data_dir: str, size: str = "10 s
 
 
 def window_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = win.window_agg(readings(spark, data_dir), ["id"], "arrival_time", "10 seconds")
+    out = win.window_agg(readings(spark, data_dir).select("seq", "id", "vc", "arrival_time"), ["id"], "arrival_time", "10 seconds")
     return out.select("id", "window_start", "window_end", "vc_sum")
 
 
 def window_aggregate_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = win.window_agg(readings(spark, data_dir), ["id"], "arrival_time", "10 seconds")
+    out = win.window_agg(readings(spark, data_dir).select("seq", "id", "vc", "arrival_time"), ["id"], "arrival_time", "10 seconds")
     return out.select("id", "window_start", "window_end", "n", "vc_sum")
 
 
 def window_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = win.window_first_and_sum(readings(spark, data_dir), "id", "arrival_time", "10 seconds")
+    out = win.window_first_and_sum(readings(spark, data_dir).select("seq", "id", "ts", "vc", "arrival_time"), "id", "arrival_time", "10 seconds")
     return out.select("id", "window_start", "window_end", "first_ts", "vc_sum")
 
 
 def window_contents(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = win.window_contents(readings(spark, data_dir), "id", "arrival_time", "10 seconds")
+    out = win.window_contents(readings(spark, data_dir).select("seq", "id", "ts", "vc", "arrival_time"), "id", "arrival_time", "10 seconds")
     return out.select("id", "window_start", "window_end", "n", "readings")
 
 
 def window_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = event_time(readings(spark, data_dir).where(F.col("ts").isNotNull()))
+    df = event_time(readings(spark, data_dir).where(F.col("ts").isNotNull()).select("seq", "ts", "vc"))
     return win.window_all_agg(df, "event_time", "10 seconds")
 
 
 def window_global(spark: SparkSession, data_dir: str) -> DataFrame:
-    return win.global_agg(readings(spark, data_dir), "id")
+    return win.global_agg(readings(spark, data_dir).select("seq", "id", "vc"), "id")
 
 
 def window_session(spark: SparkSession, data_dir: str, gap_seconds: int = 5) -> DataFrame:

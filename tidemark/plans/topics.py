@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import ranking, running
@@ -61,20 +61,24 @@ def committed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def relay_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records a committed-only relay copies, identified by source partition and offset.
 
-    :func:`tidemark.streaming.relay.run_relay` runs the relay itself.
+    :func:`tidemark.streaming.jobs.run_relay` runs the relay itself.
     """
     df = committed_lines(spark, data_dir).distinct()
     return df.select(F.col("kafka_partition").alias("src_partition"), F.col("kafka_offset").alias("src_offset"),
                      "key", "value", "kafka_time")
 
 
-def topic_readings_to_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_readings_to_jdbc(spark: SparkSession, data_dir: str, skipped: Observation | None = None) -> DataFrame:
     """Readings parsed from committed topic lines, as appended to table ``ws``.
 
-    Records that do not parse are skipped; :func:`tidemark.sinks.jdbc.append_rows`
-    does the insert.
+    Only records of committed transactions count.  Records that hold no
+    reading are skipped; ``skipped`` receives their number as ``skipped`` when
+    the result is written.  :func:`tidemark.sinks.jdbc.append_rows` does the
+    insert.
     """
-    df = committed_lines(spark, data_dir).where(F.col("value").isNotNull())
-    df = df.distinct().select(kafka.utf8_text("value").alias("value"))
-    p = parse_readings(df, keep=())
-    return p.where(~F.col("rejected")).select("id", "ts", "vc")
+    df = records(spark, data_dir).where((F.col("topic") == SENSOR_LINES) & (F.col("txn_state") == "committed"))
+    parsed = parse_readings(df.distinct().select(kafka.utf8_text("value").alias("value")), keep=())
+    rejected = F.coalesce(F.col("rejected"), F.lit(True))
+    if skipped:
+        parsed = parsed.observe(skipped, F.count(F.when(rejected, 1)).alias("skipped"))
+    return parsed.where(~rejected).select("id", "ts", "vc")

@@ -29,24 +29,13 @@ def jdbc_options(url: str, table: str, *, user: str | None = None, password: str
     return opts
 
 
-def append_rows(df: DataFrame, url: str, table: str, *, batch_size: int = 100, retries: int = 3,
-                **kw) -> None:
+def append_rows(df: DataFrame, url: str, table: str, *, batch_size: int = 100, **kw) -> None:
     """Plain inserts of every row of ``df`` into ``table`` (no upsert, no key).
 
-    A failed write is attempted again up to ``retries`` more times; rows of
-    partitions that had committed before the failure may then be inserted
-    twice.
+    Each partition is one transaction.  Spark runs a failed task again, which
+    repeats only that partition; any other failure is raised.
     """
-    opts = jdbc_options(url, table, batch_size=batch_size, **kw)
-    attempt = 0
-    while True:
-        try:
-            df.write.format("jdbc").options(**opts).mode("append").save()
-            return
-        except Exception:
-            attempt += 1
-            if attempt > retries:
-                raise
+    df.write.format("jdbc").options(**jdbc_options(url, table, batch_size=batch_size, **kw)).mode("append").save()
 
 
 def stream_append_rows(df: DataFrame, url: str, table: str, checkpoint: str, *,

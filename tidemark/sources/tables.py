@@ -28,8 +28,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, *,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """The same table as an unbounded stream of its files.
 
-    The table may be one file or a folder of part files; the glob matches
-    either, and files that land there later are picked up by later
+    The table may be one file or a folder of part files; a pattern that
+    matches only its name reads either, and files that land there later are picked up by later
     micro-batches.
     """
     path = table_path(data_dir, name)
@@ -37,4 +37,4 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, *,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path + "*")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
