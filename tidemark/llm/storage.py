@@ -28,7 +28,7 @@ def store(table: DataFrame, name: str) -> DataFrame:
     """
     spark = table.sparkSession
     path = new_folder(spark, name)
-    table.write.parquet(path)
+    table.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(table.schema).parquet(path)
 
 
