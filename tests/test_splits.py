@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import Observation
 from pyspark.sql import types as T
 
 from helpers import readings
-from tidemark.operators import udfs
+from tidemark.operators import partitioning, udfs
+from tidemark.operators.running import running_histogram
+from tidemark.operators.scan import chunk_ordered
 from tidemark.plans import topics
 
 
@@ -36,3 +39,44 @@ def test_only_committed_readings_are_appended(spark, scratch):
     out = topics.topic_readings_to_jdbc(spark, scratch, skipped).collect()
     assert sorted(map(tuple, out)) == [("s1", 1, 10), ("s2", 4, 13)]
     assert skipped.get == {"skipped": 2}
+
+
+def test_chunks_follow_row_counts_not_times(spark):
+    # A stray date, and a bulk load whose rows all arrived at one time.
+    rows = [("a", i, 1, i) for i in range(1000)] + [("a", 0, 1, -1_700_000_000)] + [("a", i, 1, 5000) for i in range(1000)] + [("b", 1, 1)]
+    df = readings(spark, rows)
+    for keys, n in ((["id"], 2001), ([], 2002)):
+        ch = chunk_ordered(df, keys, ["arrival_time", "seq"], dedupe_on="seq", rows_per_chunk=100)
+        sizes = [r["count"] for r in ch.df.where("__hot").groupBy("__chunk").count().collect()]
+        assert sum(sizes) == n and len(sizes) >= 15 and max(sizes) <= 200
+        assert ch.df.count() == 2002
+
+
+def test_histogram_is_the_same_when_split(spark):
+    df = readings(spark, [("a", 1, v) for v in (3, 3, None, 5, 3, 7, None, None, 5, 3)] + [("b", 1, 3), (None, 1, 4), (None, 1, 4), (None, 1, 5)])
+    whole, split = ([(r["seq"], r["histogram"]) for r in running_histogram(df, "id", "vc", rows_per_chunk=n).orderBy("seq").collect()] for n in (100, 2))
+    assert whole == split
+    assert dict(whole)[9] == {3: 4, 5: 2, 7: 1}
+
+
+def test_accumulators_passed_on_early_give_the_same_result(spark, monkeypatch):
+    df = readings(spark, [("a", 1, 1), ("b", 1, 2), (None, 1, 3), ("a", 1, 4), ("c", 1, 5), (None, 1, 6)]).repartition(2, "seq")
+    total = T.StructType([T.StructField("total", T.LongType())])
+
+    def sums():
+        return {tuple(r) for r in udfs.aggregate_by_key(
+            df, "id", lambda: (0,), lambda acc, row: (acc[0] + int(row["vc"]),), lambda a, b: (int(a[0] + b[0]),), lambda acc: acc,
+            total, total, columns=["vc"]).collect()}
+    whole = sums()
+    monkeypatch.setattr(udfs, "KEYS_HELD", 1)
+    assert sums() == whole == {("a", 5), ("b", 2), ("c", 5), (None, 9)}
+
+
+def test_rows_survive_rescaling_and_even_placement(spark):
+    df = readings(spark, [("a", 1, i) for i in range(103)])
+    for placed, n in ((partitioning.rescale(df, 8, 3), 3), (partitioning.rescale(df, 2, 5), 5), (partitioning.round_robin(df, 4), 4)):
+        rows = placed.collect()
+        assert sorted(r["seq"] for r in rows) == list(range(103))
+        assert {r["partition_id"] for r in rows} == set(range(n))
+    sizes = Counter(r["partition_id"] for r in rows)
+    assert max(sizes.values()) - min(sizes.values()) <= 1

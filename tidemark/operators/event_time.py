@@ -31,14 +31,14 @@ ON_TIME, LATE, TOO_LATE = "on_time", "late", "too_late"
 
 
 def with_watermark(df: DataFrame, *, ts: str = "ts", delay_ms: int = 3000,
-                   order: Sequence[str] = ARRIVAL_ORDER, time_col: str = "arrival_time",
+                   order: Sequence[str] = ARRIVAL_ORDER,
                    dedupe_on="seq", rows_per_chunk: int | None = None) -> DataFrame:
     """Add ``max_seen`` (largest earlier ``ts``, epoch seconds) and ``watermark_ms``.
 
     Rows with a null ``ts`` are dropped; rows equal in ``dedupe_on`` count once.
     Both columns are null for the first row.
     """
-    ch = chunk_ordered(df.where(F.col(ts).isNotNull()), [], order, time_col,
+    ch = chunk_ordered(df.where(F.col(ts).isNotNull()), [], order,
                        dedupe_on=dedupe_on, rows_per_chunk=rows_per_chunk)
     carry = f"{INTERNAL}c_max"
     d = with_carry(ch, [(carry, F.max(ts), "max")])

@@ -88,7 +88,7 @@ def join_watermark_lateness(left: DataFrame, right: DataFrame, *, ts: str = "ts"
             *[F.col(c) if c in present else F.lit(None).alias(c) for c in cols],
             F.lit(side).alias("side"))
     merged = tagged(left, 0).unionByName(tagged(right, 1), allowMissingColumns=True)
-    ch = chunk_ordered(merged, [], [time_col, "side", "seq"], time_col, rows_per_chunk=rows_per_chunk)
+    ch = chunk_ordered(merged, [], [time_col, "side", "seq"], rows_per_chunk=rows_per_chunk)
     lts = F.when(F.col("side") == 0, F.col(ts))
     rts = F.when(F.col("side") == 1, F.col(ts))
     cl, cr = f"{INTERNAL}c_l", f"{INTERNAL}c_r"
@@ -183,7 +183,7 @@ def _as_of_scan(data: DataFrame, control: DataFrame, *, value, default, time_col
                              F.col(value).alias(f"{INTERNAL}cv"), F.lit(0).alias(f"{INTERNAL}kind"))
               .unionByName(data.select("*", F.lit(1).alias(f"{INTERNAL}kind")), allowMissingColumns=True))
     order = [time_col, f"{INTERNAL}kind", F.coalesce(F.col(f"{INTERNAL}cseq"), F.col("seq"))]
-    ch = chunk_ordered(merged, [], order, time_col, rows_per_chunk=rows_per_chunk)
+    ch = chunk_ordered(merged, [], order, rows_per_chunk=rows_per_chunk)
     cv = F.col(f"{INTERNAL}cv")
     latest = F.when(cv.isNotNull(), F.struct(*[c.alias(f"o{i}") for i, c in enumerate(ch.order)], cv.alias("v")))
     carry = f"{INTERNAL}c_last"

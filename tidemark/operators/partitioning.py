@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import write_once
+
 PARTITION_ID = "partition_id"
 
 
@@ -45,10 +47,12 @@ def round_robin(df: DataFrame, n: int, *, order: str = "seq") -> DataFrame:
     Each row's global position is its position inside its input partition
     (after a deterministic sort by ``order``) plus the sizes of the input
     partitions before it -- a small table of one count per input partition.
-    Position modulo ``n`` is the target.
+    Position modulo ``n`` is the target.  The positions are written once, so
+    that rows and counts come from the same layout.
     """
     src = df.sortWithinPartitions(order).withColumn("__in_part", F.spark_partition_id())
     src = src.withColumn("__pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
+    src = write_once(src, "positions")
     sizes = src.groupBy("__in_part").agg(F.count(F.lit(1)).alias("__size"))
     offsets = sizes.select("__in_part", (F.sum("__size").over(
         Window.orderBy("__in_part").rowsBetween(Window.unboundedPreceding, -1))).alias("__off"))
@@ -68,12 +72,13 @@ def single(df: DataFrame) -> DataFrame:
     return df.repartition(1).withColumn(PARTITION_ID, F.lit(0))
 
 
-def rescale(df: DataFrame, n: int) -> DataFrame:
-    """Change the partition count, merging neighbouring partitions when shrinking.
+def rescale(df: DataFrame, current: int, n: int, *, on: str = "seq") -> DataFrame:
+    """Rows spread over ``current`` partitions by a hash of ``on``, then rescaled to ``n``.
 
-    Shrinking merges local partitions without a shuffle (``coalesce``);
-    growing spreads rows round-robin over the new partitions.
+    Shrinking merges neighbouring partitions without a further shuffle
+    (``coalesce``); the shuffle before it keeps earlier steps at full width.
+    Growing spreads the rows anew.
     """
-    current = df.rdd.getNumPartitions()
-    out = df.coalesce(n) if n <= current else df.repartition(n)
-    return _tag_actual(out)
+    if n > current:
+        return by_key(df, n, on)
+    return _tag_actual(df.repartition(current, on).coalesce(n))

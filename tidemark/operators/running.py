@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,10 +27,10 @@ from tidemark.operators.scan import (
 ARRIVAL_ORDER = ("arrival_time", "seq")
 
 
-def _chunks(df: DataFrame, key: str | Sequence[str], order, time_col, dedupe_on,
+def _chunks(df: DataFrame, key: str | Sequence[str], order, dedupe_on,
             rows_per_chunk) -> Chunked:
     keys = [key] if isinstance(key, str) else list(key)
-    return chunk_ordered(df, keys, order, time_col, dedupe_on=dedupe_on,
+    return chunk_ordered(df, keys, order, dedupe_on=dedupe_on,
                          rows_per_chunk=rows_per_chunk)
 
 
@@ -39,20 +39,20 @@ def _order_struct(ch: Chunked) -> Column:
 
 
 def running_count(df: DataFrame, key: str | Sequence[str] = "id", *, name: str = "n",
-                  order=ARRIVAL_ORDER, time_col: str = "arrival_time",
+                  order=ARRIVAL_ORDER,
                   dedupe_on="seq", rows_per_chunk: int | None = None) -> DataFrame:
     """Rows of the key so far, this one included (1, 2, 3, ...)."""
-    ch = _chunks(df, key, order, time_col, dedupe_on, rows_per_chunk)
+    ch = _chunks(df, key, order, dedupe_on, rows_per_chunk)
     c = f"{INTERNAL}c_n"
     d = with_carry(ch, [(c, F.count(F.lit(1)), "sum")])
     return public(d.withColumn(name, F.coalesce(F.col(c), F.lit(0)) + F.row_number().over(ch.window())))
 
 
 def running_total(df: DataFrame, key: str | Sequence[str] = "id", value: str = "vc", *,
-                  name: str = "total", order=ARRIVAL_ORDER, time_col: str = "arrival_time",
+                  name: str = "total", order=ARRIVAL_ORDER,
                   dedupe_on="seq", rows_per_chunk: int | None = None) -> DataFrame:
     """64-bit sum of the non-null values so far; null while there is none."""
-    ch = _chunks(df, key, order, time_col, dedupe_on, rows_per_chunk)
+    ch = _chunks(df, key, order, dedupe_on, rows_per_chunk)
     v = F.col(value).cast("long")
     c = f"{INTERNAL}c_sum"
     d = with_carry(ch, [(c, F.sum(v), "sum")])
@@ -60,10 +60,10 @@ def running_total(df: DataFrame, key: str | Sequence[str] = "id", value: str = "
 
 
 def running_average(df: DataFrame, key: str | Sequence[str] = "id", value: str = "vc", *,
-                    name: str = "avg", order=ARRIVAL_ORDER, time_col: str = "arrival_time",
+                    name: str = "avg", order=ARRIVAL_ORDER,
                     dedupe_on="seq", rows_per_chunk: int | None = None) -> DataFrame:
     """Exact sum divided by the count of non-null values so far, as a double."""
-    ch = _chunks(df, key, order, time_col, dedupe_on, rows_per_chunk)
+    ch = _chunks(df, key, order, dedupe_on, rows_per_chunk)
     v = F.col(value).cast("long")
     cs, cn = f"{INTERNAL}c_sum", f"{INTERNAL}c_cnt"
     d = with_carry(ch, [(cs, F.sum(v), "sum"), (cn, F.count(v), "sum")])
@@ -79,10 +79,10 @@ def _first_of_key(ch: Chunked, d: DataFrame, carry: str, what: Column) -> Column
 
 
 def running_max(df: DataFrame, key: str = "id", value: str = "vc", *, first_of: str = "ts",
-                name: str = "vc_max", order=ARRIVAL_ORDER, time_col: str = "arrival_time",
+                name: str = "vc_max", order=ARRIVAL_ORDER,
                 dedupe_on="seq", rows_per_chunk: int | None = None) -> DataFrame:
     """Largest non-null value so far; ``first_of`` is replaced by the key's first row's."""
-    ch = _chunks(df, key, order, time_col, dedupe_on, rows_per_chunk)
+    ch = _chunks(df, key, order, dedupe_on, rows_per_chunk)
     cm, cf = f"{INTERNAL}c_max", f"{INTERNAL}c_first"
     d = with_carry(ch, [(cm, F.max(value), "max"),
                         (cf, F.min_by(F.struct(F.col(first_of).alias("v")), _order_struct(ch)), "first")])
@@ -95,14 +95,14 @@ def running_max(df: DataFrame, key: str = "id", value: str = "vc", *, first_of:
 
 def running_sum_first(df: DataFrame, key: str = "id", value: str = "vc", *, first_of: str = "ts",
                       first_name: str = "ts", name: str = "vc_sum", order=ARRIVAL_ORDER,
-                      time_col: str = "arrival_time", dedupe_on="seq",
+                      dedupe_on="seq",
                       rows_per_chunk: int | None = None) -> DataFrame:
     """Running 64-bit sum of ``value`` with ``first_of`` taken from the key's first row.
 
     This is the fold "keep the first record's fields, add up the value": the
     first row passes unchanged and each later row adds its value.
     """
-    ch = _chunks(df, key, order, time_col, dedupe_on, rows_per_chunk)
+    ch = _chunks(df, key, order, dedupe_on, rows_per_chunk)
     v = F.col(value).cast("long")
     cs, cf = f"{INTERNAL}c_sum", f"{INTERNAL}c_first"
     d = with_carry(ch, [(cs, F.sum(v), "sum"),
@@ -117,14 +117,14 @@ def running_sum_first(df: DataFrame, key: str = "id", value: str = "vc", *, firs
 
 def running_max_by(df: DataFrame, key: str = "id", value: str = "vc", *,
                    carry_cols: Sequence[str] = ("seq", "ts"), prefix: str = "best_",
-                   order=ARRIVAL_ORDER, time_col: str = "arrival_time", dedupe_on="seq",
+                   order=ARRIVAL_ORDER, dedupe_on="seq",
                    rows_per_chunk: int | None = None) -> DataFrame:
     """The whole row with the largest value so far; the earlier row wins a tie.
 
     Adds ``best_<value>`` and ``best_<col>`` for every ``carry_cols``; all are
     null while no row of the key had a value.
     """
-    ch = _chunks(df, key, order, time_col, dedupe_on, rows_per_chunk)
+    ch = _chunks(df, key, order, dedupe_on, rows_per_chunk)
     # Larger value first, then earlier position: negate the order columns.
     neg = []
     for i, c in enumerate(order):
@@ -144,7 +144,7 @@ def running_max_by(df: DataFrame, key: str = "id", value: str = "vc", *,
 
 
 def running_top_values(df: DataFrame, key: str = "id", value: str = "vc", *, k: int = 3,
-                       name: str = "top3", order=ARRIVAL_ORDER, time_col: str = "arrival_time",
+                       name: str = "top3", order=ARRIVAL_ORDER,
                        dedupe_on="seq", rows_per_chunk: int | None = None) -> DataFrame:
     """The ``k`` largest non-null values so far, descending, duplicates kept.
 
@@ -153,7 +153,7 @@ def running_top_values(df: DataFrame, key: str = "id", value: str = "vc", *, k:
     row)``.  Each level is one running maximum, so a hot key splits into
     chunks like any other running aggregate.
     """
-    ch = _chunks(df, key, order, time_col, dedupe_on, rows_per_chunk)
+    ch = _chunks(df, key, order, dedupe_on, rows_per_chunk)
     d = ch.df
     prev_level = None
     levels = []
@@ -190,7 +190,7 @@ def previous_value(df: DataFrame, key: str = "id", value: str = "vc", *, first_d
     previous value is forgotten (null) unless this row arrived less than that
     long after the previous row, measured on ``time_col``.
     """
-    ch = _chunks(df, key, order, time_col, dedupe_on, rows_per_chunk)
+    ch = _chunks(df, key, order, dedupe_on, rows_per_chunk)
     t = F.unix_micros(F.col(time_col))
     rec = F.struct(F.col(value).alias("v"), t.alias("t"))
     cl = f"{INTERNAL}c_last"
@@ -210,14 +210,14 @@ def previous_time(df: DataFrame, key: str | Sequence[str], *, name: str = "prev_
                   order=ARRIVAL_ORDER, time_col: str = "arrival_time", dedupe_on="seq",
                   rows_per_chunk: int | None = None) -> DataFrame:
     """``time_col`` of the key's previous row (null for its first row)."""
-    ch = _chunks(df, key, order, time_col, dedupe_on, rows_per_chunk)
+    ch = _chunks(df, key, order, dedupe_on, rows_per_chunk)
     cl = f"{INTERNAL}c_last"
     d = with_carry(ch, [(cl, F.max_by(F.col(time_col), _order_struct(ch)), "last")])
     return public(d.withColumn(name, F.coalesce(F.lag(time_col).over(ch.window()), F.col(cl))))
 
 
 def running_histogram(df: DataFrame, key: str = "id", value: str = "vc", *,
-                      name: str = "histogram", order=ARRIVAL_ORDER, time_col: str = "arrival_time",
+                      name: str = "histogram", order=ARRIVAL_ORDER,
                       dedupe_on="seq", rows_per_chunk: int | None = None,
                       keep: Sequence[str] = ("seq", "id")) -> DataFrame:
     """Count of each distinct non-null value so far, as a full map on every row.
@@ -226,23 +226,23 @@ def running_histogram(df: DataFrame, key: str = "id", value: str = "vc", *,
     a pandas loop over its ``(key, chunk)`` group, seeded with the counts of
     the key's earlier chunks (computed with Spark aggregates).
     """
-    ch = _chunks(df, key, order, time_col, dedupe_on, rows_per_chunk)
+    ch = _chunks(df, key, order, dedupe_on, rows_per_chunk)
     chunk = f"{INTERNAL}chunk"
     if ch.split:
-        per = (ch.df.where(F.col(f"{INTERNAL}hot") & F.col(value).isNotNull())
-               .groupBy(*ch.keys, chunk, value).agg(F.count(F.lit(1)).alias("n")))
-        chunks = ch.df.where(F.col(f"{INTERNAL}hot")).select(*ch.keys, chunk).distinct()
-        # For each hot chunk, every value seen in an earlier chunk of its key
-        # with its count over those chunks.
-        earlier = (chunks.alias("c").join(per.alias("p"), on=list(ch.keys))
-                   .where(F.col(f"p.{chunk}") < F.col(f"c.{chunk}"))
-                   .groupBy(*[F.col(f"c.{k}").alias(k) for k in ch.keys],
-                            F.col(f"c.{chunk}").alias(chunk), F.col(f"p.{value}").alias(value))
-                   .agg(F.sum("n").alias("n")))
+        hot = ch.df.where(f"{INTERNAL}hot")
+        ends = hot.groupBy(*ch.keys).agg(F.max(chunk).alias("end"))
+        # A value's count up to a chunk holds for the following chunks, up to
+        # and with the next one that has the value.
+        w = Window.partitionBy(*ch.keys, value).orderBy(chunk)
+        earlier = (hot.where(F.col(value).isNotNull()).groupBy(*ch.keys, chunk, value).agg(F.count(F.lit(1)).alias("n"))
+                   .join(ends, on=list(ch.keys))
+                   .select(*ch.keys, value, F.sum("n").over(w).alias("n"), F.col(chunk).alias("after"),
+                           F.coalesce(F.lead(chunk).over(w), "end").alias("until"))
+                   .where("after < until")
+                   .select(*ch.keys, value, "n", F.explode(F.sequence(F.col("after") + 1, "until")).alias(chunk)))
         seed = (earlier.groupBy(*ch.keys, chunk)
                 .agg(F.map_from_entries(F.collect_list(F.struct(value, "n"))).alias(f"{INTERNAL}seed")))
-        d = ch.df.join(F.broadcast(seed) if ch.summary_broadcast else seed,
-                       on=ch.part, how="left")
+        d = ch.df.join(seed, on=ch.part, how="left")
     else:
         d = ch.df.withColumn(f"{INTERNAL}seed", F.lit(None).cast("map<int,bigint>"))
     order_names = [f"{INTERNAL}o{i}" for i in range(len(ch.order))]
@@ -283,8 +283,8 @@ def running_histogram(df: DataFrame, key: str = "id", value: str = "vc", *,
 
 
 def block_index(df: DataFrame, key: str = "id", *, name: str = "k", order=ARRIVAL_ORDER,
-                time_col: str = "arrival_time", dedupe_on="seq",
+                dedupe_on="seq",
                 rows_per_chunk: int | None = None) -> DataFrame:
     """Position of every row within its key (1, 2, ...), for count windows."""
-    return running_count(df, key, name=name, order=order, time_col=time_col,
+    return running_count(df, key, name=name, order=order,
                          dedupe_on=dedupe_on, rows_per_chunk=rows_per_chunk)

@@ -5,19 +5,19 @@ key's rows in arrival order.  A plain ``Window.partitionBy(key)`` would send
 every row of a key to one task; with one sensor holding a third of a feed that
 task would have to sort a third of the data.
 
-:func:`chunk_ordered` therefore splits each *hot* key (more rows than
-``rows_per_chunk``) into consecutive arrival-time ranges, "chunks", sized so
-that a chunk holds about ``rows_per_chunk`` rows.  Cold keys stay whole.  The
-scan then runs in two levels:
+:func:`chunk_ordered` therefore cuts the rows of *hot* keys (more rows than
+``rows_per_chunk``) into consecutive runs of about ``rows_per_chunk`` rows,
+"chunks".  The cuts lie at row-count quantiles of the whole order, so a stray
+date or a bulk load with a single arrival time doesn't upset their sizes.  Cold
+keys stay whole.  The scan then runs in two levels:
 
 1. inside each ``(key, chunk)`` partition, an ordinary window function gives
    the chunk-local result;
 2. a per-chunk summary (one row per hot chunk) is folded into an exclusive
    prefix over the key's earlier chunks -- the *carry* -- and joined back.
 
-The summary has at most about two rows per ``rows_per_chunk`` input rows, so
-its size is bounded by the input size divided by the chunk target; it is
-broadcast only below a row limit checked before planning the join.  When no
+Hot rows are written once with their chunk numbers: the rows and the summary
+then agree on the cuts, and each reads only the columns that it needs.  When no
 key is hot the carry is all null and no summary is computed at all.
 
 Null keys are a group of their own: each key column is replaced by a pair of
@@ -35,9 +35,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.session import write_once
+
 DEFAULT_ROWS_PER_CHUNK = 4_000_000
-BROADCAST_ROW_LIMIT = 2_000_000
-MAX_GLOBAL_CHUNKS = 200_000
 MIN_GLOBAL_CHUNK_ROWS = 100_000
 
 INTERNAL = "__"  # prefix of helper columns, dropped by :func:`public`
@@ -86,7 +86,6 @@ class Chunked:
     keys: tuple[str, ...]
     order: tuple[Column, ...]
     split: bool
-    summary_broadcast: bool
 
     @property
     def part(self) -> list[str]:
@@ -112,68 +111,44 @@ def _order_cols(order: Sequence[str | Column]) -> tuple[Column, ...]:
     return tuple(F.col(c) if isinstance(c, str) else c for c in order)
 
 
-def chunk_ordered(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
-                  time_col: str, *, dedupe_on: Sequence[str] | str | None = None,
+def chunk_ordered(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], *,
+                  dedupe_on: Sequence[str] | str | None = None,
                   rows_per_chunk: int | None = None) -> Chunked:
     """Lay ``df`` out for an ordered scan per ``keys`` (none: one global scan).
 
-    ``order`` must be unique within a key after deduplication and must not
-    decrease when ``time_col`` (a timestamp) increases, so that chunks cut
-    along ``time_col`` are consecutive runs of the order.  Rows equal in
+    ``order`` must be unique within a key after deduplication.  Rows equal in
     ``dedupe_on`` are copies of one record and kept once.
     """
     rows_per_chunk = rows_per_chunk or DEFAULT_ROWS_PER_CHUNK
-    t = f"{INTERNAL}t"
-    chunk = f"{INTERNAL}chunk"
+    chunk, is_hot = f"{INTERNAL}chunk", f"{INTERNAL}hot"
+    by = _order_cols(order)
     d, sk = key_surrogates(df, keys)
-    d = d.withColumn(t, F.unix_micros(F.col(time_col)))
-    split = False
-    summary_broadcast = True
-    # Nothing can be hot when the whole input fits in one chunk; counting
-    # rows is much cheaper than the per-key statistics.
-    small = sk and d.count() <= rows_per_chunk
-    if sk and not small:
-        stats = (d.groupBy(*sk)
-                 .agg(F.count(F.lit(1)).alias(f"{INTERNAL}n"),
-                      F.min(t).alias(f"{INTERNAL}t0"), F.max(t).alias(f"{INTERNAL}t1")))
-        n, t0, t1 = F.col(f"{INTERNAL}n"), F.col(f"{INTERNAL}t0"), F.col(f"{INTERNAL}t1")
-        width = F.greatest(F.lit(1), F.ceil((t1 - t0 + 1) * F.lit(rows_per_chunk) / n)).cast("long")
-        hot = (stats.where(n > rows_per_chunk)
-               .select(*sk, t0.alias(f"{INTERNAL}t0"), width.alias(f"{INTERNAL}w"),
-                       (F.floor((t1 - t0) / width) + 1).alias(f"{INTERNAL}chunks"))
-               .cache())
-        info = hot.agg(F.count(F.lit(1)).alias("keys"),
-                       F.sum(f"{INTERNAL}chunks").alias("chunks")).first()
-        if info["keys"]:
-            split = True
-            # The hot-key table has at most one row per rows_per_chunk input
-            # rows; it is broadcast only when that count is below the limit.
-            side = F.broadcast(hot) if info["keys"] <= BROADCAST_ROW_LIMIT else hot
-            summary_broadcast = info["chunks"] <= BROADCAST_ROW_LIMIT
-            d = d.join(side.drop(f"{INTERNAL}chunks"), on=sk, how="left")
-            d = d.select(
-                "*",
-                F.coalesce(F.floor((F.col(t) - F.col(f"{INTERNAL}t0")) / F.col(f"{INTERNAL}w")),
-                           F.lit(0)).cast("long").alias(chunk),
-                F.col(f"{INTERNAL}w").isNotNull().alias(f"{INTERNAL}hot"),
-            ).drop(f"{INTERNAL}t0", f"{INTERNAL}w")
-        else:
-            hot.unpersist()
-    elif not sk:
-        row = d.agg(F.count(F.lit(1)).alias("n"), F.min(t).alias("t0"), F.max(t).alias("t1")).first()
+    rows = d.count()
+    hot_rows, hot, cold = 0, d, None
+    if not sk:
         # A global scan has no key to spread over, so split it into at least
         # as many chunks as the cluster runs tasks at once (chunks of at
         # least MIN_GLOBAL_CHUNK_ROWS), never larger than rows_per_chunk.
         tasks = d.sparkSession.sparkContext.defaultParallelism
-        target = min(rows_per_chunk, max(MIN_GLOBAL_CHUNK_ROWS, math.ceil((row["n"] or 0) / tasks)))
-        if row["n"] and row["n"] > target:
-            span = row["t1"] - row["t0"] + 1
-            w = max(1, math.ceil(span * target / row["n"]), math.ceil(span / MAX_GLOBAL_CHUNKS))
-            split = True
-            d = d.select("*", F.floor((F.col(t) - F.lit(row["t0"])) / F.lit(w)).cast("long").alias(chunk),
-                         F.lit(True).alias(f"{INTERNAL}hot"))
-    if not split:
-        d = d.select("*", F.lit(0).cast("long").alias(chunk), F.lit(False).alias(f"{INTERNAL}hot"))
+        rows_per_chunk = min(rows_per_chunk, max(MIN_GLOBAL_CHUNK_ROWS, math.ceil(rows / tasks)))
+        hot_rows = rows if rows > rows_per_chunk else 0
+    elif rows > rows_per_chunk:
+        n = f"{INTERNAL}n"
+        # At most one key per rows_per_chunk input rows.
+        hot_keys = write_once(d.groupBy(*sk).agg(F.count(F.lit(1)).alias(n)).where(F.col(n) > rows_per_chunk), "hot-keys")
+        hot_rows = hot_keys.agg(F.sum(n)).first()[0] or 0
+        hot = d.join(hot_keys.drop(n), on=sk, how="left_semi")
+        cold = d.join(hot_keys.drop(n), on=sk, how="left_anti")
+    split = hot_rows > 0
+    if split:
+        # Range partitions are consecutive runs of the order, cut by row
+        # counts.  The cuts are sampled, hence fixed by writing the rows.
+        d = write_once(hot.repartitionByRange(math.ceil(hot_rows / rows_per_chunk), *sk, *by)
+                       .withColumn(chunk, F.spark_partition_id().cast("long")), "chunks").withColumn(is_hot, F.lit(True))
+        if cold is not None:
+            d = d.unionByName(cold.select("*", F.lit(0).cast("long").alias(chunk), F.lit(False).alias(is_hot)))
+    else:
+        d = d.select("*", F.lit(0).cast("long").alias(chunk), F.lit(False).alias(is_hot))
     part = [*sk, chunk] if split else list(sk)
     if part:
         d = d.repartition(*part)
@@ -181,7 +156,7 @@ def chunk_ordered(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
         # Copies are equal in every column, so a distinct inside the layout
         # keeps one of each: a hash aggregate on the row, no extra shuffle.
         d = d.distinct()
-    return Chunked(d, tuple(sk), _order_cols(order), split, summary_broadcast)
+    return Chunked(d, tuple(sk), by, split)
 
 
 _MERGES = ("sum", "max", "min", "first", "last")
@@ -226,8 +201,6 @@ def with_carry(ch: Chunked, specs: Sequence[tuple[str, Column, str]],
             m = F.lag(c).over(w)
         merged.append(m.alias(n))
     prefix = summary.select(*ch.part, *merged)
-    if ch.summary_broadcast:
-        prefix = F.broadcast(prefix)
     return src.join(prefix, on=ch.part, how="left")
 
 

@@ -29,6 +29,8 @@ from pyspark.sql import types as T
 
 from tidemark.operators.scan import INTERNAL, chunk_ordered
 
+KEYS_HELD = 100_000  # accumulators a task holds before it passes them on
+
 
 def map_values(fn: Callable, return_type: T.DataType | str, *cols: str | Column) -> Column:
     """Column of ``fn(*series) -> series`` applied batch by batch via Arrow."""
@@ -85,7 +87,7 @@ def map_with_lifecycle(df: DataFrame, open_fn: Callable[[int], object],
 
 def fold_by_key(df: DataFrame, key: str, fn: Callable, state_fields: Sequence[str],
                 schema: T.StructType, *, keep: Sequence[str] = ("seq",),
-                order: Sequence[str] = ("arrival_time", "seq"), time_col: str = "arrival_time",
+                order: Sequence[str] = ("arrival_time", "seq"),
                 dedupe_on: str | None = "seq", rows_per_chunk: int | None = None) -> DataFrame:
     """Running fold of each key's rows in ``order``; one output row per input row.
 
@@ -96,7 +98,7 @@ def fold_by_key(df: DataFrame, key: str, fn: Callable, state_fields: Sequence[st
     the fold of the earlier chunks' totals, which equals the sequential fold
     only if ``fn`` is associative.
     """
-    ch = chunk_ordered(df, [key], order, time_col, dedupe_on=dedupe_on, rows_per_chunk=rows_per_chunk)
+    ch = chunk_ordered(df, [key], order, dedupe_on=dedupe_on, rows_per_chunk=rows_per_chunk)
     names = [f"{INTERNAL}o{i}" for i in range(len(ch.order))]
     d = ch.df.select(*ch.part, *[c.alias(n) for c, n in zip(ch.order, names)],
                      *{*keep, *state_fields})
@@ -171,7 +173,8 @@ def aggregate_by_key(df: DataFrame, key: str, create: Callable[[], tuple],
     """Aggregate with a user accumulator.
 
     Every task folds its rows into one accumulator per key (``create``,
-    ``add``); only those partial accumulators are shuffled, then merged per
+    ``add``) and passes them on whenever it holds ``KEYS_HELD`` keys; only
+    those partial accumulators are shuffled, then merged per
     key (``merge``) and turned into the result (``result``).  Accumulators
     are tuples laid out as ``acc_schema``; the result row is ``key`` followed
     by the fields of ``result_schema``.
@@ -179,6 +182,8 @@ def aggregate_by_key(df: DataFrame, key: str, create: Callable[[], tuple],
     key_field = df.schema[key]
     partial_schema = T.StructType([key_field] + list(acc_schema.fields))
     cols = list(columns)
+    keys_held = KEYS_HELD
+    partial_names = [f.name for f in partial_schema.fields]
 
     def partials(batches):
         import pandas as pd
@@ -189,8 +194,10 @@ def aggregate_by_key(df: DataFrame, key: str, create: Callable[[], tuple],
                 k = None if k is not None and k != k else k
                 acc = accs.get(k)
                 accs[k] = add(create() if acc is None else acc, rec)
-        yield pd.DataFrame([(k, *a) for k, a in accs.items()],
-                           columns=[f.name for f in partial_schema.fields])
+            if len(accs) >= keys_held:
+                yield pd.DataFrame([(k, *a) for k, a in accs.items()], columns=partial_names)
+                accs = {}
+        yield pd.DataFrame([(k, *a) for k, a in accs.items()], columns=partial_names)
 
     part = df.select(key, *cols).mapInPandas(partials, partial_schema)
     out_schema = T.StructType([key_field] + list(result_schema.fields))

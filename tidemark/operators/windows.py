@@ -101,7 +101,7 @@ def sessions(df: DataFrame, key: str, time: str, gap_seconds: float, *, value: s
     is split into chunks like any other ordered scan, so no task ever holds
     all of one key's rows.
     """
-    ch = chunk_ordered(df, [key], order, time, dedupe_on=dedupe_on, rows_per_chunk=rows_per_chunk)
+    ch = chunk_ordered(df, [key], order, dedupe_on=dedupe_on, rows_per_chunk=rows_per_chunk)
     t = F.unix_micros(F.col(time))
     cl = f"{INTERNAL}c_last"
     d = with_carry(ch, [(cl, F.max_by(F.col(time), F.struct(*ch.order)), "last")])
@@ -119,10 +119,10 @@ def sessions(df: DataFrame, key: str, time: str, gap_seconds: float, *, value: s
 
 
 def count_blocks(df: DataFrame, key: str = "id", size: int = 100, *, value: str = "vc",
-                 order: Sequence[str] = ARRIVAL_ORDER, time_col: str = "arrival_time",
+                 order: Sequence[str] = ARRIVAL_ORDER,
                  dedupe_on: str | None = "seq", rows_per_chunk: int | None = None) -> DataFrame:
     """Every complete block of ``size`` consecutive rows of a key; tails are dropped."""
-    d = running_count(df, key, name="_pos", order=order, time_col=time_col,
+    d = running_count(df, key, name="_pos", order=order,
                       dedupe_on=dedupe_on, rows_per_chunk=rows_per_chunk)
     d = d.withColumn("block", F.floor((F.col("_pos") - 1) / size).cast("long"))
     pos = F.col("_pos")
@@ -135,7 +135,7 @@ def count_blocks(df: DataFrame, key: str = "id", size: int = 100, *, value: str
 
 def count_sliding(df: DataFrame, key: str = "id", size: int = 10, slide: int = 2, *,
                   value: str = "vc", order: Sequence[str] = ARRIVAL_ORDER,
-                  time_col: str = "arrival_time", dedupe_on: str | None = "seq",
+                  dedupe_on: str | None = "seq",
                   rows_per_chunk: int | None = None) -> DataFrame:
     """At every ``slide``-th row of a key, the sum over its last ``size`` rows.
 
@@ -144,7 +144,7 @@ def count_sliding(df: DataFrame, key: str = "id", size: int = 10, slide: int = 2
     first rows of a split chunk it comes from the previous chunks' last
     ``size`` rows through a small exact join on ``(key, position)``.
     """
-    ch = chunk_ordered(df, [key], order, time_col, dedupe_on=dedupe_on, rows_per_chunk=rows_per_chunk)
+    ch = chunk_ordered(df, [key], order, dedupe_on=dedupe_on, rows_per_chunk=rows_per_chunk)
     v = F.col(value).cast("long")
     cs, cc, cn = f"{INTERNAL}c_s", f"{INTERNAL}c_c", f"{INTERNAL}c_n"
     d = with_carry(ch, [(cs, F.sum(v), "sum"), (cc, F.count(v), "sum"), (cn, F.count(F.lit(1)), "sum")])

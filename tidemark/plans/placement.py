@@ -36,8 +36,8 @@ def partition_round_robin(spark: SparkSession, data_dir: str, n: int = 16) -> Da
     return part.round_robin(_readings(spark, data_dir), n).select("seq", "partition_id")
 
 
-def partition_rescale(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:
-    return part.rescale(_readings(spark, data_dir), n).select("seq", "partition_id")
+def partition_rescale(spark: SparkSession, data_dir: str, n: int = 4, current: int = 16) -> DataFrame:
+    return part.rescale(_readings(spark, data_dir), current, n).select("seq", "partition_id")
 
 
 def partition_replicate(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:

@@ -37,7 +37,7 @@ def word_count_running(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count so far at every occurrence of a word, in line arrival order."""
     t = tokens(text_lines(spark, data_dir))
     out = running.running_count(t, "word", name="n", order=("arrival_time", "line_id", "pos"),
-                                time_col="arrival_time", dedupe_on=None)
+                                dedupe_on=None)
     return out.select("line_id", "pos", "word", "n")
 
 

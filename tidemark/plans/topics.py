@@ -37,7 +37,7 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_count_running(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count per whole message, one update per record, in log order."""
     out = running.running_count(messages(spark, data_dir), "message", name="n", order=LOG_ORDER,
-                                time_col="kafka_time", dedupe_on=RECORD_ID)
+                                dedupe_on=RECORD_ID)
     return out.select("kafka_partition", "kafka_offset", "message", "n")
 
 
@@ -45,7 +45,7 @@ def window_leaderboard(spark: SparkSession, data_dir: str, size: str = "5 second
                        slide: str = "3 seconds") -> DataFrame:
     """Every count update ranked within the sliding windows of its record time."""
     upd = running.running_count(messages(spark, data_dir), "message", name="n", order=LOG_ORDER,
-                                time_col="kafka_time", dedupe_on=RECORD_ID)
+                                dedupe_on=RECORD_ID)
     w = F.window("kafka_time", size, slide)
     d = upd.select(w.alias("w"), "message", "n")
     d = d.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "message", "n")
