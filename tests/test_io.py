@@ -43,6 +43,15 @@ def test_hourly_text_files_stay_small_and_read_back(spark, scratch):
         "bucket=2025-06-01--00", "bucket=2025-06-01--01"]
 
 
+def test_one_long_line_leaves_other_hourly_files_full(spark, scratch):
+    lines = ["x" * 5000, None] + ["y" * 9] * 400
+    df = spark.createDataFrame([(v, "h") for v in lines], "value string, bucket string").coalesce(1)
+    texts = [r.value for r in files.file_texts(df, max_bytes=1000).collect()]
+    assert len(texts) == 6
+    assert max(len(t) + 1 for t in texts if "x" not in t) <= 1000
+    assert multiset([(line,) for t in texts for line in t.split("\n")]) == multiset([(v or "",) for v in lines])
+
+
 def test_stream_hourly_text_restart_writes_each_line_once(spark, scratch):
     landing, out, ckpt = (os.path.join(scratch, x) for x in ("landing", "out", "ckpt"))
     schema = lines_frame(spark).schema
@@ -51,7 +60,7 @@ def test_stream_hourly_text_restart_writes_each_line_once(spark, scratch):
     def run():
         src = spark.readStream.schema(schema).parquet(os.path.join(landing, "*"))
         q = files.stream_hourly_text(src.withColumn("bucket", hour_bucket("arrival_time")), out, ckpt,
-                                     max_records_per_file=3)
+                                     max_bytes=30)
         q.awaitTermination()
     run()
     lines_frame(spark, start=100, hours=(2,)).write.parquet(os.path.join(landing, "part2"))
@@ -60,6 +69,8 @@ def test_stream_hourly_text_restart_writes_each_line_once(spark, scratch):
     back = files.read_hourly_text(spark, out).groupBy("bucket").count().collect()
     assert {r.bucket: r["count"] for r in back} == {
         "2025-06-01--00": 5, "2025-06-01--01": 5, "2025-06-01--02": 10}
+    texts = [open(os.path.join(r, f), newline="").read() for r, _, fs in os.walk(out) for f in fs if f.endswith(".txt")]
+    assert all(len(t) <= 30 or t.count("\n") == 1 for t in texts) and len(texts) < 20
 
 
 def test_labelled_folders(spark, scratch):
@@ -141,8 +152,9 @@ def test_stream_running_state_equals_batch(spark, scratch):
     schema = "seq bigint, id string, ts bigint, vc int, arrival_time timestamp, source_partition int"
     landing = os.path.join(scratch, "landing")
     # One file per landing step, so that file order is arrival order.
-    spark.createDataFrame(rows[:6], schema).coalesce(1).write.parquet(os.path.join(landing, "a"))
-    spark.createDataFrame(rows[6:], schema).coalesce(1).write.parquet(os.path.join(landing, "b"))
+    # Copies of a reading land in the same and in a later micro-batch.
+    spark.createDataFrame(rows[:6] + rows[2:4], schema).coalesce(1).write.parquet(os.path.join(landing, "a"))
+    spark.createDataFrame(rows[6:] + rows[1:3], schema).coalesce(1).write.parquet(os.path.join(landing, "b"))
     src = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(os.path.join(landing, "*"))
     counted = stateful.running_count_stream(src, "id", keep=["seq", "id"])
     alerts = stateful.consecutive_alert_stream(src)
@@ -150,8 +162,8 @@ def test_stream_running_state_equals_batch(spark, scratch):
         jobs.run_to_table(frame, os.path.join(scratch, name), os.path.join(scratch, name + "_ckpt")).awaitTermination()
     batch = spark.createDataFrame(rows, schema)
     want_n = {r.seq: r.n for r in running_count(batch, "id").collect()}
-    got_n = {r.seq: r.n for r in spark.read.parquet(os.path.join(scratch, "counts")).collect()}
-    assert got_n == want_n
+    counts = spark.read.parquet(os.path.join(scratch, "counts")).collect()
+    assert len(counts) == len(rows) and {r.seq: r.n for r in counts} == want_n
     want_a = {r.seq: (r.prev_vc, r.alert) for r in consecutive_alerts(batch).collect()}
     got_a = {r.seq: (r.prev_vc, r.alert) for r in spark.read.parquet(os.path.join(scratch, "alerts")).collect()}
     assert got_a == want_a
@@ -163,7 +175,7 @@ def test_stream_top_levels_close_windows(spark, scratch):
     landing = os.path.join(scratch, "landing")
     spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(landing, "a"))
     # A far-future reading moves the watermark past every earlier window.
-    spark.createDataFrame([(4, "a", 1000, 1, at(4))], schema).coalesce(1).write.parquet(os.path.join(landing, "b"))
+    spark.createDataFrame([(4, "a", 1000, 1, at(4)), rows[0], rows[2]], schema).coalesce(1).write.parquet(os.path.join(landing, "b"))
     src = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(os.path.join(landing, "*"))
     out = os.path.join(scratch, "top")
     jobs.run_to_table(jobs.top_levels_stream(src, n=2), out, os.path.join(scratch, "ckpt")).awaitTermination()
@@ -189,7 +201,7 @@ def test_hourly_window_counts_stream_writes_each_window_once(spark, scratch):
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     for _ in range(2):
         src = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(os.path.join(landing, "*"))
-        files.stream_hourly(jobs.hourly_window_counts_stream(src), out, ckpt).awaitTermination()
+        files.stream_hourly(jobs.hourly_window_counts_stream(src, delay="1 second"), out, ckpt).awaitTermination()
     got = sorted((r.bucket, r.id or "", r.n, r.vc_sum) for r in spark.read.parquet(out).collect())
     assert got == [("2025-06-01--00", "", 1, 7), ("2025-06-01--00", "a", 2, 3), ("2025-06-01--00", "b", 1, 5)]
 
@@ -215,9 +227,11 @@ def test_threshold_alert_stream(spark, scratch):
     data_schema = "seq bigint, id string, vc int, arrival_time timestamp"
     ctl = spark.createDataFrame([(0, at(1), "10"), (1, at(5), "x")], "seq bigint, arrival_time timestamp, value string")
     ctl.write.parquet(os.path.join(scratch, "ctl"))
-    spark.createDataFrame([(0, "s", 1, at(0)), (1, "s", 10, at(2)), (2, "s", 11, at(6))],
-                          data_schema).coalesce(1).write.parquet(os.path.join(scratch, "data"))
-    src = spark.readStream.schema(data_schema).parquet(os.path.join(scratch, "data"))
+    rows = [(0, "s", 1, at(0)), (1, "s", 10, at(2)), (2, "s", 11, at(6))]
+    for name, part in (("a", rows[:2]), ("b", rows[1:])):
+        spark.createDataFrame(part, data_schema).coalesce(1).write.parquet(os.path.join(scratch, "data", name))
+    src = (spark.readStream.schema(data_schema).option("maxFilesPerTrigger", 1)
+           .parquet(os.path.join(scratch, "data", "*")))
     out = os.path.join(scratch, "out")
     jobs.run_threshold_alerts(src, os.path.join(scratch, "ctl"), out, os.path.join(scratch, "ckpt")).awaitTermination()
     got = sorted((r.seq, r.threshold, r.alert) for r in spark.read.parquet(out).collect())
@@ -231,8 +245,8 @@ def test_running_folds_on_a_stream_equal_batch(spark, scratch):
             for i, v in enumerate([11, 12, None, 10, 12, 30, 12, -1, 7, 40, 12, 3])]
     schema = "seq bigint, id string, ts bigint, vc int, arrival_time timestamp, source_partition int"
     landing = os.path.join(scratch, "landing")
-    spark.createDataFrame(rows[:5], schema).coalesce(1).write.parquet(os.path.join(landing, "a"))
-    spark.createDataFrame(rows[5:], schema).coalesce(1).write.parquet(os.path.join(landing, "b"))
+    spark.createDataFrame(rows[:5] + rows[:2], schema).coalesce(1).write.parquet(os.path.join(landing, "a"))
+    spark.createDataFrame(rows[5:] + rows[3:6], schema).coalesce(1).write.parquet(os.path.join(landing, "b"))
     batch = spark.createDataFrame(rows, schema)
     cases = [
         (stateful.total_step, None, "total bigint", running.running_total(batch)),
@@ -287,8 +301,58 @@ def test_sliding_window_stream_equals_batch(spark, scratch):
     spark.createDataFrame([(99, "z", 0, 0, at(500))], schema).coalesce(1).write.parquet(os.path.join(landing, "b"))
     src = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(os.path.join(landing, "*"))
     out = os.path.join(scratch, "out")
-    jobs.run_to_table(jobs.window_counts_stream(src, size="10 seconds", slide="5 seconds"), out,
+    jobs.run_to_table(jobs.window_counts_stream(src, size="10 seconds", slide="5 seconds", delay="1 second"), out,
                       os.path.join(scratch, "ckpt")).awaitTermination()
     got = multiset(spark.read.parquet(out).where("id is null or id != 'z'").collect())
     want = window_agg(spark.createDataFrame(rows, schema), ["id"], "arrival_time", "10 seconds", "5 seconds")
     assert got == multiset(want.select("id", "window_start", "window_end", "n", "vc_sum").collect())
+
+
+def landed(spark, scratch, rows, schema, cuts):
+    """Rows landed file by file, one file per micro-batch."""
+    folder = os.path.join(scratch, "landing")
+    for i, (start, end) in enumerate(zip([0] + cuts, cuts + [len(rows)])):
+        spark.createDataFrame(rows[start:end], schema).coalesce(1).write.parquet(os.path.join(folder, f"f{i}"))
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(os.path.join(folder, "*"))
+
+
+def test_counts_with_late_rows_do_not_depend_on_batches(spark, scratch):
+    from tidemark.operators.event_time import classify_lateness
+    schema = "seq bigint, id string, ts bigint, arrival_time timestamp"
+    times = [1, 5, 14, 3, 16, 2, None, 30, 4, 29, 31, 1, 45, 28]
+    rows = [(i, ["a", None][i % 2], t, at(i)) for i, t in enumerate(times)]
+    src = landed(spark, scratch, rows[:6] + rows[:2] + rows[6:], schema, [3, 7, 11])
+    counts, late = os.path.join(scratch, "counts"), os.path.join(scratch, "late")
+    jobs.run_counts_with_late_rows(src, counts, late, os.path.join(scratch, "ckpt")).awaitTermination()
+    want = classify_lateness(spark.createDataFrame(rows, schema)).collect()
+    late_seqs = sorted(r.seq for r in want if r["class"] == "too_late")
+    assert late_seqs and sorted(r.seq for r in spark.read.parquet(late).collect()) == late_seqs
+    accepted = {}
+    for r in want:
+        if r["class"] != "too_late":
+            accepted[r.id, r.window_start] = accepted.get((r.id, r.window_start), 0) + 1
+    assert {(r.id, r.window_start): r.n for r in jobs.accepted_counts(spark, counts).collect()} == accepted
+
+
+def test_all_history_totals_on_a_stream_equal_batch(spark, scratch):
+    from tidemark.operators.windows import global_agg
+    schema = "seq bigint, id string, vc int"
+    rows = [(0, "a", 1), (1, None, None), (2, "a", 7), (3, "b", None), (4, None, 2), (2, "a", 7), (5, "a", -1)]
+    src = landed(spark, scratch, rows, schema, [3, 5])
+    out = os.path.join(scratch, "out")
+    totals = global_agg(stateful.drop_copies(src), "id", dedupe_on=None)
+    jobs.run_updates(totals, out, os.path.join(scratch, "ckpt")).awaitTermination()
+    want = global_agg(spark.createDataFrame(rows, schema), "id")
+    assert multiset(jobs.current_rows(spark, out, ["id"]).collect()) == multiset(want.collect())
+
+
+def test_topic_records_of_a_committed_only_consumer(spark, scratch):
+    from tidemark.plans.topics import source_kafka_committed
+    schema = ("topic string, kafka_partition int, kafka_offset bigint, kafka_time timestamp, key binary, "
+              "value binary, txn_state string")
+    # Made-up topic records.
+    recs = [("t", 0, 0, at(0), b"k", b" a\xff", "committed"), ("t", 0, 1, at(1), b"k", b"b", "aborted"),
+            ("u", 0, 0, at(2), None, None, None)]
+    spark.createDataFrame(recs, schema).write.parquet(os.path.join(scratch, "topic_records.parquet"))
+    got = sorted((r.topic, r.kafka_offset, r.value) for r in source_kafka_committed(spark, scratch).collect())
+    assert got == [("t", 0, " a\ufffd"), ("u", 0, None)]

@@ -80,3 +80,16 @@ def test_rows_survive_rescaling_and_even_placement(spark):
         assert {r["partition_id"] for r in rows} == set(range(n))
     sizes = Counter(r["partition_id"] for r in rows)
     assert max(sizes.values()) - min(sizes.values()) <= 1
+
+
+def test_join_cuts_hot_keys_into_a_grid(spark):
+    from tidemark.operators.joins import salted_join
+    left = [(i, [7, 7, 7, 1, None][i % 5]) for i in range(60)]
+    right = [(i, [7, 7, 2, 1, None][i % 5]) for i in range(25)]
+    a = spark.createDataFrame(left, "left_seq bigint, id bigint")
+    b = spark.createDataFrame(right, "right_seq bigint, id bigint")
+    want = sorted((x, y) for x, k in left for y, j in right if k is not None and k == j)
+    for pairs_per_task in (7, 100, 10_000):
+        out = salted_join(a, b, "id", left_id="left_seq", right_id="right_seq", pairs_per_task=pairs_per_task)
+        assert sorted(out.columns) == ["id", "left_seq", "right_seq"]
+        assert sorted((r.left_seq, r.right_seq) for r in out.collect()) == want

@@ -32,17 +32,19 @@ ON_TIME, LATE, TOO_LATE = "on_time", "late", "too_late"
 
 def with_watermark(df: DataFrame, *, ts: str = "ts", delay_ms: int = 3000,
                    order: Sequence[str] = ARRIVAL_ORDER,
-                   dedupe_on="seq", rows_per_chunk: int | None = None) -> DataFrame:
+                   dedupe_on="seq", rows_per_chunk: int | None = None,
+                   seen_before: int | None = None) -> DataFrame:
     """Add ``max_seen`` (largest earlier ``ts``, epoch seconds) and ``watermark_ms``.
 
     Rows with a null ``ts`` are dropped; rows equal in ``dedupe_on`` count once.
-    Both columns are null for the first row.
+    Both columns are null for the first row, unless ``seen_before`` gives the
+    largest ``ts`` of rows that arrived before all of ``df``.
     """
     ch = chunk_ordered(df.where(F.col(ts).isNotNull()), [], order,
                        dedupe_on=dedupe_on, rows_per_chunk=rows_per_chunk)
     carry = f"{INTERNAL}c_max"
     d = with_carry(ch, [(carry, F.max(ts), "max")])
-    d = d.withColumn("max_seen", F.greatest(F.max(ts).over(ch.before()), F.col(carry)))
+    d = d.withColumn("max_seen", F.greatest(F.max(ts).over(ch.before()), F.col(carry), F.lit(seen_before).cast("long")))
     d = d.withColumn("watermark_ms", F.col("max_seen") * 1000 - F.lit(delay_ms) - 1)
     return public(d)
 

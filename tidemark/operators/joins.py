@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.scan import INTERNAL, chunk_ordered, public, with_carry
+from tidemark.session import write_once
 
 
 def window_join(left: DataFrame, right: DataFrame, *, key: str = "key", ts: str = "ts",
@@ -193,37 +194,38 @@ def _as_of_scan(data: DataFrame, control: DataFrame, *, value, default, time_col
     return public(d.where(F.col(f"{INTERNAL}kind") == 1)).select(*dcols, name)
 
 
-DEFAULT_ROWS_PER_TASK = 2_000_000
+PAIRS_PER_TASK = 20_000_000
 
 
-def salted_join(left: DataFrame, right: DataFrame, key: str, *, salt_on: str = "seq",
-                rows_per_task: int | None = None) -> DataFrame:
+def salted_join(left: DataFrame, right: DataFrame, key: str, *, left_id: str, right_id: str,
+                pairs_per_task: int | None = None) -> DataFrame:
     """Inner equi-join on ``key`` (non-null) that spreads hot keys over many tasks.
 
-    Keys with more than ``rows_per_task`` left rows are hot: their left rows
-    are spread over ``S = ceil(rows / rows_per_task)`` salts by a hash of
-    ``salt_on`` (stable under retries) and their right rows are copied once
-    per salt, so one key's pairs are produced by ``S`` tasks.  The hot-key
-    table has at most one row per ``rows_per_task`` left rows and is
-    broadcast only under a checked row count.  With no hot key this is a
-    plain join.
+    A key is hot when its rows make more than ``pairs_per_task`` pairs.  Its
+    pairs form a grid: left rows are dealt over the grid's rows by a hash of
+    ``left_id`` and right rows over its columns by a hash of ``right_id``,
+    each copied to all cells of its row or column, so that every pair is made
+    once, in one cell.  The hashes are stable under retries.  With no hot key
+    this is a plain join.
     """
-    rows_per_task = rows_per_task or DEFAULT_ROWS_PER_TASK
-    left = left.where(F.col(key).isNotNull())
-    right = right.where(F.col(key).isNotNull())
-    hot = (left.groupBy(key).agg(F.count(F.lit(1)).alias(f"{INTERNAL}n"))
-           .where(F.col(f"{INTERNAL}n") > rows_per_task)
-           .select(key, F.ceil(F.col(f"{INTERNAL}n") / rows_per_task).cast("int").alias(f"{INTERNAL}s"))
-           .cache())
-    n_hot = hot.count()
-    if not n_hot:
-        hot.unpersist()
+    pairs_per_task = pairs_per_task or PAIRS_PER_TASK
+    left, right = left.where(F.col(key).isNotNull()), right.where(F.col(key).isNotNull())
+    n_left, n_right, rows, cols = (f"{INTERNAL}{x}" for x in ("n_left", "n_right", "rows", "cols"))
+    sizes = (left.groupBy(key).agg(F.count(F.lit(1)).cast("double").alias(n_left))
+             .join(right.groupBy(key).agg(F.count(F.lit(1)).cast("double").alias(n_right)), key))
+    cells = F.ceil(F.col(n_left) * F.col(n_right) / pairs_per_task)
+    hot = sizes.where(cells > 1).select(
+        key, cells.alias("cells"), F.least(cells, F.ceil(F.sqrt(cells * F.col(n_left) / F.col(n_right)))).alias(rows))
+    hot = write_once(hot.select(key, rows, F.ceil(F.col("cells") / F.col(rows)).alias(cols)), "hot_keys")
+    if hot.isEmpty():
         return left.join(right, on=key)
-    side = F.broadcast(hot) if n_hot <= 1_000_000 else hot
-    salts = F.coalesce(F.col(f"{INTERNAL}s"), F.lit(1))
-    salt = f"{INTERNAL}salt"
-    lft = left.join(side, on=key, how="left").withColumn(
-        salt, F.pmod(F.xxhash64(F.col(salt_on)), salts).cast("int")).drop(f"{INTERNAL}s")
-    rgt = right.join(side, on=key, how="left").withColumn(
-        salt, F.explode(F.sequence(F.lit(0), salts - 1))).drop(f"{INTERNAL}s")
-    return lft.join(rgt, on=[key, salt]).drop(salt)
+    row, col = f"{INTERNAL}row", f"{INTERNAL}col"
+
+    def dealt(df: DataFrame, by: str, own: str, own_size: str, other: str, other_size: str) -> DataFrame:
+        df = df.join(hot, on=key, how="left").withColumn(
+            own, F.pmod(F.xxhash64(F.col(by)), F.coalesce(F.col(own_size), F.lit(1))))
+        copies = F.sequence(F.lit(0).cast("long"), F.coalesce(F.col(other_size), F.lit(1)) - 1)
+        return df.withColumn(other, F.explode(copies)).drop(rows, cols)
+
+    return (dealt(left, left_id, row, rows, col, cols)
+            .join(dealt(right, right_id, col, cols, row, rows), on=[key, row, col]).drop(row, col))

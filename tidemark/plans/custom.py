@@ -162,7 +162,7 @@ def udf_stateful(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from pyspark.sql.streaming import StatefulProcessor
     from tidemark.streaming.jobs import run_to_table
-    from tidemark.streaming.stateful import run_stateful
+    from tidemark.streaming.stateful import drop_copies, in_order, run_stateful
 
     class LevelRises(StatefulProcessor):
         def init(self, handle):
@@ -172,22 +172,22 @@ def udf_stateful(spark: SparkSession, data_dir: str) -> DataFrame:
         def handleInputRows(self, key, rows, timerValues):
             import pandas as pd
             last, rises = self.last.get() if self.last.exists() else (None, 0)
-            batch = pd.concat(list(rows), ignore_index=True).sort_values(["arrival_time", "seq"], kind="stable")
-            changes, counts = [], []
-            for v in batch["vc"].tolist():
-                v = None if v is None or v != v else int(v)
-                change = None if v is None or last is None else v - last
-                if change is not None and change > 0:
-                    rises += 1
-                changes.append(change)
-                counts.append(rises)
-                if v is not None:
-                    last = v
+            for part in in_order(rows, ["arrival_time", "seq"]):
+                changes, counts = [], []
+                for v in part["vc"].tolist():
+                    v = None if v is None or v != v else int(v)
+                    change = None if v is None or last is None else v - last
+                    if change is not None and change > 0:
+                        rises += 1
+                    changes.append(change)
+                    counts.append(rises)
+                    if v is not None:
+                        last = v
+                out = part[["seq", "id", "vc"]].copy()
+                out["change"] = pd.array(changes, dtype="Int64")
+                out["rises"] = counts
+                yield out
             self.last.update((last, rises))
-            out = batch[["seq", "id", "vc"]].copy()
-            out["change"] = pd.array(changes, dtype="Int64")
-            out["rises"] = counts
-            yield out
 
         def close(self):
             pass
@@ -195,10 +195,7 @@ def udf_stateful(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     base = fresh_dir(spark, "udf_stateful")
     rows = stream_table(spark, data_dir, READINGS).select("seq", "id", "vc", "arrival_time")
-    # Copies of a reading carry the same arrival time; the dedup state is
-    # kept only for the watermark's span of arrival time.
-    rows = rows.withWatermark("arrival_time", "10 minutes").dropDuplicatesWithinWatermark(["seq"])
-    out = run_stateful(rows, "id", LevelRises(),
+    out = run_stateful(drop_copies(rows), "id", LevelRises(),
                        "seq bigint, id string, vc int, change bigint, rises bigint")
     run_to_table(out, f"{base}/out", f"{base}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{base}/out")

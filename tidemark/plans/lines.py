@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tidemark.functions import first_token, hour_bucket, utf8_bytes
 from tidemark.operators import transforms as tr
 from tidemark.operators.parse import parse_readings
-from tidemark.session import use_utc
-from tidemark.sources.tables import LINES, READINGS, read_table
+from tidemark.session import fresh_dir, use_utc
+from tidemark.sources.tables import LINES, READINGS, read_table, stream_table
+from tidemark.streaming.jobs import run_to_table
 
 ALERT_LEVEL = 10
 
@@ -19,10 +20,23 @@ def lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, LINES)
 
 
+def source_line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed line with its arrival time, read as a stream of files.
+
+    The reader's progress is checkpointed, so a restart neither loses nor
+    repeats lines; once all files are in, the rows equal those of the table.
+    """
+    use_utc(spark)
+    base = fresh_dir(spark, "line_stream")
+    rows = stream_table(spark, data_dir, LINES).select("seq", "arrival_time", "value")
+    run_to_table(rows, f"{base}/out", f"{base}/checkpoint").awaitTermination()
+    return spark.read.schema(rows.schema).parquet(f"{base}/out")
+
+
 def ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line parsed into ``(id, ts, vc)`` or flagged ``rejected``.
 
-    :func:`tidemark.streaming.ingest.ingest_stream` runs the same parse as
+    :func:`tidemark.streaming.jobs.run_ingest` runs the same parse as
     a restartable stream writing a readings table and a quarantine table.
     """
     return parse_readings(lines(spark, data_dir))

@@ -65,6 +65,6 @@ def join_unbounded(spark: SparkSession, data_dir: str) -> DataFrame:
         "id", F.col("seq").alias("left_seq"), "a", F.col("arrival_time").alias("l_time"))
     right = read_table(spark, data_dir, PAIR_RIGHT).select(
         "id", F.col("seq").alias("right_seq"), "b", "n", F.col("arrival_time").alias("r_time"))
-    pairs = joins.salted_join(left, right, "id", salt_on="left_seq")
+    pairs = joins.salted_join(left, right, "id", left_id="left_seq", right_id="right_seq")
     return pairs.select("id", "left_seq", "right_seq", "a", "b", "n",
                         F.greatest("l_time", "r_time").alias("emitted_at"))

@@ -28,6 +28,13 @@ def source_kafka(spark: SparkSession, data_dir: str) -> DataFrame:
                          offset="kafka_offset", timestamp="kafka_time")
 
 
+def source_kafka_committed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of both topics that a committed-only consumer sees, with their value as text."""
+    visible = kafka.committed_only(records(spark, data_dir), state="txn_state")
+    return visible.select("topic", "kafka_partition", "kafka_offset", "kafka_time",
+                          kafka.utf8_text("value").alias("value"))
+
+
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     df = records(spark, data_dir).where((F.col("topic") == MESSAGES) & F.col("value").isNotNull())
     return df.select("topic", "kafka_partition", "kafka_offset", "kafka_time",

@@ -13,37 +13,68 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 MIB = 1 << 20
+OPEN_FILES_BYTES = 64 * MIB
 
 
-def records_per_file(df: DataFrame, value: str = "value", max_bytes: int = MIB) -> int:
-    """Most lines a text file may take so that it stays within ``max_bytes``.
+def file_texts(df: DataFrame, value: str = "value", bucket: str = "bucket", max_bytes: int = MIB) -> DataFrame:
+    """Lines joined into the contents of text files, one row (``value``, ``bucket``) per file.
 
-    Uses the longest line in ``df`` (one aggregate), so every file of that
-    many lines, newlines included, fits.
+    A file holds at most ``max_bytes``, newlines included; only a single line
+    that is longer fills a larger file, alone.  A null line is an empty one.
+    Each task joins the lines that it reads, and holds at most
+    ``OPEN_FILES_BYTES`` of unfinished files, so this works on streams too
+    and however many lines an hour has.
     """
-    longest = df.agg(F.max(F.octet_length(value))).first()[0] or 0
-    return max(1, max_bytes // (longest + 1))
+    def join_lines(batches):
+        import pandas as pd
+
+        lines, sizes = {}, {}
+
+        def finished(buckets):
+            return pd.DataFrame({"value": [b"\n".join(lines.pop(b)) for b in buckets], "bucket": buckets})
+
+        for batch in batches:
+            for line, hour in zip(batch["value"], batch["bucket"]):
+                size = len(line) + 1
+                if hour in lines and sizes[hour] + size > max_bytes:
+                    yield finished([hour])
+                if hour not in lines:
+                    lines[hour], sizes[hour] = [], 0
+                lines[hour].append(line)
+                sizes[hour] += size
+            if sum(sizes[hour] for hour in lines) > OPEN_FILES_BYTES:
+                yield finished(list(lines))
+        yield finished(list(lines))
+
+    rows = df.select(F.coalesce(F.col(value), F.lit("")).cast("binary").alias("value"),
+                     F.col(bucket).cast("string").alias("bucket"))
+    texts = rows.mapInPandas(join_lines, "value binary, bucket string")
+    return texts.select(F.col("value").cast("string").alias("value"), F.col("bucket").alias(bucket))
 
 
 def write_hourly_text(df: DataFrame, path: str, *, value: str = "value", bucket: str = "bucket",
                       max_bytes: int = MIB, mode: str = "append") -> None:
-    """Write ``value`` lines as text files under ``path/bucket=<hour>/``."""
-    per_file = records_per_file(df, value, max_bytes)
-    (df.select(value, bucket).write.mode(mode).partitionBy(bucket)
-     .option("maxRecordsPerFile", per_file).text(path))
+    """Write ``value`` lines as text files of at most ``max_bytes`` under ``path/bucket=<hour>/``.
+
+    Lines of one hour are brought together first, so that files are nearly
+    full; an hour with many lines still spreads over many tasks.
+    """
+    together = df.select(value, bucket).repartitionByRange(F.col(bucket), F.xxhash64(value))
+    (file_texts(together, value, bucket, max_bytes).write.mode(mode).partitionBy(bucket)
+     .option("maxRecordsPerFile", 1).text(path))
 
 
 def stream_hourly_text(df: DataFrame, path: str, checkpoint: str, *, value: str = "value",
-                       bucket: str = "bucket", max_records_per_file: int = 1000,
+                       bucket: str = "bucket", max_bytes: int = MIB,
                        query_name: str | None = None, available_now: bool = True) -> StreamingQuery:
     """Stream lines into hourly text directories, exactly once across restarts.
 
     The file sink's commit log under ``path/_spark_metadata`` lists only
-    finished files, and Spark's readers of ``path`` see only those.
-    ``max_records_per_file`` bounds file size (lines times longest line).
+    finished files, and Spark's readers of ``path`` see only those.  Files
+    hold at most ``max_bytes``, as in :func:`file_texts`.
     """
-    w = (df.select(value, bucket).writeStream.format("text").partitionBy(bucket)
-         .option("checkpointLocation", checkpoint).option("maxRecordsPerFile", max_records_per_file)
+    w = (file_texts(df, value, bucket, max_bytes).writeStream.format("text").partitionBy(bucket)
+         .option("checkpointLocation", checkpoint).option("maxRecordsPerFile", 1)
          .outputMode("append"))
     if query_name:
         w = w.queryName(query_name)

@@ -24,17 +24,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, *,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+BATCH_BYTES = 1 << 30
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, *, max_files_per_trigger: int | None = None,
+                 max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
     """The same table as an unbounded stream of its files.
 
     The table may be one file or a folder of part files; a pattern that
-    matches only its name reads either, and files that land there later are picked up by later
-    micro-batches.
+    matches only its name reads either, and files that land there later are
+    picked up by later micro-batches.  A micro-batch takes files up to
+    ``max_bytes_per_trigger``, or up to ``max_files_per_trigger`` files where
+    that is given.
     """
     path = table_path(data_dir, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")
