@@ -220,7 +220,7 @@ def apply_per_group(df: DataFrame, group: Sequence[str], fn: Callable,
     ``fn`` returns a ``pandas.DataFrame`` of output rows, or a ``dict`` for a
     single output row.  Rows are laid out by ``group`` and sorted inside
     each partition, then one ``mapInPandas`` pass cuts the Arrow batches at
-    group boundaries (a group straddling two batches is carried over).  This
+    group boundaries (a group over several batches is joined once, at its end).  This
     costs one Python call per group instead of one Arrow round trip per
     group, which matters when groups are small and many.
 
@@ -257,19 +257,22 @@ def apply_per_group(df: DataFrame, group: Sequence[str], fn: Callable,
                 frames.append(pd.DataFrame(rows, columns=names))
             return pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(columns=names)
 
-        pending = None
+        def one_group(*rows):
+            return pd.concat(rows)[cols].groupby(cols, sort=False, dropna=False).ngroups == 1
+
+        held = []  # frames since the start of the group that the last batch ended in
         for pdf in batches:
-            if pending is not None:
-                pdf = pd.concat([pending, pdf], ignore_index=True)
             if len(pdf) == 0:
                 continue
+            if one_group(pdf.head(1), pdf.tail(1), *[f.tail(1) for f in held[-1:]]):
+                held.append(pdf)
+                continue
             codes = pdf.groupby(cols, sort=False, dropna=False).ngroup().to_numpy()
             cut = int(np.argmax(codes == codes[-1]))
-            pending = pdf.iloc[cut:].reset_index(drop=True)
-            if cut:
-                yield emit(pdf.iloc[:cut].reset_index(drop=True))
-        if pending is not None and len(pending):
-            yield emit(pending)
+            yield emit(pd.concat([*held, pdf.iloc[:cut]], ignore_index=True))
+            held = [pdf.iloc[cut:]]
+        if held:
+            yield emit(pd.concat(held, ignore_index=True))
 
     return laid.mapInPandas(run, schema)
 

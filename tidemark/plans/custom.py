@@ -143,7 +143,9 @@ def udf_window(spark: SparkSession, data_dir: str) -> DataFrame:
         g = pdf.groupby(keys, sort=False, dropna=False)["vc"]
         out = g.agg(["size", "median", "max", "min"]).reset_index()
         spread = (out["max"] - out["min"]).astype("Int64")
-        return out.assign(n=out["size"].astype("int64"), median_vc=out["median"].astype("float64"),
+        # pandas turns a key column of nulls only into numbers.
+        ids = out["id"].astype(object).where(out["id"].notna(), None)
+        return out.assign(id=ids, n=out["size"].astype("int64"), median_vc=out["median"].astype("float64"),
                           spread=spread)[keys + ["n", "median_vc", "spread"]]
 
     df = _readings(spark, data_dir, "seq", "id", "vc", "arrival_time")
