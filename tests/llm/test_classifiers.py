@@ -1,8 +1,10 @@
 """Quality and language: held-out accuracy on stored documents, and odd rows."""
 
 import os
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.llm import language, quality
 from tidemark.sources.tables import read_table
@@ -20,6 +22,18 @@ def test_held_out_quality(spark, stored):
     assert sum(r.predicted == r.quality for r in rows) >= 0.95 * len(rows) > 0
 
 
+def test_quality_by_wording_alone(documents):
+    """Both kinds have the same shape and differ only in some of their words, which are made up for this test."""
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(3, 9))) for _ in range(300)]
+    own = {0: words[:40], 1: words[40:80]}
+    rows = [(i, " ".join(rng.choice(own[i % 2] if rng.random() < 0.2 else words[80:]) for _ in range(100)) + ".") for i in range(400)]
+    docs = documents(rows)
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as quality")
+    scored = quality.score_quality(docs, quality.fit_quality(docs, labels)).where(quality.is_held_out(F.col("doc_id"))).collect()
+    assert sum((r.quality_score >= 0.5) == r.doc_id % 2 for r in scored) >= 0.95 * len(scored) > 50
+
+
 def test_held_out_languages(spark, stored):
     found = language.document_languages(spark, stored)
     rows = found.where("held_out").join(read_table(spark, stored, "documents"), "doc_id").where("lang is not null").collect()
