@@ -26,6 +26,20 @@ def test_articles_of_two_templates(spark):
     assert texts[20] == texts[21] == "" and texts[22] == "no template" and len(texts[23]) > 200_000
 
 
+def articles(pages):
+    wrapper = main_text.infer_wrapper(pages)
+    excused = main_text.excused_elements(wrapper)
+    return [main_text.read_article(page, main_text.article_path(wrapper, excused), excused) for page in pages]
+
+
+def test_names_of_the_whole_page_do_not_hide_it():
+    text = "<h1>Title {0}</h1><p>Text {0} of the article<div class='comments'><p>{0} " + "reader " * 50 + "</div>"
+    for page in ("<body class='has-sidebar'><article class='post comments-open'>" + text + "</article></body>",
+                 "<body><div class='page with-menu'><div class='ad'>Buy {0}</div><div class='text'>" + text + "</div></div></body>",
+                 "<body class='search'><main id='widget'>" + text + "</main></body>"):
+        assert articles([page.format(i) for i in range(4)]) == [f"Title {i}\nText {i} of the article" for i in range(4)]
+
+
 def test_wrapper_groups():
     one = "<div><h1>A</h1><p>x</p><p>y</p><h2>s</h2><p>z</p><i>same</i></div><hr>end"
     two = "<div><h1>B</h1><p>x</p></div><hr>end"

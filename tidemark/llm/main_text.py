@@ -41,15 +41,19 @@ ENDED_BY_NEXT = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"
 ASIDE = {"nav", "footer", "aside", "form", "button", "menu", "dialog"}
 ASIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "sponsored", "promo", "banner", "sidebar", "nav", "navbar",
                "navigation", "menu", "breadcrumb", "breadcrumbs", "footer", "cookie", "cookies", "consent", "notice", "notices",
-               "comment", "comments", "disqus", "replies", "reply", "related", "share", "sharing", "social", "newsletter",
+               "related", "share", "sharing", "social", "newsletter",
                "subscribe", "popup", "modal", "login", "search", "widget", "complementary", "contentinfo"}
+READER_NAMES = {"comment", "comments", "disqus", "replies", "reply"}
+# Elements that hold the page or its article, whatever their names say.
+NEVER_ASIDE = {"html", "body", "main", "article"}
 
 
 def text_blocks(page: str) -> list[tuple[str, str]]:
     """The page's texts in order, each with the path of block elements around it.
 
     Character references are decoded and white space becomes one blank.  An
-    element that is never an article is marked with ``!`` in the path.
+    element that is never an article is marked with ``!`` in the path, one
+    that only its names call so with ``?``, or ``~`` for readers' comments.
     """
     blocks: list[tuple[str, str]] = []
     open_elements: list[tuple[str, str]] = []
@@ -92,9 +96,10 @@ def text_blocks(page: str) -> list[tuple[str, str]]:
                 open_elements.pop()
             words = " ".join("".join(m) for m in NAMES.findall(attributes)).lower()
             page_header = name == "header" and not {"article", "main"} & set(names)
-            aside = name in ASIDE or page_header or not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", words))
+            named = set(re.split(r"[^a-z]+", words)) if name not in NEVER_ASIDE else set()
+            mark = "!" if name in ASIDE or page_header else "~" if named & READER_NAMES else "?" if named & ASIDE_NAMES else ""
             label = name + "".join("." + w for w in words.split()[:1])
-            open_elements.append((name, "!" + label.replace("/", "") if aside else label.replace("/", "")))
+            open_elements.append((name, mark + label.replace("/", "")))
     end_block()
     return blocks
 
@@ -144,12 +149,39 @@ def align(wrapper: list[Group], page: list[Group]) -> list[Group]:
     return merged
 
 
-def article_path(wrapper: list[Group]) -> str:
-    """The path of the element that holds the article: named as such, or else the smallest with most of the slots' text."""
+def is_aside(path: str, excused: list[str]) -> bool:
+    """Whether a marked element is in the path that is not one of the ``excused``."""
+    steps = path.split("/")
+    return any(step[:1] in ("!", "?", "~") and "/".join(steps[:depth]) not in excused for depth, step in enumerate(steps, 1))
+
+
+def excused_elements(wrapper: list[Group]) -> list[str]:
+    """Elements named like an aside that hold most of the slots' text, such as a wrapper of the whole page.
+
+    Readers can write more than the article has, so an element named for
+    comments must also hold the title or the article element.
+    """
     chars: dict[str, int] = {}
+    titled = set()
     for group in wrapper:
         for path in group.paths:
             if "!" not in path:
+                steps = path.split("/")
+                for depth in range(len(steps) + 1):
+                    prefix = "/".join(steps[:depth]) if depth else None
+                    chars[prefix] = chars.get(prefix, 0) + (group.chars if group.text is None else 1)
+                    if any(re.match(r"(h1|article|main)\b", step) for step in steps[depth:]):
+                        titled.add(prefix)
+    return [p for p in chars if p and chars[p] >= MOST_OF_TEXT * chars[None]
+            and (p.rpartition("/")[2][0] == "?" or p.rpartition("/")[2][0] == "~" and p in titled)]
+
+
+def article_path(wrapper: list[Group], excused: list[str]) -> str:
+    """The path of the element that holds the article: named as such, or else the smallest with most of the slots' text."""
+    chars: dict[str, int] = {}
+    for group in wrapper:
+        for path in group.paths:
+            if not is_aside(path, excused):
                 steps = path.split("/")
                 # Texts that are the same on all pages belong to the template.
                 weight = group.chars if group.text is None else 1
@@ -173,14 +205,20 @@ def infer_wrapper(pages: list[str]) -> list[Group]:
     return wrapper
 
 
-def read_article(page: str, path: str) -> str:
+def read_article(page: str, path: str, excused: list[str]) -> str:
     """The blocks below ``path``, one per line; a page without that path is read by a wrapper of its own."""
     blocks = text_blocks(page)
-    below = [t for p, t in blocks if (p == path or p.startswith(path + "/") or not path) and "!" not in p]
-    if not below and blocks:
-        path = article_path(fold(blocks))
-        below = [t for p, t in blocks if (p == path or p.startswith(path + "/") or not path) and "!" not in p]
-    return "\n".join(below)
+
+    def below() -> list[str]:
+        return [t for p, t in blocks if (p == path or p.startswith(path + "/") or not path) and not is_aside(p, excused)]
+
+    texts = below()
+    if not texts and blocks:
+        own = fold(blocks)
+        excused = excused_elements(own)
+        path = article_path(own, excused)
+        texts = below()
+    return "\n".join(texts)
 
 
 def extract_main_text(pages: DataFrame, *, page_id: str = "page_id", url: str = "url", markup: str = "html",
@@ -200,21 +238,25 @@ def extract_main_text(pages: DataFrame, *, page_id: str = "page_id", url: str =
 
     def infer(table: pa.Table) -> pa.Table:
         sample = sorted(set(table.column("html").to_pylist()))[:pages_per_host]
-        return pa.table({"of": table.column("host")[:1], "path": pa.array([article_path(infer_wrapper(sample))], pa.string())})
+        wrapper = infer_wrapper(sample)
+        excused = excused_elements(wrapper)
+        return pa.table({"of": table.column("host")[:1], "path": pa.array([article_path(wrapper, excused)], pa.string()),
+                         "excused": pa.array([excused], pa.list_(pa.string()))})
 
     wrappers = store(rows.join(chosen, (F.col("host") == F.col("of")) & (F.col("page_id") == F.col("sample")))
                      .where("html is not null").select("host", "html").groupBy("host")
-                     .applyInArrow(infer, "of string, path string"), "wrappers")
+                     .applyInArrow(infer, "of string, path string, excused array<string>"), "wrappers")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [read_article(page.as_py() or "", path.as_py() or "") for page, path in zip(batch.column(2), batch.column(3))]
+            texts = [read_article(page.as_py() or "", path.as_py() or "", excused.as_py() or [])
+                     for page, path, excused in zip(*batch.columns[2:])]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                 ["page_id", "url", "text", "n_chars"])
 
     id_type = rows.schema["page_id"].dataType.simpleString()
-    return (rows.join(wrappers, F.col("host") == F.col("of"), "left").select("page_id", "url", "html", "path")
+    return (rows.join(wrappers, F.col("host") == F.col("of"), "left").select("page_id", "url", "html", "path", "excused")
             .mapInArrow(extract, f"page_id {id_type}, url string, text string, n_chars long"))
 
 
