@@ -40,6 +40,13 @@ def test_names_of_the_whole_page_do_not_hide_it():
         assert articles([page.format(i) for i in range(4)]) == [f"Title {i}\nText {i} of the article" for i in range(4)]
 
 
+def test_articles_in_several_elements_are_whole():
+    page = ("<body><nav>Home {0}</nav><div class='page'><h1>Title {0}</h1><div class='text'><p>" + "long {0} " * 40
+            + "</div><div class='more'><p>Second section {0}</div></div><footer>{0}</footer></body>")
+    assert articles([page.format(i) for i in range(4)]) == [
+        f"Title {i}\n{' '.join([f'long {i}'] * 40)}\nSecond section {i}" for i in range(4)]
+
+
 def test_wrapper_groups():
     one = "<div><h1>A</h1><p>x</p><p>y</p><h2>s</h2><p>z</p><i>same</i></div><hr>end"
     two = "<div><h1>B</h1><p>x</p></div><hr>end"

@@ -11,6 +11,7 @@ every page of the host.
 from __future__ import annotations
 
 import html
+import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -177,7 +178,7 @@ def excused_elements(wrapper: list[Group]) -> list[str]:
 
 
 def article_path(wrapper: list[Group], excused: list[str]) -> str:
-    """The path of the element that holds the article: named as such, or else the smallest with most of the slots' text."""
+    """The path of the element that holds the article: named as such, or else the smallest with all slots."""
     chars: dict[str, int] = {}
     for group in wrapper:
         for path in group.paths:
@@ -192,9 +193,12 @@ def article_path(wrapper: list[Group], excused: list[str]) -> str:
     articles = [p for p in named if p.rpartition("/")[2].startswith("article")]
     if named:
         return max(articles or named, key=lambda p: (chars[p], -len(p)))
-    total = max(chars.values(), default=0)
-    large = [p for p in chars if chars[p] >= MOST_OF_TEXT * total and p.rpartition("/")[2].split(".")[0] not in ENDED_BY_NEXT]
-    return max(large, key=lambda p: p.count("/"), default="")
+    paths = [(g, p.split("/")) for g in wrapper for p in g.paths if not is_aside(p, excused)]
+    holders = [steps for g, steps in paths if g.text is None] or [steps for _, steps in paths]
+    common = os.path.commonprefix(holders)
+    while common and common[-1].split(".")[0] in ENDED_BY_NEXT:
+        common.pop()
+    return "/".join(common)
 
 
 def infer_wrapper(pages: list[str]) -> list[Group]:
