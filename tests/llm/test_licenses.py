@@ -33,3 +33,10 @@ def test_repeated_rows_are_scanned_alone(documents):
     out = licenses.scan_licenses(documents([(1, "cc by cc by"), (1, "cc by cc by"), (1, "gpl")])).collect()
     assert sorted(r.n_base for r in out) == [0, 2, 2]
     assert licenses.scan_licenses(documents([])).count() == 0
+
+
+def test_one_added_word_at_every_place(documents):
+    notices = [(notice.split(), label) for notice, label in licenses.NOTICES]
+    rows = [(" ".join([*words[:at], "completely", *words[at:]]), label) for words, label in notices for at in range(len(words) + 1)]
+    out = {r.doc_id: r for r in licenses.scan_licenses(documents([(i, text) for i, (text, _) in enumerate(rows)])).collect()}
+    assert [text for i, (text, label) in enumerate(rows) if label not in out[i].labels.split(",")] == []

@@ -81,14 +81,16 @@ def scan_licenses(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text"
     votes = (hits.groupBy(*template, (F.col("pos") - F.col("at")).alias("diagonal"))
              .agg(F.bit_or(F.expr("shiftleft(1L, at)")).alias("matched"),
                   F.min("pos").alias("first"), F.max("pos").alias("last"))
-             .where(F.when(F.col("exact"), F.bit_count("matched") == F.col("pairs"))
-                    .otherwise(F.bit_count("matched") * 3 >= F.col("pairs"))))
+             .where(~F.col("exact") | (F.bit_count("matched") == F.col("pairs"))))
     along = Window.partitionBy(*template).orderBy("diagonal")
+    # A diagonal with a third of the pairs also has those of its neighbours, however few they are.
+    votes = (votes.withColumn("near", F.bit_or("matched").over(along.rangeBetween(-NEIGHBOURS, NEIGHBOURS)))
+             .where(F.bit_count("matched") * 3 >= F.col("pairs")))
     apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(along) > NEIGHBOURS)
     spans = (votes.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int"))
              .withColumn("span", F.sum("apart").over(along))
              .groupBy(*template, "span")
-             .agg(F.bit_or("matched").alias("matched"), F.min("first").alias("first"), F.max("last").alias("last"))
+             .agg(F.bit_or("near").alias("matched"), F.min("first").alias("first"), F.max("last").alias("last"))
              .withColumn("coverage", F.bit_count("matched") / F.col("pairs"))
              .where((F.col("coverage") >= least_coverage) & (F.col("last") - F.col("first") < 1.5 * F.col("pairs"))))
     found = spans.groupBy(*document).agg(
