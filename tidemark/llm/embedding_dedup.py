@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.near_copies import connected_rows
+from tidemark.llm.shared import share, shared_value
 from tidemark.llm.storage import connected_components, store
 from tidemark.sources.tables import read_table
 
@@ -138,17 +139,17 @@ def find_close_vectors(table: DataFrame, *, vec_id: str = "vec_id", embedding: s
 
 def compare_in_leaves(classes: DataFrame, forest: list[Tree], dimensions: int, least_cosine: float, leaf_rows: int) -> DataFrame:
     """``id, links, first`` for vectors with links, once for each leaf that finds some."""
-    shared = classes.sparkSession.sparkContext.broadcast(forest)
+    shared = share(classes.sparkSession, forest)
 
     def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 vectors = unit_vectors(batch.column(1), dimensions)
                 codes: list[list[int]] = [[] for _ in range(len(vectors))]
-                for number, tree in enumerate(shared.value):
+                for number, tree in enumerate(shared_value(shared)):
                     for node, members in tree.leaves(vectors):
                         for i in members:
-                            codes[i].append(node * len(shared.value) + number)
+                            codes[i].append(node * len(shared_value(shared)) + number)
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(map(sorted, codes), pa.list_(pa.int64()))], ["id", "leaves"])
 
     placed = store(classes.select("first", "vector").mapInArrow(leaves, "first long, leaves array<long>"), "leaves")

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.quality import is_held_out
+from tidemark.llm.shared import share, shared_value
 from tidemark.sources.tables import read_table
 
 TRAINING_CHARS = 160_000   # of all languages together
@@ -187,14 +188,14 @@ def sample_languages(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "te
 
 def identify_languages(docs: DataFrame, model: LanguageModel, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, lang_pred, score`` for every row; ``und`` with score 0 for texts that are null or have no letter."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
     id_type = docs.select(doc_id).schema[0].dataType.simpleString()
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 part = batch.slice(start, 512)
-                names, scores = shared.value.predict(part.column(1).to_pylist())
+                names, scores = shared_value(shared).predict(part.column(1).to_pylist())
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(names, pa.string()), pa.array(scores)],
                                                  ["doc_id", "lang_pred", "score"])
 

@@ -24,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.shared import share, shared_value
 from tidemark.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
@@ -208,14 +209,14 @@ def pack_documents(docs: DataFrame, vocabulary: str, *, doc_id: str = "doc_id",
     Null and empty texts are documents of one token.  Rows that repeat an id
     are packed as documents of their own.  Null ids are kept.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(vocabulary))
+    shared = share(docs.sparkSession, Vocabulary(vocabulary))
     id_type = docs.select(doc_id).schema[0].dataType
     schema = f"doc_id {id_type.simpleString()}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
     if with_ids:
         schema += ", ids array<int>"
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = shared.value.tokenizer()
+        tokenizer = shared_value(shared).tokenizer()
         packer = Packer(TaskContext.get().partitionId() << 33, sequence_tokens)
         rows: list[tuple] = []
 

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.text_bytes import WordHasher, text_chunks
+from tidemark.llm.shared import share, shared_value
 from tidemark.sources.tables import read_table
 
 SAMPLE_ROWS = 4096
@@ -174,7 +175,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, *, doc_id: str = "doc_id", t
 def score_quality(docs: DataFrame, model: QualityModel, *, text: str = "text",
                   keep: list[str] | None = None) -> DataFrame:
     """Adds ``quality_score`` (0 to 1) to every row; ``keep`` names the columns to return (default all)."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
     kept = docs.columns if keep is None else keep
     place = kept.index(text) if text in kept else len(kept)
     names = [f"c{i}" for i in range(len(kept))]
@@ -182,7 +183,7 @@ def score_quality(docs: DataFrame, model: QualityModel, *, text: str = "text",
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, classes = WordHasher(lower=True), byte_classes()
         for batch in batches:
-            scores = [shared.value.score(describe(batch.column(place).slice(i, 1024), hasher, classes))
+            scores = [shared_value(shared).score(describe(batch.column(place).slice(i, 1024), hasher, classes))
                       for i in range(0, batch.num_rows, 1024)]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:len(kept)], pa.array(np.concatenate(scores) if scores else [], pa.float64())],

@@ -72,9 +72,30 @@ class WordHasher:
                 setattr(self, name, np.multiply.accumulate(steps))
 
     def words(self, data: np.ndarray, offsets: np.ndarray) -> Words:
-        if not len(data):
-            none = np.zeros(0, np.int64)
-            return Words(none.astype(np.uint64), none, none, np.zeros(len(offsets), np.int64))
+        """The words of texts that lie one after the other; long ones go through in pieces cut behind a blank."""
+        parts, begin = [], 0
+        while begin < len(data):
+            end = self._cut(data, begin)
+            starts, ends, hashes = self._piece(data[begin:end], np.clip(offsets - begin, 0, end - begin))
+            parts.append((starts + begin, ends + begin, hashes))
+            begin = end
+        none = np.zeros(0, np.int64)
+        starts, ends, hashes = parts[0] if len(parts) == 1 else [
+            np.concatenate([empty, *column]) for empty, column in
+            zip((none, none, none.astype(np.uint64)), zip(*parts) if parts else [[]] * 3)]
+        return Words(hashes, starts, ends, np.searchsorted(starts, offsets))
+
+    def _cut(self, data: np.ndarray, begin: int) -> int:
+        if len(data) - begin <= 2 * CHUNK_BYTES:
+            return len(data)
+        end = begin + CHUNK_BYTES
+        blanks = np.flatnonzero(~self.inside[data[begin:end]])
+        while not len(blanks) and end < len(data):
+            blanks = np.flatnonzero(~self.inside[data[end:end + CHUNK_BYTES]]) + end - begin
+            end += CHUNK_BYTES
+        return begin + int(blanks[-1]) + 1 if len(blanks) else len(data)
+
+    def _piece(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         self._reach(max(len(data), CHUNK_BYTES))
         inside = self.inside[data]
         begins, stops = inside.copy(), inside.copy()
@@ -86,5 +107,4 @@ class WordHasher:
         starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
         sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(self.values[data] * self.powers[:len(data)], out=sums[1:])
-        hashes = mix((sums[ends] - sums[starts]) * self.inverses[starts])
-        return Words(hashes, starts, ends, np.searchsorted(starts, offsets))
+        return starts, ends, mix((sums[ends] - sums[starts]) * self.inverses[starts])
