@@ -13,7 +13,7 @@ tokenizers = pytest.importorskip("tokenizers")
 if "TOKENIZER_DIR" not in os.environ:
     pytest.skip("TOKENIZER_DIR is not set", allow_module_level=True)
 
-ODD = ["", " ", "a\x1cb c\x85d　e", "don't 'S x<|endoftext|>y <|startoftext|> z", "É ́a", "İstanbul ΣΑΣ 123 ４", "\n\n a\tb\r\n"]
+ODD = ["", " ", "a\x1cb c\x85d　e", "don't 'S x<|endoftext|>y <|startoftext|> z", "É ́a", "İstanbul ΣΑΣ 123 ４", "a_b c_ d-- e%%% f.$$$ g_. (h) i)\" j@k l~`^ m{}", "\n\n a\tb\r\n"]
 
 
 def test_words_tokenized_alone_give_the_ids_of_the_text():

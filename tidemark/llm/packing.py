@@ -35,8 +35,8 @@ SPARE_TOKENS = 24
 WORDS_CACHED = 1_000_000
 
 # Words that a tokenizer takes apart into lower-cased letters and punctuation.
-PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
-PLAIN_EXAMPLES = ["Été,", "word", "A.", "No!!", "Straße?"]
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([-.,;:!?\"()\[\]{}#$%&*+/=@\\^_`~]*)")
+PLAIN_EXAMPLES = ["Été,", "word", "A.", "No!!", "Straße?", "ab%%%", "É.-&", "a_", "b).", 'c"#$*+/=@\\^`~[]{}(']
 
 
 def difference(lengths: list[int], parts: int) -> list[list[int]]:
