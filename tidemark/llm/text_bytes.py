@@ -66,6 +66,7 @@ class WordHasher:
 
     def _reach(self, size: int) -> None:
         if size > len(self.powers):
+            size = 1 << (size - 1).bit_length()
             for name, base in (("powers", BASE), ("inverses", pow(BASE, -1, 2**64))):
                 steps = np.full(size, base, np.uint64)
                 steps[0] = 1
@@ -96,7 +97,7 @@ class WordHasher:
         return begin + int(blanks[-1]) + 1 if len(blanks) else len(data)
 
     def _piece(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        self._reach(max(len(data), CHUNK_BYTES))
+        self._reach(len(data))
         inside = self.inside[data]
         begins, stops = inside.copy(), inside.copy()
         begins[1:] &= ~inside[:-1]
