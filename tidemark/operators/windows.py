@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.running import ARRIVAL_ORDER, running_count
@@ -198,3 +198,27 @@ def global_agg(df: DataFrame, key: str, *, value: str = "vc", dedupe_on: str | N
     return d.groupBy(key).agg(F.count(F.lit(1)).alias("n"),
                               F.sum(F.col(value).cast("long")).alias("vc_sum"),
                               F.max(value).alias("vc_max"))
+
+
+def hourly_series(df: DataFrame, key: str = "id", value: str = "vc", *, ts: str = "ts",
+                  order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+    """Rows and last known value per key and hour, also for hours in which the key was silent.
+
+    The series has the hours in which any key has a row; each key has those
+    from its first to its last.  ``level`` is the value with the largest event
+    time before the hour's end, of equal ones the last in ``order``.
+
+    Rows are pre-combined per key and hour, so what follows grows with the
+    number of hours, not with a hot key's rows.
+    """
+    hour = F.floor(F.col(ts) / 3600).cast("long")
+    own = df.distinct().groupBy(key, hour.alias("hour")).agg(
+        F.count("*").alias("n"), F.max_by(value, F.struct(ts, *order)).alias("level"))
+    # The few distinct hours are numbered, so a stray date leaves no gap to fill.
+    hours = own.select("hour").distinct().withColumn("number", F.row_number().over(Window.orderBy("hour")))
+    own = own.join(hours, "hour").withColumn("next", F.lead("number").over(Window.partitionBy(key).orderBy("number")))
+    last = F.coalesce(F.col("next") - 1, F.col("number"))
+    rows = own.withColumn("at", F.explode(F.sequence("number", last))).join(
+        hours.select(F.col("number").alias("at"), F.col("hour").alias("own_hour")), "at")
+    return rows.select(key, F.timestamp_seconds(F.col("own_hour") * 3600).alias("hour_start"),
+                       F.when(F.col("at") == F.col("number"), F.col("n")).otherwise(0).cast("long").alias("n"), "level")

@@ -326,3 +326,10 @@ def sink_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     :func:`tidemark.sinks.jdbc.append_rows` inserts them in small batches.
     """
     return readings(spark, data_dir).select("id", "ts", "vc")
+
+
+def hourly_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings and last known level per sensor and hour; silent hours keep the level before them."""
+    use_utc(spark)
+    df = read_table(spark, data_dir, READINGS).select("seq", "id", "ts", "vc", "arrival_time")
+    return win.hourly_series(df.where("id is not null and ts is not null and vc is not null"))
