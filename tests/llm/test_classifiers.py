@@ -67,3 +67,14 @@ def test_language_of_odd_rows(documents):
 def test_phrases_follow_the_longest_match():
     model = language.fit_languages({"x": ["abcab "]})
     assert model.phrases([model.read(t) for t in ("abcab", "cabc", "aaa", "zz")]).ravel().tolist() == [1, 2, 3, 3]
+
+
+def test_languages_with_many_letters_and_long_texts():
+    rng = random.Random(6)
+    scripts = {"one": range(0x4E00, 0x4E00 + 400), "two": range(0x5600, 0x5600 + 400)}
+    write = lambda script, size: "".join(chr(rng.choice(script)) for _ in range(size))
+    model = language.fit_languages({name: [write(script, 60_000)] for name, script in scripts.items()}, most_chars=20_000)
+    assert all(len(table) <= 2 * 4 * 20_000 * model.width for table in model.tables)
+    for name, script in scripts.items():
+        names, scores = model.predict([write(script, 200)])
+        assert names == [name] and scores[0] > 0.6

@@ -1,5 +1,7 @@
 """Main text of made-up pages."""
 
+import time
+
 from tidemark.llm import main_text
 
 PAGE = """<!DOCTYPE html><html><head><title>t</title><style>p{{}}</style><script>var a="</p>";</script></head><body>
@@ -47,6 +49,22 @@ def test_articles_in_several_elements_are_whole():
         f"Title {i}\n{' '.join([f'long {i}'] * 40)}\nSecond section {i}" for i in range(4)]
 
 
+def test_adverts_inside_articles_are_left_out(spark):
+    # Made-up pages: an advert in the line, and one in an element that no list names.
+    page = ("<article><h1>Title {0}</h1><p>One <span class='ad'>Buy <b>this</b></span>line {0}</p><div class='xbox'>Buy our boats</div>"
+            "<p>Last {0}<span class='promo'>unclosed</p><p>end {0}</p></article>")
+    rows = [(i, f"http://boats.example/{i}", page.format(i)) for i in range(9)]
+    out = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in out} == {i: f"Title {i}\nOne line {i}\nLast {i}\nend {i}" for i in range(9)}
+
+
+def test_broken_tags_take_linear_time():
+    start = time.monotonic()
+    for broken in ("<a ", "<a href='", '<p class="x', "<!x ", "</"):
+        main_text.text_blocks(broken * (1_000_000 // len(broken)))
+    assert time.monotonic() - start < 10
+
+
 def test_wrapper_groups():
     one = "<div><h1>A</h1><p>x</p><p>y</p><h2>s</h2><p>z</p><i>same</i></div><hr>end"
     two = "<div><h1>B</h1><p>x</p></div><hr>end"

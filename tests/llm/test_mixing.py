@@ -42,9 +42,11 @@ def test_sources_reach_their_targets(spark, documents, monkeypatch):
 
 
 def test_mix_returns_whole_documents(documents, clashing):
-    docs = clashing(documents([(i, "w " * 10, "en", "ab"[i % 2 or i > 20]) for i in range(60)]))
+    rows = [(i, "w " * 10, "en", "ab"[i % 2 or i > 20]) for i in range(58)]
+    docs = clashing(documents([*rows, (None, "no id " * 5, "en", "b"), (None, "none too " * 5, "en", "b")]))
     out = mixing.take_mix(docs)
     assert out.columns == docs.columns
     assert out.where("source = 'a'").count() == 20 and out.where("source = 'b'").count() == 40
+    assert out.where("doc_id is null").select("text").distinct().count() == 2  # target b exceeds its size
     assert mixing.take_mix(documents([])).count() == 0
     assert mixing.take_mix(documents([(1, ""), (2, None)])).count() == 0

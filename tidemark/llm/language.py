@@ -29,7 +29,8 @@ from tidemark.sources.tables import read_table
 TRAINING_CHARS = 160_000   # of all languages together
 MOST_CHARS = 40_000        # of one language
 DOCUMENTS_PER_LANGUAGE = 64
-MOST_LETTERS = 120
+LETTERS = 104              # with a symbol of their own
+DIGITS = 16                # symbols that spell the rarer letters
 BLOCK = 512
 LANES = 4096
 UNDETERMINED = "und"
@@ -83,20 +84,34 @@ def phrase_table(symbols: list[int], width: int) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Symbol of every code point, and for each language its phrase table and weight."""
+    """Symbol of every code point, and for each language its phrase table and weight.
+
+    A code point from ``width`` on stands for a rare letter, which takes
+    ``digits`` symbols.
+    """
 
     symbols: np.ndarray
     width: int
     languages: list[str]
     tables: list[np.ndarray]
     weights: np.ndarray
+    digits: int = 1
 
     def read(self, text: str) -> np.ndarray:
         """Letters as symbols; whatever lies between words becomes one blank."""
         codes = self.symbols[np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)]
         keep = codes > 0
         keep[1:] |= codes[:-1] > 0
-        return codes[keep]
+        codes = codes[keep]
+        rare = codes >= self.width
+        if not rare.any():
+            return codes
+        sizes = np.where(rare, self.digits, 1)
+        digit = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        codes, rare = np.repeat(codes, sizes), np.repeat(rare, sizes)
+        spelled = (codes[rare] - self.width) // DIGITS ** digit[rare] % DIGITS
+        codes[rare] = self.width - 1 - DIGITS + spelled
+        return codes
 
     def phrases(self, texts: list[np.ndarray]) -> np.ndarray:
         """Phrases that each text needs in each language.
@@ -144,7 +159,10 @@ class LanguageModel:
 
 def fit_languages(samples: dict[str, list[str]], *, training_chars: int = TRAINING_CHARS,
                   most_chars: int = MOST_CHARS) -> LanguageModel:
-    """Build the automata from whole texts of each language, as many as fit its share of characters."""
+    """Build the automata from texts of each language, as many whole ones as fit its share of characters.
+
+    Where none fits, the first one is cut to that share.
+    """
     budget = min(most_chars, training_chars // max(1, len(samples)))
     chosen = {}
     for language in sorted(samples):
@@ -153,17 +171,20 @@ def fit_languages(samples: dict[str, list[str]], *, training_chars: int = TRAINI
             if total + len(text) <= budget:
                 texts.append(text)
                 total += len(text)
-        texts = texts or sorted(samples[language], key=len)[:1]
+        texts = texts or [t[:budget] for t in samples[language][:1]]
         if any(c.isalpha() for t in texts for c in t):
             chosen[language] = texts
     letters = Counter(c.lower()[0] for texts in chosen.values() for t in texts for c in t if c.isalpha())
-    known = {c: i for i, (c, _) in enumerate(letters.most_common(MOST_LETTERS), 1)}
-    other, width = len(known) + 1, len(known) + 3
+    ranked = [c for c, _ in letters.most_common()]
+    width = min(len(ranked), LETTERS) + DIGITS + 3
+    known = {c: i if i <= LETTERS else width + i - LETTERS - 1 for i, c in enumerate(ranked, 1)}
     symbols = np.zeros(0x110000, np.int32)
     for code in range(0x110000):
         if chr(code).isalpha():
-            symbols[code] = known.get(chr(code).lower()[0], other)
-    model = LanguageModel(symbols, width, list(chosen), [], np.zeros(0))
+            # Letters that no language has share the symbol before the digits.
+            symbols[code] = known.get(chr(code).lower()[0], width - 2 - DIGITS)
+    digits = max(1, math.ceil(math.log(max(1, len(ranked) - LETTERS), DIGITS) + 1e-9))
+    model = LanguageModel(symbols, width, list(chosen), [], np.zeros(0), digits)
     weights = []
     for texts in chosen.values():
         sequence = np.concatenate([model.read(t + " ") for t in texts]).tolist()
@@ -174,14 +195,18 @@ def fit_languages(samples: dict[str, list[str]], *, training_chars: int = TRAINI
 
 
 def sample_languages(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> dict[str, list[str]]:
-    """Texts of at most ``DOCUMENTS_PER_LANGUAGE`` labelled documents per language, chosen by a hash of their id."""
+    """Texts of at most ``DOCUMENTS_PER_LANGUAGE`` labelled documents per language, chosen by a hash of their id.
+
+    Texts too long to be learned whole are cut.
+    """
     usable = docs.where(F.col(lang).isNotNull() & F.col(doc_id).isNotNull() & ~is_held_out(F.col(doc_id)))
     chosen = usable.groupBy(lang, F.pmod(F.xxhash64(doc_id), F.lit(DOCUMENTS_PER_LANGUAGE))).agg(
         F.min_by(doc_id, F.xxhash64(F.col(doc_id), F.lit(1))).alias("id"))
     ids = [r["id"] for r in chosen.select("id").collect()]
     samples: dict[str, list[str]] = {}
     for row in (usable.where(F.col(doc_id).isin(ids) & F.col(text).isNotNull())
-                .select(F.col(lang).alias("lang"), F.col(text).alias("text")).orderBy(F.xxhash64(doc_id), "text").collect()):
+                .select(F.col(lang).alias("lang"), F.left(F.col(text), F.lit(MOST_CHARS + 1)).alias("text"))
+                .orderBy(F.xxhash64(doc_id), "text").collect()):
         samples.setdefault(row["lang"], []).append(row["text"])
     return samples
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 import html
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from difflib import SequenceMatcher
 
@@ -27,8 +27,10 @@ from tidemark.sources.tables import read_table
 PAGES_PER_HOST = 8
 LONGEST_GROUP = 4
 MOST_OF_TEXT = 0.7
+PAGES_OF_A_TEMPLATE = 4
 
-MARKUP = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+# A tag ends at the next < at the latest, except in quotes, so broken tags are passed in linear time.
+MARKUP = re.compile(r"<!--.*?(?:-->|$)|<[!?][^<>]*>|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 # Elements whose content is not text of the page.
@@ -44,21 +46,31 @@ ASIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "sponsored", "
                "navigation", "menu", "breadcrumb", "breadcrumbs", "footer", "cookie", "cookies", "consent", "notice", "notices",
                "related", "share", "sharing", "social", "newsletter",
                "subscribe", "popup", "modal", "login", "search", "widget", "complementary", "contentinfo"}
+# Names that hide an inline element as well.
+ADVERT_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "sponsored", "promo"}
 READER_NAMES = {"comment", "comments", "disqus", "replies", "reply"}
 # Elements that hold the page or its article, whatever their names say.
 NEVER_ASIDE = {"html", "body", "main", "article"}
 
 
+def element_names(attributes: str) -> str:
+    """The element's class, id and role in lower case."""
+    return " ".join("".join(m) for m in NAMES.findall(attributes)).lower()
+
+
 def text_blocks(page: str) -> list[tuple[str, str]]:
     """The page's texts in order, each with the path of block elements around it.
 
     Character references are decoded and white space becomes one blank.  An
     element that is never an article is marked with ``!`` in the path, one
     that only its names call so with ``?``, or ``~`` for readers' comments.
+    Inline elements that are named as adverts are left out.
     """
     blocks: list[tuple[str, str]] = []
     open_elements: list[tuple[str, str]] = []
     parts: list[str] = []
+    hidden: list[str] = []  # an inline advert and the inline elements open in it
+    hidden_in = 0
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -69,7 +81,8 @@ def text_blocks(page: str) -> list[tuple[str, str]]:
     at, end = 0, len(page)
     while at < end:
         found = MARKUP.search(page, at)
-        parts.append(page[at:found.start() if found else end])
+        if not hidden:
+            parts.append(page[at:found.start() if found else end])
         if not found:
             break
         at = found.end()
@@ -82,7 +95,11 @@ def text_blocks(page: str) -> list[tuple[str, str]]:
         elif name == "br":
             parts.append(" ")
         elif name in INLINE:
-            continue
+            if closing and name in hidden:
+                del hidden[len(hidden) - 1 - hidden[::-1].index(name):]
+            elif not closing and (hidden or ADVERT_NAMES & set(re.split(r"[^a-z]+", element_names(attributes)))):
+                hidden_in = hidden_in if hidden else len(open_elements)
+                hidden.append(name)
         else:
             end_block()
             if name in EMPTY:
@@ -91,11 +108,13 @@ def text_blocks(page: str) -> list[tuple[str, str]]:
             if closing:
                 if name in names:
                     del open_elements[len(names) - 1 - names[::-1].index(name):]
+                if len(open_elements) < hidden_in:
+                    hidden.clear()
                 continue
             # An open paragraph ends where any block begins; list items and cells end at the next.
             if names and (names[-1] == "p" or names[-1] in ENDED_BY_NEXT.get(name, ())):
                 open_elements.pop()
-            words = " ".join("".join(m) for m in NAMES.findall(attributes)).lower()
+            words = element_names(attributes)
             page_header = name == "header" and not {"article", "main"} & set(names)
             named = set(re.split(r"[^a-z]+", words)) if name not in NEVER_ASIDE else set()
             mark = "!" if name in ASIDE or page_header else "~" if named & READER_NAMES else "?" if named & ASIDE_NAMES else ""
@@ -209,9 +228,18 @@ def infer_wrapper(pages: list[str]) -> list[Group]:
     return wrapper
 
 
-def read_article(page: str, path: str, excused: list[str]) -> str:
+def template_texts(wrapper: list[Group], pages: int) -> list[str]:
+    """Texts, with their paths, that are the same on all of several pages: they belong to the host, not to an article."""
+    if pages < PAGES_OF_A_TEMPLATE:
+        return []
+    return [f"{g.paths[0]} {g.text}" for g in wrapper if g.text is not None and not g.optional]
+
+
+def read_article(page: str, path: str, excused: list[str], template: Sequence[str] = ()) -> str:
     """The blocks below ``path``, one per line; a page without that path is read by a wrapper of its own."""
     blocks = text_blocks(page)
+    if template:
+        blocks = [(p, t) for p, t in blocks if f"{p} {t}" not in template]
 
     def below() -> list[str]:
         return [t for p, t in blocks if (p == path or p.startswith(path + "/") or not path) and not is_aside(p, excused)]
@@ -230,7 +258,8 @@ def extract_main_text(pages: DataFrame, *, page_id: str = "page_id", url: str =
     """The article of every page: ``page_id, url, text, n_chars``.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts,
-    styles and reader comments are left out; nothing else is dropped.  Wrappers
+    styles and reader comments are left out, and so are blocks that are the
+    same on all sampled pages of a host; nothing else is dropped.  Wrappers
     are inferred from up to ``pages_per_host`` pages of a host, chosen by a
     hash of their id.  Pages without a url share one wrapper.  Null and empty
     pages give an empty text.
@@ -245,22 +274,23 @@ def extract_main_text(pages: DataFrame, *, page_id: str = "page_id", url: str =
         wrapper = infer_wrapper(sample)
         excused = excused_elements(wrapper)
         return pa.table({"of": table.column("host")[:1], "path": pa.array([article_path(wrapper, excused)], pa.string()),
-                         "excused": pa.array([excused], pa.list_(pa.string()))})
+                         "excused": pa.array([excused], pa.list_(pa.string())),
+                         "template": pa.array([template_texts(wrapper, len(sample))], pa.list_(pa.string()))})
 
     wrappers = store(rows.join(chosen, (F.col("host") == F.col("of")) & (F.col("page_id") == F.col("sample")))
                      .where("html is not null").select("host", "html").groupBy("host")
-                     .applyInArrow(infer, "of string, path string, excused array<string>"), "wrappers")
+                     .applyInArrow(infer, "of string, path string, excused array<string>, template array<string>"), "wrappers")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [read_article(page.as_py() or "", path.as_py() or "", excused.as_py() or [])
-                     for page, path, excused in zip(*batch.columns[2:])]
+            texts = [read_article(page.as_py() or "", path.as_py() or "", excused.as_py() or [], template.as_py() or ())
+                     for page, path, excused, template in zip(*batch.columns[2:])]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                 ["page_id", "url", "text", "n_chars"])
 
     id_type = rows.schema["page_id"].dataType.simpleString()
-    return (rows.join(wrappers, F.col("host") == F.col("of"), "left").select("page_id", "url", "html", "path", "excused")
+    return (rows.join(wrappers, F.col("host") == F.col("of"), "left").select("page_id", "url", "html", "path", "excused", "template")
             .mapInArrow(extract, f"page_id {id_type}, url string, text string, n_chars long"))
 
 

@@ -66,11 +66,14 @@ def source_targets(sizes: DataFrame, *, most_epochs: int = MOST_EPOCHS) -> DataF
 
 
 def mix_sources(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", source: str = "source",
-                most_epochs: int = MOST_EPOCHS, seed: int = 17, cut_last: bool = True) -> DataFrame:
+                quality: str | None = None, most_epochs: int = MOST_EPOCHS, seed: int = 17,
+                cut_last: bool = True) -> DataFrame:
     """How many words the mix takes from each document.
 
-    Returns ``doc_id, size, source, source_size, target, taken``.  ``taken``
-    counts repeats: a document drawn in each of two full epochs and once more
+    Returns ``doc_id, size, source_size, target, taken, source, text_hash``;
+    the hash tells rows apart that share an id or have none.  ``quality`` names
+    a column of positive weights; without it the share of prose weighs.
+    ``taken`` counts repeats: a document drawn in each of two full epochs and once more
     counts three times.  With ``cut_last`` the last drawn document of a source
     is cut at the budget, so that a source gives its target to the word;
     without it only whole documents are taken, and the last one is taken if
@@ -79,9 +82,10 @@ def mix_sources(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
     have size 0 and give nothing.  Rows without a source form a source.
     """
     draw = (F.shiftrightunsigned(F.xxhash64(F.col(doc_id).cast("string"), F.lit(seed)), 11) + 0.5) / F.lit(float(1 << 53))
+    weight = F.greatest(F.coalesce(F.col(quality).cast("double"), F.lit(0.0)), F.lit(0.001)) if quality else prose_weight(text)
     rows = store(docs.select(
         F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), word_count(text).alias("size"),
-        F.pow(draw, 1 / prose_weight(text)).alias("key")), "sizes")
+        F.xxhash64(text).alias("text_hash"), F.pow(draw, 1 / weight).alias("key")), "sizes")
 
     by_source = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
     targets = source_targets(by_source.select("source", "source_size"), most_epochs=most_epochs)
@@ -106,17 +110,17 @@ def mix_sources(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
 
     ranged = rows.join(plan, F.col("source").eqNullSafe(F.col("s"))).withColumn(
         "range", F.floor((1 - F.col("key")) * F.col("ranges")))
-    result = ["doc_id", "size", "source", "source_size", "target"]
+    result, more = ["doc_id", "size", "source_size", "target"], ["source", "text_hash"]
     full = F.col("epochs") * F.col("size")
     clear = ranged.where("range != last_range").select(
-        *result, (full + F.when(F.col("range") < F.col("last_range"), F.col("size")).otherwise(0)).alias("taken"))
-    drawn = Window.partitionBy("source").orderBy(F.col("key").desc(), "doc_id", "size").rowsBetween(
+        *result, (full + F.when(F.col("range") < F.col("last_range"), F.col("size")).otherwise(0)).alias("taken"), *more)
+    drawn = Window.partitionBy("source").orderBy(F.col("key").desc(), "doc_id", "size", "text_hash").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     room = F.col("budget") - F.col("before") - (F.sum("size").over(drawn) - F.col("size"))
     part = (F.greatest(F.least(room, F.col("size")), F.lit(0)) if cut_last
             else F.when(2 * room >= F.col("size"), F.col("size")).otherwise(0))
     ending = ranged.where("range = last_range").withColumn("part", part).select(
-        *result, (full + F.col("part")).alias("taken"))
+        *result, (full + F.col("part")).alias("taken"), *more)
     return clear.union(ending)
 
 
@@ -124,15 +128,16 @@ def take_mix(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix with all their columns, one row for each time they are taken.
 
     Only whole documents are taken; a repeated document is a repeated row.
-    Rows that share an id are one document of the mix and need equal texts.
+    Rows that share both id and text are one document of the mix.
     """
-    doc_id = options.get("doc_id", "doc_id")
-    taken = mix_sources(docs, cut_last=False, **options).where("taken > 0").groupBy("doc_id").agg(
+    doc_id, text = options.get("doc_id", "doc_id"), options.get("text", "text")
+    taken = mix_sources(docs, cut_last=False, **options).where("taken > 0").groupBy("doc_id", "text_hash").agg(
         F.max(F.expr("cast(taken / size as int)")).alias("times"))
-    taken = store(taken.select(F.col("doc_id").alias("taken_id"), "times"), "taken")
+    taken = store(taken.select(F.col("doc_id").alias("taken_id"), F.col("text_hash").alias("taken_hash"), "times"), "taken")
     columns = [F.col(f"row.`{c}`").alias(c) for c in docs.columns]
-    return (docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(doc_id).alias("own_id"))
-            .join(taken, F.col("own_id") == F.col("taken_id"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(doc_id).alias("own_id"),
+                       F.xxhash64(text).alias("own_hash"))
+    return (rows.join(taken, F.col("own_id").eqNullSafe(F.col("taken_id")) & (F.col("own_hash") == F.col("taken_hash")))
             .withColumn("time", F.explode(F.sequence(F.lit(1), F.col("times")))).select(*columns))
 
 
