@@ -225,17 +225,34 @@ def test_interval_join_stream_matches_batch_on_ordered_input(spark, scratch):
 
 def test_threshold_alert_stream(spark, scratch):
     data_schema = "seq bigint, id string, vc int, arrival_time timestamp"
-    ctl = spark.createDataFrame([(0, at(1), "10"), (1, at(5), "x")], "seq bigint, arrival_time timestamp, value string")
-    ctl.write.parquet(os.path.join(scratch, "ctl"))
+    lines = [(0, at(1), "10"), (1, at(5), "x"), (2, at(9), " 7"), (3, at(9), "3")]
+    control_schema = "seq bigint, arrival_time timestamp, value string"
+    spark.createDataFrame(lines, control_schema).coalesce(1).write.parquet(os.path.join(scratch, "ctl", "a"))
+    controls, invalid = os.path.join(scratch, "controls"), os.path.join(scratch, "invalid")
+
+    def read_controls():
+        stream = spark.readStream.schema(control_schema).parquet(os.path.join(scratch, "ctl", "*"))
+        jobs.run_control_lines(stream, controls, invalid, os.path.join(scratch, "ctl-ckpt")).awaitTermination()
+    read_controls()
     rows = [(0, "s", 1, at(0)), (1, "s", 10, at(2)), (2, "s", 11, at(6))]
     for name, part in (("a", rows[:2]), ("b", rows[1:])):
         spark.createDataFrame(part, data_schema).coalesce(1).write.parquet(os.path.join(scratch, "data", name))
     src = (spark.readStream.schema(data_schema).option("maxFilesPerTrigger", 1)
            .parquet(os.path.join(scratch, "data", "*")))
-    out = os.path.join(scratch, "out")
-    jobs.run_threshold_alerts(src, os.path.join(scratch, "ctl"), out, os.path.join(scratch, "ckpt")).awaitTermination()
-    got = sorted((r.seq, r.threshold, r.alert) for r in spark.read.parquet(out).collect())
-    assert got == [(0, 0, True), (1, 10, False), (2, 10, True)]
+    out, alerts = os.path.join(scratch, "out"), os.path.join(scratch, "alerts")
+
+    def score():
+        jobs.run_threshold_alerts(src, controls, out, alerts, os.path.join(scratch, "ckpt")).awaitTermination()
+        return sorted((r.seq, r.threshold, r.alert) for r in spark.read.parquet(out).collect())
+    assert score() == [(0, 0, True), (1, 10, False), (2, 10, True)]
+    assert sorted(r.value for r in spark.read.parquet(invalid).collect()) == [" 7", "x"]
+
+    # A threshold that arrives between two runs applies from its arrival on.
+    spark.createDataFrame([(4, at(20), "50")], control_schema).write.parquet(os.path.join(scratch, "ctl", "b"))
+    spark.createDataFrame([(3, "s", 4, at(10)), (4, "s", 50, at(20))], data_schema).write.parquet(os.path.join(scratch, "data", "c"))
+    read_controls()
+    assert score()[3:] == [(3, 3, True), (4, 50, False)]
+    assert sorted(r.seq for r in spark.read.parquet(alerts).collect()) == [0, 2, 3]
 
 
 def test_running_folds_on_a_stream_equal_batch(spark, scratch):
