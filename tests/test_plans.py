@@ -45,3 +45,9 @@ def test_placement_invariants(spark, small_dir):
     rnd_sizes = [r["count"] for r in rnd.groupBy("partition_id").count().collect()]
     mean = n_readings / 16
     assert all(abs(s - mean) <= 5 * mean ** 0.5 + 1 for s in rnd_sizes)
+
+
+@pytest.mark.parametrize("name", [n for n in dir(readings) if n.startswith("running_")] + ["window_counts_to_hourly_files"])
+def test_running_jobs_read_only_their_columns(spark, small_dir, name):
+    plan = getattr(readings, name)(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema" in plan and "source_partition" not in plan

@@ -87,38 +87,41 @@ def alert_threshold(spark: SparkSession, data_dir: str, level: int = ALERT_LEVEL
 # --- running results per sensor ------------------------------------------
 
 def running_sum_field(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = readings(spark, data_dir)
+    df = readings(spark, data_dir).select("seq", "id", "ts", "vc", "arrival_time")
     out = running.running_sum_first(df, "id", "vc", first_of="ts", first_name="ts", name="vc_sum")
     return out.select("seq", "id", "ts", "vc_sum")
 
 
 def running_max(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = readings(spark, data_dir)
+    df = readings(spark, data_dir).select("seq", "id", "ts", "vc", "arrival_time")
     return running.running_max(df, "id", "vc", first_of="ts").select("seq", "id", "ts", "vc_max")
 
 
 def running_max_by(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = readings(spark, data_dir)
+    df = readings(spark, data_dir).select("seq", "id", "ts", "vc", "arrival_time")
     out = running.running_max_by(df, "id", "vc", carry_cols=("seq", "ts"))
     return out.select("seq", "id", "best_seq", "best_ts", "best_vc")
 
 
 def running_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = readings(spark, data_dir)
+    df = readings(spark, data_dir).select("seq", "id", "ts", "vc", "arrival_time")
     out = running.running_sum_first(df, "id", "vc", first_of="ts", first_name="first_ts", name="vc_sum")
     return out.select("seq", "id", "first_ts", "vc_sum")
 
 
 def running_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    return running.running_total(readings(spark, data_dir)).select("seq", "id", "total")
+    df = readings(spark, data_dir).select("seq", "id", "vc", "arrival_time")
+    return running.running_total(df).select("seq", "id", "total")
 
 
 def running_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    return running.running_average(readings(spark, data_dir)).select("seq", "id", "avg")
+    df = readings(spark, data_dir).select("seq", "id", "vc", "arrival_time")
+    return running.running_average(df).select("seq", "id", "avg")
 
 
 def running_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return running.running_top_values(readings(spark, data_dir)).select("seq", "id", "top3")
+    df = readings(spark, data_dir).select("seq", "id", "vc", "arrival_time")
+    return running.running_top_values(df).select("seq", "id", "top3")
 
 
 def running_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,7 +316,8 @@ def window_counts_to_hourly_files(spark: SparkSession, data_dir: str) -> DataFra
     ending exactly on the hour belongs to the hour it covers.
     :func:`tidemark.sinks.files.write_hourly` writes them.
     """
-    out = win.window_agg(readings(spark, data_dir), ["id"], "arrival_time", "10 seconds")
+    df = readings(spark, data_dir).select("seq", "id", "vc", "arrival_time")
+    out = win.window_agg(df, ["id"], "arrival_time", "10 seconds")
     bucket = hour_bucket(F.col("window_end") - F.expr("INTERVAL 1 MICROSECOND"))
     return out.select(bucket.alias("bucket"), "id", "window_start", "window_end", "n", "vc_sum")
 

@@ -84,7 +84,8 @@ def topic_readings_to_jdbc(spark: SparkSession, data_dir: str, skipped: Observat
     insert.
     """
     df = records(spark, data_dir).where((F.col("topic") == SENSOR_LINES) & (F.col("txn_state") == "committed"))
-    parsed = parse_readings(df.distinct().select(kafka.utf8_text("value").alias("value")), keep=())
+    df = df.select("kafka_partition", "kafka_offset", "value").distinct()
+    parsed = parse_readings(df.select(kafka.utf8_text("value").alias("value")), keep=())
     rejected = F.coalesce(F.col("rejected"), F.lit(True))
     if skipped:
         parsed = parsed.observe(skipped, F.count(F.when(rejected, 1)).alias("skipped"))
