@@ -8,8 +8,8 @@ import pytest
 from helpers import READING_SCHEMA, T0, at, readings
 
 from tidemark.plans.live import LEVEL_SCHEMA, level_table
-from tidemark.streaming import alarms, feeds
-from tidemark.streaming.jobs import run_to_table
+from tidemark.streaming import alarms, feeds, in_turn
+from tidemark.streaming.jobs import BATCH, run_to_table
 
 
 def alarms_of(spark, scratch, parts, strikes, name):
@@ -96,3 +96,69 @@ def test_merging_again_adds_only_what_is_new(spark, scratch):
     assert left.count() == 3
     spark.createDataFrame([(3, "a 1 5")], "seq bigint, value string").write.mode("append").parquet(f"{scratch}/lines")
     assert run()[0] == ("a", 1, 5, 2, 2, 1)
+
+
+def landed_in_cuts(spark, scratch, name, tables, cuts, run):
+    """Land the tables' rows cut by cut, each cut followed by a restart of the job; then the clock strikes."""
+    clock = f"{scratch}/{name}-clock"
+    spark.createDataFrame([], "timestamp timestamp").write.parquet(clock)
+    for step in range(len(cuts[0]) - 1):
+        for i, (table, bounds) in enumerate(zip(tables, cuts)):
+            part = table.where(f"seq >= {bounds[step]} and seq < {bounds[step + 1]}")
+            part.coalesce(1).write.mode("append").parquet(f"{scratch}/{name}-{i}")
+        streams = [spark.readStream.schema(t.schema).parquet(f"{scratch}/{name}-{i}") for i, t in enumerate(tables)]
+        run(streams, spark.readStream.schema("timestamp timestamp").parquet(clock)).awaitTermination()
+    spark.createDataFrame([(at(10_000),)], "timestamp timestamp").write.mode("append").parquet(clock)
+    for _ in range(2):  # the second run finds nothing new
+        run(streams, spark.readStream.schema("timestamp timestamp").parquet(clock)).awaitTermination()
+
+
+def marks_joined_by_hand(left, right):
+    """Pairs and late marks of (seq, key, ts, arrival) rows, taken one by one in arrival order."""
+    tops, taken, found = [None, None], [[], []], set()
+    rows = sorted([(r[3], 0, *r[:3]) for r in left] + [(r[3], 1, *r[:3]) for r in right])
+    for _, side, seq, key, ts in rows:
+        if ts is None:
+            continue
+        if None not in tops and ts * 1000 < min(tops) * 1000 - 3001:
+            found.add((("left_late", "right_late")[side], *((seq, None) if side == 0 else (None, seq))))
+        else:
+            taken[side].append((seq, key, ts))
+        tops[side] = ts if tops[side] is None else max(tops[side], ts)
+    pairs = {("pair", a[0], b[0]) for a in taken[0] for b in taken[1] if a[1] and a[1] == b[1] and abs(a[2] - b[2]) <= 2}
+    return found | pairs
+
+
+@pytest.mark.parametrize("cuts", [([0, 200, 200], [0, 200, 200]), ([0, 10, 150, 200], [0, 120, 121, 200])])
+def test_interval_join_does_not_depend_on_cuts(spark, scratch, cuts):
+    rng = random.Random(5)
+    left, right = ([(i, rng.choice(["a", "b", "c", None]), rng.choice([None] + [int(i * 0.7) - rng.choice([0, 1, 2, 9])] * 20), at(i * 0.7))
+                    for i in range(200)] for _ in range(2))
+    schema = "seq bigint, key string, ts bigint, arrival_time timestamp"
+    out = f"{scratch}/joined"
+    landed_in_cuts(spark, scratch, "marks", [spark.createDataFrame(rows, schema) for rows in (left, right)], cuts,
+                   lambda streams, clock: in_turn.run_interval_join(*streams, clock, out, f"{scratch}/checkpoint"))
+    got = [(r.kind, r.left_seq, r.right_seq) for r in in_turn.joined_and_late(spark, out).collect()]
+    want = marks_joined_by_hand(left, right)
+    assert len(got) == len(set(got)) and set(got) == want
+    assert {kind for kind, *_ in want} == {"pair", "left_late", "right_late"}
+
+
+@pytest.mark.parametrize("cuts", [[0, 300], [0, 7, 8, 190, 300]])
+def test_leaderboard_does_not_depend_on_cuts(spark, scratch, cuts):
+    rng = random.Random(8)
+    rows = [(i, rng.choice("aaabcd"), at(i * 0.4 + rng.random() * 30), i % 3, i) for i in range(300)]
+    records = spark.createDataFrame(rows, f"seq bigint, {in_turn.RECORD}")
+    out = f"{scratch}/board"
+    landed_in_cuts(spark, scratch, "messages", [records], [cuts],
+                   lambda streams, clock: in_turn.run_leaderboard(*streams, clock, out, f"{scratch}/checkpoint"))
+    counts, updates = {}, []
+    for _, message, time, *_ in sorted(rows, key=lambda r: r[2:]):
+        counts[message] = counts.get(message, 0) + 1
+        updates.append(((time - T0).total_seconds(), message, counts[message]))
+    want = []
+    for start in range(-6, 180, 3):  # T0 is a multiple of three seconds
+        inside = sorted((-n, message) for t, message, n in updates if start <= t < start + 5)
+        want += [(at(start), at(start + 5), i + 1, message, -n) for i, (n, message) in enumerate(inside)]
+    got = spark.read.schema(in_turn.RANKED).parquet(f"{out}/windows").drop(BATCH)
+    assert sorted(map(tuple, got.collect())) == sorted(want)

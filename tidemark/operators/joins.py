@@ -71,7 +71,8 @@ def interval_join(left: DataFrame, right: DataFrame, *, key: str = "key", ts: st
 
 def join_watermark_lateness(left: DataFrame, right: DataFrame, *, ts: str = "ts",
                             delay_ms: int = 3000, time_col: str = "arrival_time",
-                            rows_per_chunk: int | None = None) -> DataFrame:
+                            rows_per_chunk: int | None = None,
+                            seen_before: tuple[int | None, int | None] = (None, None)) -> DataFrame:
     """Merge two inputs in arrival order and flag rows behind the join watermark.
 
     The inputs arrive as one sequence ordered by ``time_col``, left before
@@ -79,7 +80,8 @@ def join_watermark_lateness(left: DataFrame, right: DataFrame, *, ts: str = "ts"
     largest earlier ``ts`` minus ``delay_ms`` minus 1 ms; the join watermark
     is the smaller one, unset until both sides have delivered a row.  Output:
     the union of both inputs (rows with a null ``ts`` dropped) with ``side``
-    (0 left, 1 right) and ``late``.
+    (0 left, 1 right) and ``late``.  ``seen_before`` holds each side's largest
+    ``ts`` among rows that arrived before all of these.
     """
     cols = sorted(set(left.columns) | set(right.columns))
 
@@ -94,8 +96,9 @@ def join_watermark_lateness(left: DataFrame, right: DataFrame, *, ts: str = "ts"
     rts = F.when(F.col("side") == 1, F.col(ts))
     cl, cr = f"{INTERNAL}c_l", f"{INTERNAL}c_r"
     d = with_carry(ch, [(cl, F.max(lts), "max"), (cr, F.max(rts), "max")])
-    max_l = F.greatest(F.max(lts).over(ch.before()), F.col(cl))
-    max_r = F.greatest(F.max(rts).over(ch.before()), F.col(cr))
+    seen_l, seen_r = (F.lit(seen).cast("long") for seen in seen_before)
+    max_l = F.greatest(F.max(lts).over(ch.before()), F.col(cl), seen_l)
+    max_r = F.greatest(F.max(rts).over(ch.before()), F.col(cr), seen_r)
     wm = F.least(max_l * 1000, max_r * 1000) - delay_ms - 1
     d = d.withColumn("join_watermark_ms", F.when(max_l.isNotNull() & max_r.isNotNull(), wm))
     d = d.withColumn("late", F.coalesce(F.col(ts) * 1000 < F.col("join_watermark_ms"), F.lit(False)))

@@ -29,31 +29,6 @@ def join_interval(spark: SparkSession, data_dir: str, lower: int = -2, upper: in
     return out.select("key", "left_seq", "right_seq", "left_ts", "right_ts", F.col("right_n").alias("n"))
 
 
-def join_interval_late(spark: SparkSession, data_dir: str, delay_ms: int = 3000) -> DataFrame:
-    """Interval join of the marks as streams, with each side's late marks as their own output.
-
-    ``kind`` is ``pair``, ``left_late`` or ``right_late``.
-    """
-    left, right = _marks(spark, data_dir)
-    tagged = joins.join_watermark_lateness(left.select("seq", "key", "ts", "arrival_time"),
-                                           right.select("seq", "key", "ts", "arrival_time"),
-                                           delay_ms=delay_ms)
-    on_time = tagged.where(~F.col("late"))
-    pairs = joins.interval_join(on_time.where(F.col("side") == 0), on_time.where(F.col("side") == 1),
-                                lower=-2, upper=2)
-    pairs = pairs.select(F.lit("pair").alias("kind"), "left_seq", "right_seq", "key", "left_ts", "right_ts")
-    late = tagged.where(F.col("late"))
-    left_late = late.where(F.col("side") == 0).select(
-        F.lit("left_late").alias("kind"), F.col("seq").alias("left_seq"),
-        F.lit(None).cast("bigint").alias("right_seq"), "key", F.col("ts").alias("left_ts"),
-        F.lit(None).cast("bigint").alias("right_ts"))
-    right_late = late.where(F.col("side") == 1).select(
-        F.lit("right_late").alias("kind"), F.lit(None).cast("bigint").alias("left_seq"),
-        F.col("seq").alias("right_seq"), "key", F.lit(None).cast("bigint").alias("left_ts"),
-        F.col("ts").alias("right_ts"))
-    return pairs.unionByName(left_late).unionByName(right_late)
-
-
 def join_unbounded(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs with an equal id over all history, stamped when the later row arrived.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import ranking, running
+from tidemark.operators import running
 from tidemark.operators.parse import parse_readings
 from tidemark.session import use_utc
 from tidemark.sources import kafka
@@ -35,31 +35,20 @@ def source_kafka_committed(spark: SparkSession, data_dir: str) -> DataFrame:
                           kafka.utf8_text("value").alias("value"))
 
 
-def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = records(spark, data_dir).where((F.col("topic") == MESSAGES) & F.col("value").isNotNull())
+def message_texts(records: DataFrame) -> DataFrame:
+    """Records of the message topic that hold a message, with its text."""
+    df = records.where((F.col("topic") == MESSAGES) & F.col("value").isNotNull())
     return df.select("topic", "kafka_partition", "kafka_offset", "kafka_time",
                      kafka.utf8_text("value").alias("message"))
 
 
 def message_count_running(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count per whole message, one update per record, in log order."""
-    out = running.running_count(messages(spark, data_dir), "message", name="n", order=LOG_ORDER,
+    out = running.running_count(message_texts(records(spark, data_dir)), "message", name="n", order=LOG_ORDER,
                                 dedupe_on=RECORD_ID)
     return out.select("kafka_partition", "kafka_offset", "message", "n")
 
 
-def window_leaderboard(spark: SparkSession, data_dir: str, size: str = "5 seconds",
-                       slide: str = "3 seconds") -> DataFrame:
-    """Every count update ranked within the sliding windows of its record time."""
-    upd = running.running_count(messages(spark, data_dir), "message", name="n", order=LOG_ORDER,
-                                dedupe_on=RECORD_ID)
-    w = F.window("kafka_time", size, slide)
-    d = upd.select(w.alias("w"), "message", "n")
-    d = d.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "message", "n")
-    out = ranking.top_n(d, ["window_start", "window_end"], [F.col("n").desc(), F.col("message").asc()], None)
-    return out.select("window_start", "window_end", F.col("rank").cast("int").alias("rank"), "message", "n")
-
-
 def committed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     df = records(spark, data_dir).where(F.col("topic") == SENSOR_LINES)
     return kafka.committed_only(df, state="txn_state")

@@ -48,9 +48,9 @@ class CurrentRows:
         reader = self.spark.read.schema(self.schema)
         return reader.parquet(*[f"{self.path}/{f}" for f in folders]) if folders else self.spark.createDataFrame([], self.schema)
 
-    def read(self) -> DataFrame:
-        """All current rows."""
-        return self._open(sorted(self._folders().values()))
+    def read(self, before: int | None = None) -> DataFrame:
+        """All current rows, or those that were current before a micro-batch."""
+        return self._open(sorted(self._folders(before).values()))
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         names = self.spark.createDataFrame([], self.schema).columns
