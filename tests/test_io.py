@@ -73,6 +73,33 @@ def test_stream_hourly_text_restart_writes_each_line_once(spark, scratch):
     assert all(len(t) <= 30 or t.count("\n") == 1 for t in texts) and len(texts) < 20
 
 
+def test_named_text_files_survive_a_stop_between_moves(spark, scratch, monkeypatch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "named")
+    df = lines_frame(spark)
+    df.write.parquet(os.path.join(landing, "part1"))
+
+    def run(checkpoint):
+        src = spark.readStream.schema(df.schema).parquet(os.path.join(landing, "*")).withColumn("bucket", hour_bucket("arrival_time"))
+        files.stream_named_text(src, out, os.path.join(scratch, checkpoint), prefix="level", suffix=".log", max_bytes=30).awaitTermination()
+        return sorted(os.path.relpath(os.path.join(r, f), out) for r, _, fs in os.walk(out) for f in fs if f.endswith(".log"))
+
+    names = run("first")
+    assert {n.split("/")[0] for n in names} == {"2025-06-01--00", "2025-06-01--01"}
+    assert all(n.split("/")[1].startswith("level-0-") for n in names)
+    # As if the job had stopped after the first moves: one file is back, and the batch is not marked as done.
+    written = os.path.join(out, "_unfinished", "0", f"bucket={names[0].split('/')[0]}")
+    task, number = names[0].removesuffix(".log").split("-")[-2:]
+    os.rename(os.path.join(out, names[0]), os.path.join(written, f"part-{task}-x.c{number}.txt"))
+    assert run("again") == names
+    lines_frame(spark, start=100, hours=(2,)).write.parquet(os.path.join(landing, "part2"))
+    run("again")
+    assert run("again")[:len(names)] == names
+    whole = spark.read.parquet(os.path.join(landing, "*")).select(hour_bucket("arrival_time"), F.coalesce("value", F.lit("")))
+    assert multiset(files.read_named_text(spark, out).collect()) == multiset(whole.collect())
+    sizes = [os.path.getsize(os.path.join(out, n)) for n in run("again")]
+    assert min(sizes) <= 30 and len(sizes) < 20
+
+
 def test_labelled_folders(spark, scratch):
     df = spark.createDataFrame([(1, "s1"), (2, "s2"), (3, "main"), (4, "main")], "seq bigint, tag string")
     out = os.path.join(scratch, "labelled")

@@ -9,6 +9,7 @@ from tidemark.functions import first_token, hour_bucket, utf8_bytes
 from tidemark.operators import transforms as tr
 from tidemark.operators.parse import parse_readings
 from tidemark.session import fresh_dir, use_utc
+from tidemark.sinks.files import stream_named_text
 from tidemark.sources.tables import LINES, READINGS, read_table, stream_table
 from tidemark.streaming.jobs import run_to_table
 
@@ -61,10 +62,13 @@ def sink_kafka_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select("seq", utf8_bytes(first_token("value")).alias("key"), utf8_bytes("value").alias("value"))
 
 
-def sink_bucketed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines with their hourly arrival directory, as :func:`tidemark.sinks.files.write_hourly_text` writes them."""
-    df = lines(spark, data_dir)
-    return df.select("seq", hour_bucket("arrival_time").alias("bucket"), "value")
+def sink_bucketed_files(spark: SparkSession, data_dir: str, *, prefix: str = "lines", suffix: str = ".txt") -> DataFrame:
+    """Stream every line into text files in a directory per arrival hour; returns the lines with their directory."""
+    use_utc(spark)
+    base = fresh_dir(spark, "bucketed_files")
+    landed = stream_table(spark, data_dir, LINES).withColumn("bucket", hour_bucket("arrival_time"))
+    stream_named_text(landed, f"{base}/files", f"{base}/checkpoint", prefix=prefix, suffix=suffix).awaitTermination()
+    return lines(spark, data_dir).select("seq", hour_bucket("arrival_time").alias("bucket"), "value")
 
 
 def union_all(spark: SparkSession, data_dir: str) -> DataFrame:

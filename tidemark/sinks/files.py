@@ -1,14 +1,15 @@
 """File outputs: hourly text directories, one folder per label, single files.
 
-Spark names the part files itself (``part-...``); a caller-chosen name prefix
-cannot be set through the DataFrame writer.  The text writer adds the
-``.txt`` suffix.  Directory names follow Hive style, ``bucket=<value>``, which
-is what lets readers prune by bucket.
+Spark's file writers name their files (``part-...``) and folders
+(``bucket=<value>``) themselves.  :func:`stream_named_text` gives both the
+names that the caller wants, by moving finished files to their place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -82,6 +83,48 @@ def stream_hourly_text(df: DataFrame, path: str, checkpoint: str, *, value: str
     return w.start(path)
 
 
+def stream_named_text(df: DataFrame, path: str, checkpoint: str, *, prefix: str = "lines", suffix: str = ".txt",
+                      value: str = "value", bucket: str = "bucket", max_bytes: int = MIB,
+                      available_now: bool = True) -> StreamingQuery:
+    """Stream lines into text files ``path/<bucket>/<prefix>-<micro-batch>-<task>-<number><suffix>``, exactly once.
+
+    A micro-batch first writes all its files below ``path/_unfinished``, where
+    Spark's readers don't look, and then moves each to its place.  If it
+    stops while it writes, it is written again; if it stops while it moves
+    files, the rest is moved.  This needs a file system that renames files at
+    once.  Files hold at most ``max_bytes``, as in :func:`file_texts`.
+    """
+    spark = df.sparkSession
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        files = place(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        written = f"{path}/_unfinished/{batch_id}"
+        if not files.exists(place(f"{written}/_SUCCESS")):
+            together = batch.select(value, F.col(bucket).alias("bucket")).repartitionByRange("bucket", F.xxhash64(value))
+            (file_texts(together, value, "bucket", max_bytes).write.mode("overwrite").partitionBy("bucket")
+             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").option("maxRecordsPerFile", 1).text(written))
+        for folder in files.listStatus(place(written)):
+            if not folder.isDirectory():
+                continue
+            target = f"{path}/{folder.getPath().getName().removeprefix('bucket=')}"
+            files.mkdirs(place(target))
+            for file in files.listStatus(folder.getPath()):
+                task, number = re.search(r"part-(\d+)-.*c(\d+)", file.getPath().getName()).groups()
+                name = f"{target}/{prefix}-{batch_id}-{task}-{number}{suffix}"
+                if not files.rename(file.getPath(), place(name)):
+                    raise OSError(f"could not move a finished file to {name}")
+
+    writer = df.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def read_named_text(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of all finished files of :func:`stream_named_text`, each with its ``bucket``."""
+    lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+    return lines.select(F.element_at(F.split("_metadata.file_path", "/"), -2).alias("bucket"), "value")
+
+
 def write_labelled(df: DataFrame, path: str, *, tag: str = "tag", fmt: str = "parquet",
                    mode: str = "append") -> None:
     """One destination folder per label, all written by one job."""
