@@ -161,3 +161,23 @@ def deadlines(df: DataFrame, key: str, due: Column, *, name: str = "deadline",
     d = df.distinct() if dedupe_on else df
     return (d.select(key, due.alias(name)).where(F.col(name).isNotNull())
             .groupBy(key, name).agg(F.count(F.lit(1)).alias("registrations")))
+
+
+def delays_needed(df: DataFrame, key: str = "id", *, ts: str = "ts", size_s: int = 10, **scan) -> DataFrame:
+    """What each watermark delay, in whole seconds, would let through.
+
+    A reading needs the smallest delay with which the watermark at its arrival
+    is before the end of its window.  One row per ``delay`` that some reading
+    needs: the readings on time with it (``n_on_time``) and the windows per
+    key whose readings all are (``n_complete``).  The last step sorts one row
+    per distinct delay, so at most one per second of disorder.
+    """
+    start = tumbling_start(F.col(ts), size_s)
+    needed = F.greatest(F.col("max_seen") - start - size_s + 1, F.lit(0).cast("long"))
+    counts = (with_watermark(df, ts=ts, **scan).groupBy(key, start.alias("start"), needed.alias("delay"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    longest = F.max("delay").over(Window.partitionBy(key, "start"))
+    totals = (counts.withColumn("completes", (F.col("delay") == longest).cast("long")).groupBy("delay")
+              .agg(F.sum("n").alias("n"), F.sum("completes").alias("completes")))
+    up_to = Window.orderBy("delay")
+    return totals.select("delay", F.sum("n").over(up_to).alias("n_on_time"), F.sum("completes").over(up_to).alias("n_complete"))
