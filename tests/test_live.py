@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
 import pytest
 from helpers import READING_SCHEMA, T0, at, readings
 
-from tidemark.plans.live import LEVEL_SCHEMA, level_table
-from tidemark.streaming import alarms, feeds, in_turn
+from tidemark.plans.live import LEVEL_SCHEMA, level_table, match_marks_once
+from tidemark.streaming import alarms, feeds, in_turn, pairing
 from tidemark.streaming.jobs import BATCH, run_to_table
 
 
@@ -162,3 +163,37 @@ def test_leaderboard_does_not_depend_on_cuts(spark, scratch, cuts):
         want += [(at(start), at(start + 5), i + 1, message, -n) for i, (n, message) in enumerate(inside)]
     got = spark.read.schema(in_turn.RANKED).parquet(f"{out}/windows").drop(BATCH)
     assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
+def matched_by_hand(left, right, wait=5):
+    """Rows (kind, left_seq, right_seq, settled_at) of (seq, key, arrival) marks, taken one by one."""
+    wait, free, found = dt.timedelta(seconds=wait), [], set()
+    for at_, side, seq, key in sorted([(r[2], 0, r[0], r[1]) for r in left] + [(r[2], 1, r[0], r[1]) for r in right], key=lambda m: m[:3]):
+        partner = next((m for m in free if m[1] != side and m[3] == key is not None and m[0] >= at_ - wait), None)
+        if partner:
+            free.remove(partner)
+            found.add(("pair", *((seq, partner[2]) if side == 0 else (partner[2], seq)), at_))
+        else:
+            free.append((at_, side, seq, key))
+    return found | {(("left_alone", seq, None), ("right_alone", None, seq))[side] + (at_ + wait,) for at_, side, seq, _ in free}
+
+
+@pytest.mark.parametrize("cuts", [([0, 150], [0, 150]), ([0, 10, 120, 150], [0, 90, 91, 150])])
+def test_marks_match_once_however_files_are_cut(spark, scratch, cuts):
+    rng = random.Random(3)
+    left, right = ([(i, rng.choice(["a", "b", "c", "d", None]), at(i + rng.choice([0, 0.5]))) for i in range(150)] for _ in range(2))
+    tables = [spark.createDataFrame(rows, "seq bigint, key string, arrival_time timestamp") for rows in (left, right)]
+    out = f"{scratch}/settled"
+    landed_in_cuts(spark, scratch, "once", tables, cuts,
+                   lambda streams, clock: run_to_table(pairing.matched_once(*streams, clock), out, f"{scratch}/checkpoint"))
+    got = [tuple(r)[:1] + tuple(r)[2:] for r in spark.read.schema(pairing.SETTLED).parquet(out).collect()]
+    want = matched_by_hand(left, right)
+    assert len(got) == len(want) and set(got) == want
+    assert {kind for kind, *_ in want} == {"pair", "left_alone", "right_alone"}
+
+
+def test_stored_marks_match_once(spark, odd_dir):
+    left, right = ([(r.seq, r.key, r.arrival_time) for r in spark.read.parquet(f"{odd_dir}/{side}_marks.parquet").collect()]
+                   for side in ("left", "right"))
+    got = [tuple(r)[:1] + tuple(r)[2:] for r in match_marks_once(spark, odd_dir).collect()]
+    assert len(got) == len(set(got)) and set(got) == matched_by_hand(left, right)
