@@ -222,12 +222,14 @@ def running_histogram(df: DataFrame, key: str = "id", value: str = "vc", *,
                       keep: Sequence[str] = ("seq", "id")) -> DataFrame:
     """Count of each distinct non-null value so far, as a full map on every row.
 
-    The output itself is one map per row, so each row's snapshot is built in
-    a pandas loop over its ``(key, chunk)`` group, seeded with the counts of
-    the key's earlier chunks (computed with Spark aggregates).
+    Python walks each ``(key, chunk)`` in order, one Arrow batch at a time.  A
+    chunk begins with the counts of the key's earlier chunks, which Spark
+    aggregates.
     """
     ch = _chunks(df, key, order, dedupe_on, rows_per_chunk)
-    chunk = f"{INTERNAL}chunk"
+    chunk, known = f"{INTERNAL}chunk", f"{INTERNAL}known"
+    order_names = [f"{INTERNAL}o{i}" for i in range(len(ch.order))]
+    d = ch.df.select(*ch.part, *keep, value, F.lit(0).cast("long").alias(known), *[c.alias(n) for c, n in zip(ch.order, order_names)])
     if ch.split:
         hot = ch.df.where(f"{INTERNAL}hot")
         ends = hot.groupBy(*ch.keys).agg(F.max(chunk).alias("end"))
@@ -236,49 +238,39 @@ def running_histogram(df: DataFrame, key: str = "id", value: str = "vc", *,
         w = Window.partitionBy(*ch.keys, value).orderBy(chunk)
         earlier = (hot.where(F.col(value).isNotNull()).groupBy(*ch.keys, chunk, value).agg(F.count(F.lit(1)).alias("n"))
                    .join(ends, on=list(ch.keys))
-                   .select(*ch.keys, value, F.sum("n").over(w).alias("n"), F.col(chunk).alias("after"),
+                   .select(*ch.keys, value, F.sum("n").over(w).alias(known), F.col(chunk).alias("after"),
                            F.coalesce(F.lead(chunk).over(w), "end").alias("until"))
                    .where("after < until")
-                   .select(*ch.keys, value, "n", F.explode(F.sequence(F.col("after") + 1, "until")).alias(chunk)))
-        seed = (earlier.groupBy(*ch.keys, chunk)
-                .agg(F.map_from_entries(F.collect_list(F.struct(value, "n"))).alias(f"{INTERNAL}seed")))
-        d = ch.df.join(seed, on=ch.part, how="left")
-    else:
-        d = ch.df.withColumn(f"{INTERNAL}seed", F.lit(None).cast("map<int,bigint>"))
-    order_names = [f"{INTERNAL}o{i}" for i in range(len(ch.order))]
-    d = d.select(*ch.part, *keep, value, f"{INTERNAL}seed",
-                 *[c.alias(n) for c, n in zip(ch.order, order_names)])
+                   .select(*ch.keys, value, known, F.explode(F.sequence(F.col("after") + 1, "until")).alias(chunk)))
+        d = d.unionByName(earlier, allowMissingColumns=True).repartition(*ch.part)
     # Snapshots leave Python as key and count arrays; the JVM builds the maps
     # (much cheaper than converting a Python dict per row).
     hk, hn = f"{INTERNAL}hk", f"{INTERNAL}hn"
     schema = T.StructType([d.schema[c] for c in keep] +
                           [T.StructField(hk, T.ArrayType(T.IntegerType())),
                            T.StructField(hn, T.ArrayType(T.LongType()))])
+    keep_cols, part = list(keep), list(ch.part)
 
-    seed_col, keep_cols = f"{INTERNAL}seed", list(keep)
-
-    def snapshots(pdf):
+    def snapshots(batches):
         # Self-contained: runs in the Python workers.
-        pdf = pdf.sort_values(order_names, kind="stable")
-        seed = pdf[seed_col].iloc[0]
-        counts = {}
-        if isinstance(seed, dict):
-            counts = {int(k): int(n) for k, n in seed.items()}
-        elif seed is not None and not isinstance(seed, float):
-            counts = {int(k): int(n) for k, n in seed}
-        keys, values = [], []
-        for v in pdf[value].tolist():
-            if v is not None and v == v:
-                v = int(v)
-                counts[v] = counts.get(v, 0) + 1
-            keys.append(list(counts))
-            values.append(list(counts.values()))
-        out = pdf[keep_cols].copy()
-        out[hk] = keys
-        out[hn] = values
-        return out
-
-    snaps = d.groupBy(*ch.part).applyInPandas(snapshots, schema)
+        here, counts = None, {}
+        for pdf in batches:
+            keys, values = [], []
+            for place, v, n in zip(zip(*(pdf[c].tolist() for c in part)), pdf[value].tolist(), pdf[known].tolist()):
+                if place != here:
+                    here, counts = place, {}
+                if v is not None and v == v:
+                    v = int(v)
+                    counts[v] = counts.get(v, 0) + (n or 1)
+                if not n:
+                    keys.append(list(counts))
+                    values.append(list(counts.values()))
+            out = pdf.loc[pdf[known] == 0, keep_cols].copy()
+            out[hk] = keys
+            out[hn] = values
+            yield out
+
+    snaps = d.sortWithinPartitions(*part, F.col(known).desc(), *order_names).mapInPandas(snapshots, schema)
     return snaps.select(*keep, F.map_from_arrays(hk, hn).alias(name))
 
 

@@ -96,74 +96,68 @@ def fold_by_key(df: DataFrame, key: str, fn: Callable, state_fields: Sequence[st
     and the accumulator fields (``schema`` describes them all).  When a hot
     key is split into chunks, each chunk is folded on its own and started from
     the fold of the earlier chunks' totals, which equals the sequential fold
-    only if ``fn`` is associative.
+    only if ``fn`` is associative.  Python holds one Arrow batch at a time.
     """
     ch = chunk_ordered(df, [key], order, dedupe_on=dedupe_on, rows_per_chunk=rows_per_chunk)
     names = [f"{INTERNAL}o{i}" for i in range(len(ch.order))]
-    d = ch.df.select(*ch.part, *[c.alias(n) for c, n in zip(ch.order, names)],
-                     *{*keep, *state_fields})
-    fields = list(state_fields)
-    keep_cols = list(keep)
-    part = list(ch.part)
-    # Set where earlier chunks left a state: the state itself may be all null.
-    started = f"{INTERNAL}started"
-
-    def fold_chunk(pdf, start=None):
-        pdf = pdf.sort_values(names, kind="stable")
-        acc = start
-        out = []
-        for row in pdf[fields].to_dict("records"):
-            acc = row if acc is None else fn(acc, row)
-            out.append(acc)
-        return pdf, out
+    carried = f"{INTERNAL}carried"
+    d = ch.df.select(*ch.part, *[c.alias(n) for c, n in zip(ch.order, names)], *{*keep, *state_fields},
+                     F.lit(False).alias(carried))
+    fields, keep_cols, part = list(state_fields), list(keep), list(ch.part)
+
+    def folded(batches):
+        """Each batch with the place and the accumulator of every row."""
+        here, acc = None, None
+        for pdf in batches:
+            places, accs = list(zip(*(pdf[c].tolist() for c in part))), []
+            for place, row in zip(places, pdf[fields].to_dict("records")):
+                acc = fn(acc, row) if place == here else row
+                here = place
+                accs.append(acc)
+            yield pdf, places, accs
 
     if ch.split:
-        total_schema = T.StructType([d.schema[c] for c in part] + [d.schema[c] for c in fields])
+        # The fold of a key's earlier chunks comes first in a chunk, like a row.
+        totals_schema = T.StructType([d.schema[c] for c in [*part, *fields]])
 
-        def totals(pdf):
+        def totals(batches):
             import pandas as pd
-            _, out = fold_chunk(pdf)
-            row = {c: pdf[c].iloc[0] for c in part}
-            row.update(out[-1])
-            return pd.DataFrame([row])
-        tot = d.groupBy(*part).applyInPandas(totals, total_schema)
-        keys_only = [c for c in part if c != f"{INTERNAL}chunk"]
-        carry_schema = T.StructType([d.schema[c] for c in part] +
-                                    [T.StructField(started, T.BooleanType())] +
-                                    [T.StructField(f"{INTERNAL}c_{c}", d.schema[c].dataType) for c in fields])
-
-        def prefix(pdf):
+            last = None
+            for _, places, accs in folded(batches):
+                done = []
+                for place, acc in zip(places, accs):
+                    if last and place != last[0]:
+                        done.append(last)
+                    last = place, acc
+                yield pd.DataFrame([(*p, *(a[c] for c in fields)) for p, a in done], columns=[*part, *fields])
+            if last:
+                yield pd.DataFrame([(*last[0], *(last[1][c] for c in fields))], columns=[*part, *fields])
+
+        def earlier(pdf):
             import pandas as pd
-            pdf = pdf.sort_values(f"{INTERNAL}chunk")
             acc, rows = None, []
-            for rec in pdf.to_dict("records"):
-                row = {c: rec[c] for c in part}
-                row[started] = acc is not None
-                row.update({f"{INTERNAL}c_{c}": (None if acc is None else acc[c]) for c in fields})
-                rows.append(row)
-                cur = {c: rec[c] for c in fields}
-                acc = cur if acc is None else fn(acc, cur)
-            return pd.DataFrame(rows, columns=[f.name for f in carry_schema.fields])
-        carry = tot.groupBy(*keys_only).applyInPandas(prefix, carry_schema)
-        d = d.join(carry, on=part, how="left")
-    else:
-        d = d.withColumn(started, F.lit(False))
-        for c in fields:
-            d = d.withColumn(f"{INTERNAL}c_{c}", F.lit(None).cast(d.schema[c].dataType))
-
-    def run(pdf):
+            for rec in pdf.sort_values(f"{INTERNAL}chunk").to_dict("records"):
+                if acc is not None:
+                    rows.append({**{c: rec[c] for c in part}, **{c: acc[c] for c in fields}})
+                total = {c: rec[c] for c in fields}
+                acc = total if acc is None else fn(acc, total)
+            return pd.DataFrame(rows, columns=[*part, *fields])
+
+        hot = ch.df.where(f"{INTERNAL}hot").select(*part, *[c.alias(n) for c, n in zip(ch.order, names)], *fields)
+        starts = (hot.sortWithinPartitions(*part, *names).mapInPandas(totals, totals_schema)
+                  .groupBy(*ch.keys).applyInPandas(earlier, totals_schema))
+        d = d.unionByName(starts.withColumn(carried, F.lit(True)), allowMissingColumns=True).repartition(*part)
+
+    def run(batches):
         import pandas as pd
-        first = pdf.iloc[0]
-        start = None
-        if first[started]:
-            start = {c: first[f"{INTERNAL}c_{c}"] for c in fields}
-        pdf, out = fold_chunk(pdf, start)
-        res = pdf[keep_cols].reset_index(drop=True).copy()
-        acc = pd.DataFrame(out, columns=fields)
-        for c in fields:
-            res[c] = acc[c].values
-        return res[[f.name for f in schema.fields]]
-    return d.groupBy(*part).applyInPandas(run, schema)
+        for pdf, _, accs in folded(batches):
+            res = pdf[keep_cols].copy()
+            states = pd.DataFrame(accs, columns=fields)
+            for c in fields:
+                res[c] = states[c].values
+            yield res.loc[~pdf[carried].astype(bool), [f.name for f in schema.fields]]
+
+    return d.sortWithinPartitions(*part, F.col(carried).desc(), *names).mapInPandas(run, schema)
 
 
 def aggregate_by_key(df: DataFrame, key: str, create: Callable[[], tuple],
