@@ -6,10 +6,11 @@ import datetime as dt
 from collections import Counter
 
 from pyspark.sql import Observation
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from helpers import readings
-from tidemark.operators import partitioning, udfs
+from tidemark.operators import partitioning, scan, udfs
 from tidemark.operators.running import running_histogram
 from tidemark.operators.scan import chunk_ordered
 from tidemark.plans import topics
@@ -52,6 +53,16 @@ def test_chunks_follow_row_counts_not_times(spark):
         assert ch.df.count() == 2002
 
 
+def test_tasks_hold_about_one_chunk_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(scan, "DEFAULT_ROWS_PER_CHUNK", 100)
+    df = readings(spark, [("hot", i, 1) for i in range(1500)] + [(f"s{i % 250}", i, 1) for i in range(1500)])
+    for rows in (chunk_ordered(df, ["id"], ["arrival_time", "seq"], dedupe_on="seq").df,
+                 chunk_ordered(df, [], ["arrival_time", "seq"], dedupe_on="seq").df,
+                 chunk_ordered(df.where("id != 'hot'"), ["id"], ["arrival_time", "seq"], dedupe_on="seq").df):
+        sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) in (1500, 3000) and max(sizes) <= 250
+
+
 def test_histogram_is_the_same_when_split(spark):
     df = readings(spark, [("a", 1, v) for v in (3, 3, None, 5, 3, 7, None, None, 5, 3)] + [("b", 1, 3), (None, 1, 4), (None, 1, 4), (None, 1, 5)])
     whole, split = ([(r["seq"], r["histogram"]) for r in running_histogram(df, "id", "vc", rows_per_chunk=n).orderBy("seq").collect()] for n in (100, 2))

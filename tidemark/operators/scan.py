@@ -16,6 +16,10 @@ keys stay whole.  The scan then runs in two levels:
 2. a per-chunk summary (one row per hot chunk) is folded into an exclusive
    prefix over the key's earlier chunks -- the *carry* -- and joined back.
 
+A task sorts and deduplicates the rows laid out to it in memory, so every chunk
+has a partition of its own and the cold keys share as many as they have runs of
+``rows_per_chunk`` rows: larger inputs get more tasks, not larger ones.
+
 Hot rows are written once with their chunk numbers: the rows and the summary
 then agree on the cuts, and each reads only the columns that it needs.  When no
 key is hot the carry is all null and no summary is computed at all.
@@ -37,7 +41,7 @@ from pyspark.sql import types as T
 
 from tidemark.session import write_once
 
-DEFAULT_ROWS_PER_CHUNK = 4_000_000
+DEFAULT_ROWS_PER_CHUNK = 500_000
 MIN_GLOBAL_CHUNK_ROWS = 100_000
 
 INTERNAL = "__"  # prefix of helper columns, dropped by :func:`public`
@@ -78,6 +82,18 @@ def key_surrogates(df: DataFrame, keys: Sequence[str], prefix: str = "__key"
     return df.select("*", *cols), names
 
 
+def lay_out(df: DataFrame, by: Sequence[str], rows: int, rows_per_task: int | None = None) -> DataFrame:
+    """Bring equal values of ``by`` together, in about ``rows_per_task`` of the ``rows`` rows of ``df`` to a task.
+
+    Spark sizes shuffle partitions by their compressed bytes, which for narrow
+    rows means millions of them in one task.  A stated number stays as it is.
+    """
+    rows_per_task = rows_per_task or DEFAULT_ROWS_PER_CHUNK
+    if rows <= rows_per_task:
+        return df.repartition(*by)
+    return df.repartition(max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task)), *by)
+
+
 @dataclass(frozen=True)
 class Chunked:
     """Rows deduplicated, tagged with their chunk and laid out by ``(key, chunk)``."""
@@ -143,15 +159,19 @@ def chunk_ordered(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
     if split:
         # Range partitions are consecutive runs of the order, cut by row
         # counts.  The cuts are sampled, hence fixed by writing the rows.
-        d = write_once(hot.repartitionByRange(math.ceil(hot_rows / rows_per_chunk), *sk, *by)
-                       .withColumn(chunk, F.spark_partition_id().cast("long")), "chunks").withColumn(is_hot, F.lit(True))
+        chunks = math.ceil(hot_rows / rows_per_chunk)
+        d = write_once(hot.repartitionByRange(chunks, *sk, *by).withColumn(chunk, F.spark_partition_id()),
+                       "chunks").withColumn(is_hot, F.lit(True))
         if cold is not None:
-            d = d.unionByName(cold.select("*", F.lit(0).cast("long").alias(chunk), F.lit(False).alias(is_hot)))
+            shared = max(1, math.ceil((rows - hot_rows) / rows_per_chunk))
+            place = F.pmod(F.hash(*sk), F.lit(shared)) + chunks
+            d = d.unionByName(cold.select("*", place.alias(chunk), F.lit(False).alias(is_hot)))
+            chunks += shared
+        d = d.repartitionById(chunks, F.col(chunk))
     else:
-        d = d.select("*", F.lit(0).cast("long").alias(chunk), F.lit(False).alias(is_hot))
-    part = [*sk, chunk] if split else list(sk)
-    if part:
-        d = d.repartition(*part)
+        d = d.select("*", F.lit(0).alias(chunk), F.lit(False).alias(is_hot))
+        if sk:
+            d = lay_out(d, sk, rows, rows_per_chunk)
     if dedupe_on:
         # Copies are equal in every column, so a distinct inside the layout
         # keeps one of each: a hash aggregate on the row, no extra shuffle.
@@ -201,7 +221,7 @@ def with_carry(ch: Chunked, specs: Sequence[tuple[str, Column, str]],
             m = F.lag(c).over(w)
         merged.append(m.alias(n))
     prefix = summary.select(*ch.part, *merged)
-    return src.join(prefix, on=ch.part, how="left")
+    return src.join(F.broadcast(prefix), on=ch.part, how="left")  # one row per chunk
 
 
 def plus(a: Column | str, b: Column | str) -> Column:
