@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from helpers import readings
-from tidemark.operators import partitioning, scan, udfs
+from tidemark.operators import partitioning, scan, udfs, windows
 from tidemark.operators.running import running_histogram
 from tidemark.operators.scan import chunk_ordered
 from tidemark.plans import topics
@@ -58,7 +58,8 @@ def test_tasks_hold_about_one_chunk_of_rows(spark, monkeypatch):
     df = readings(spark, [("hot", i, 1) for i in range(1500)] + [(f"s{i % 250}", i, 1) for i in range(1500)])
     for rows in (chunk_ordered(df, ["id"], ["arrival_time", "seq"], dedupe_on="seq").df,
                  chunk_ordered(df, [], ["arrival_time", "seq"], dedupe_on="seq").df,
-                 chunk_ordered(df.where("id != 'hot'"), ["id"], ["arrival_time", "seq"], dedupe_on="seq").df):
+                 chunk_ordered(df.where("id != 'hot'"), ["id"], ["arrival_time", "seq"], dedupe_on="seq").df,
+                 windows._one_per_seq(df, df.columns, "seq")):
         sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
         assert sum(sizes) in (1500, 3000) and max(sizes) <= 250
 

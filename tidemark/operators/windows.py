@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.running import ARRIVAL_ORDER, running_count
-from tidemark.operators.scan import INTERNAL, chunk_ordered, with_carry
+from tidemark.operators.scan import INTERNAL, chunk_ordered, lay_out, with_carry
 
 
 def _col(c: Column | str) -> Column:
@@ -30,7 +30,7 @@ def window_column(time: Column | str, size: str, slide: str | None = None) -> Co
 def _one_per_seq(df: DataFrame, layout: Sequence[str], dedupe_on: str | None) -> DataFrame:
     if not dedupe_on:
         return df
-    return df.repartition(*layout).distinct()
+    return lay_out(df, layout, df.count()).distinct()
 
 
 def window_agg(df: DataFrame, keys: Sequence[str], time: Column | str, size: str,
@@ -45,7 +45,7 @@ def window_agg(df: DataFrame, keys: Sequence[str], time: Column | str, size: str
         # Overlapping windows copy every row several times: remove copies of
         # a record first (one shuffle of the rows), then let the window
         # aggregate combine partial counts before its own shuffle.
-        df = df.distinct()
+        df = _one_per_seq(df, df.columns, dedupe_on)
     d = df.select("*", window_column(time, size, slide).alias(f"{INTERNAL}w"))
     d = d.select("*", F.col(f"{INTERNAL}w.start").alias("window_start"),
                  F.col(f"{INTERNAL}w.end").alias("window_end")).drop(f"{INTERNAL}w")
@@ -64,7 +64,7 @@ def window_all_agg(df: DataFrame, time: Column | str, size: str, *, value: str =
     One window gathers every key's rows, so copies are removed by ``seq``
     first and the window counts are then pre-aggregated on the map side.
     """
-    d = df.distinct() if dedupe_on else df
+    d = _one_per_seq(df, df.columns, dedupe_on)
     w = window_column(time, size)
     return (d.groupBy(w.alias("w"))
             .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(value).cast("long")).alias("vc_sum"))
@@ -194,7 +194,7 @@ def global_agg(df: DataFrame, key: str, *, value: str = "vc", dedupe_on: str | N
     is then pre-combined per partition, so a hot key costs no more than a
     cold one.
     """
-    d = df.distinct() if dedupe_on else df
+    d = _one_per_seq(df, df.columns, dedupe_on)
     return d.groupBy(key).agg(F.count(F.lit(1)).alias("n"),
                               F.sum(F.col(value).cast("long")).alias("vc_sum"),
                               F.max(value).alias("vc_max"))
