@@ -3,7 +3,10 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.llm import near_copies
 
@@ -82,3 +85,11 @@ def test_one_of_each_group_stays(documents, clashing):
     assert out.columns == docs.columns
     assert sorted(str(r.doc_id) for r in out.collect()) == ["2", "9", "9", "None"]
     assert near_copies.drop_near_copies(documents([])).count() == 0
+
+
+def test_common_grams_are_counted_in_all_documents(documents):
+    texts = [f"only{i} in{i} one{i}" for i in range(5000)] + ["shared by ten"] * 10 + ["shared by nine"] * 9
+    docs = documents([(i, text) for i, text in enumerate(texts)]).select(F.col("doc_id").alias("id"), "text").repartition(3)
+    common = near_copies.common_places(near_copies.sketch_sets(docs, 3).where("part is not null").select("part", "having"), 10)
+    place = near_copies.gram_places(next(near_copies.gram_sets(pa.array(["shared by ten"]), 3)))
+    assert np.flatnonzero(common).tolist() == place.tolist()

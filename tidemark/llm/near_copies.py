@@ -44,8 +44,9 @@ SPARE_GROUPS = 1.5
 LEAST_GROUPS = 64
 CENTRES = 8
 COMPARED_AT_ONCE = 8192
-SAMPLED_DOCUMENTS = 2048
-COMMON_GRAMS = 1 << 17
+GRAM_PLACES = 1 << 21
+PLACES_IN_ROW = 1 << 16
+COMMON_IN = 700
 REMEMBERED_SETS = 1 << 18
 
 
@@ -63,6 +64,11 @@ def gram_sets(texts: pa.Array, words_per_gram: int) -> Iterator[np.ndarray]:
             yield np.unique(grams)
 
 
+def gram_places(grams: np.ndarray) -> np.ndarray:
+    """The place of each gram in a table of ``GRAM_PLACES`` counts."""
+    return (grams >> np.uint64(65 - GRAM_PLACES.bit_length())).astype(np.int64)
+
+
 @dataclass(frozen=True)
 class BlockSize:
     """How many sets are compared at once, and how many elements they may have together."""
@@ -94,8 +100,9 @@ class Band:
 class ParitySketcher:
     """Join keys of sets: some groups for each band in which a similar set could be.
 
-    ``common`` holds sorted grams that many documents have.  It decides which
-    groups are joined, not which pairs are found.
+    ``common`` tells for each place of :func:`gram_places` whether many
+    documents have grams there.  It decides which groups are joined, not which
+    pairs are found.
     """
 
     def __init__(self, percent: int, common: np.ndarray):
@@ -119,9 +126,7 @@ class ParitySketcher:
         if not len(grams):
             return np.zeros(0, np.uint64)
         smallest = -(-len(grams) * self.percent // 100)
-        rare = np.ones(len(grams), np.int64)
-        if len(self.common):
-            rare -= self.common[np.searchsorted(self.common, grams).clip(max=len(self.common) - 1)] == grams
+        rare = 1 - self.common[gram_places(grams)].astype(np.int64)
         elements = mix(grams + np.uint64(99))
         bands = self.bands[self.band(smallest).number:self.band(len(grams)).number + 1]
         # Without a difference similar sets are equal, and need no join.
@@ -178,8 +183,15 @@ def sketch_links(sizes: np.ndarray, sketches: list[np.ndarray], percent: int) ->
 
 
 def sketch_sets(docs: DataFrame, words_per_gram: int) -> DataFrame:
-    """``id, n_shingles, one, other`` (a 128-bit digest of the set) and its ``sketch``, for every row of ``id, text``."""
+    """``id, n_shingles, one, other`` (a 128-bit digest of the set) and its ``sketch``, for every row of ``id, text``.
+
+    Further rows, those with a ``part``, count the documents that have grams in
+    each place: one row per task and ``PLACES_IN_ROW`` places.
+    """
+    names = ["id", "n_shingles", "one", "other", "sketch", "part", "having"]
+
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        having = np.zeros(GRAM_PLACES, np.uint32)
         for batch in batches:
             sizes, ones, others, sketches = [], [], [], []
             for grams in gram_sets(batch.column(1), words_per_gram):
@@ -187,26 +199,33 @@ def sketch_sets(docs: DataFrame, words_per_gram: int) -> DataFrame:
                 ones.append(np.add.reduce(mix(grams + np.uint64(7))))
                 others.append(np.bitwise_xor.reduce(mix(grams + np.uint64(8))))
                 sketches.append(bit_sketch(grams).tobytes() if len(grams) else None)
+                having[gram_places(grams)] += 1
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array(sizes, pa.int64()),
                 pa.array(np.array(ones, np.uint64).view(np.int64)), pa.array(np.array(others, np.uint64).view(np.int64)),
-                pa.array(sketches, pa.binary())], ["id", "n_shingles", "one", "other", "sketch"])
+                pa.array(sketches, pa.binary()), pa.nulls(len(sizes), pa.int32()), pa.nulls(len(sizes), pa.binary())], names)
+        if having.any():
+            counts = [c.astype(np.min_scalar_type(c.max())).tobytes() for c in having.reshape(-1, PLACES_IN_ROW)]
+            yield pa.RecordBatch.from_arrays([
+                *[pa.nulls(len(counts), pa.int64())] * 4, pa.nulls(len(counts), pa.binary()),
+                pa.array(range(len(counts)), pa.int32()), pa.array(counts, pa.binary())], names)
 
-    return docs.mapInArrow(sketch, "id long, n_shingles long, one long, other long, sketch binary")
+    return docs.mapInArrow(sketch, "id long, n_shingles long, one long, other long, sketch binary, part int, having binary")
 
 
-def common_grams(docs: DataFrame, words_per_gram: int) -> np.ndarray:
-    """Grams that at least three of a bounded sample of documents have, the most frequent ones."""
-    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for own in gram_sets(batch.column(1), words_per_gram):
-                yield pa.RecordBatch.from_arrays([pa.array(own.view(np.int64))], ["gram"])
+def common_places(counts: DataFrame, least: float) -> np.ndarray:
+    """Whether at least ``least`` documents have grams in a place, for every place; ``counts`` has ``part, having``."""
+    def add(rows: pa.Table) -> pa.Table:
+        total = np.zeros(PLACES_IN_ROW, np.int64)
+        for having in rows.column("having"):
+            own = having.as_buffer()
+            total += np.frombuffer(own, f"u{own.size // PLACES_IN_ROW}")
+        return pa.table({"part": rows.column("part")[:1], "common": pa.array([(total >= least).tobytes()], pa.binary())})
 
-    share_read = min(1.0, SAMPLED_DOCUMENTS / max(1, docs.count()))
-    sample = docs.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share_read * (1 << 20))
-    found = (sample.mapInArrow(grams, "gram long").groupBy("gram").count().where("count > 2")
-             .orderBy(F.desc("count"), "gram").limit(COMMON_GRAMS).select("gram").toPandas())
-    return np.sort(found["gram"].to_numpy(np.int64).view(np.uint64))
+    common = np.zeros((GRAM_PLACES // PLACES_IN_ROW, PLACES_IN_ROW), bool)
+    for part, own in counts.groupBy("part").applyInArrow(add, "part int, common binary").collect():
+        common[part] = np.frombuffer(own, bool)
+    return common.ravel()
 
 
 def join_keys(docs: DataFrame, words_per_gram: int, percent: int, common: Broadcast) -> DataFrame:
@@ -411,7 +430,8 @@ def find_near_copies(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "te
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
-    sets = store(sketch_sets(texts, words_per_gram), "sets")
+    sketched = store(sketch_sets(texts, words_per_gram), "sets")
+    sets = sketched.where("part is null").drop("part", "having")
     usable = sets.where("n_shingles > 0 and id is not null")
     texts = texts.where("text is not null and id is not null")
 
@@ -423,7 +443,10 @@ def find_near_copies(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "te
         several, (F.col("one") == F.col("a")) & (F.col("other") == F.col("b")) & (F.col("n_shingles") == F.col("n")))
         .where("id != first").select("id", "first"), "copies")
 
-    common = share(spark, common_grams(texts, words_per_gram))
+    # Common are grams that one document in COMMON_IN has; places that unrelated grams fill are not.
+    documents, grams = sets.agg(F.count("n_shingles"), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
+    least = max(3, documents / COMMON_IN, 4 * grams / GRAM_PLACES)
+    common = share(spark, common_places(sketched.where("part is not null").select("part", "having"), least))
     keys = join_keys(texts, words_per_gram, percent, common)
     clusters = candidate_clusters(classes.select(F.col("one").alias("node"), "n_shingles", "sketch"), keys, percent)
     clusters = clusters.select(F.col("id").alias("one"), F.col("component").alias("cluster"), "weight")
