@@ -64,6 +64,19 @@ def test_tasks_hold_about_one_chunk_of_rows(spark, monkeypatch):
         assert sum(sizes) in (1500, 3000) and max(sizes) <= 250
 
 
+def test_keys_of_nearly_a_chunk_do_not_meet_in_one_task(spark):
+    sizes = [90] * 20 + [40] * 20 + [5] * 40
+    cold = [(f"s{k}", i, 1) for k, n in enumerate(sizes) for i in range(n)]
+    for rows in (cold, cold + [("hot", i, 1) for i in range(500)]):
+        ch = chunk_ordered(readings(spark, rows), ["id"], ["arrival_time", "seq"], dedupe_on="seq", rows_per_chunk=100)
+        held = ch.df.where("id != 'hot'").groupBy(F.spark_partition_id().alias("task"), "id").count().collect()
+        assert len(held) == len(sizes)
+        tasks = Counter()
+        for r in held:
+            tasks[r["task"]] += r["count"]
+        assert sum(tasks.values()) == sum(sizes) and max(tasks.values()) <= 150
+
+
 def test_histogram_is_the_same_when_split(spark):
     df = readings(spark, [("a", 1, v) for v in (3, 3, None, 5, 3, 7, None, None, 5, 3)] + [("b", 1, 3), (None, 1, 4), (None, 1, 4), (None, 1, 5)])
     whole, split = ([(r["seq"], r["histogram"]) for r in running_histogram(df, "id", "vc", rows_per_chunk=n).orderBy("seq").collect()] for n in (100, 2))

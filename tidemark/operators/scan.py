@@ -18,7 +18,9 @@ keys stay whole.  The scan then runs in two levels:
 
 A task sorts and deduplicates the rows laid out to it in memory, so every chunk
 has a partition of its own and the cold keys share as many as they have runs of
-``rows_per_chunk`` rows: larger inputs get more tasks, not larger ones.
+``rows_per_chunk`` rows: larger inputs get more tasks, not larger ones.  Cold
+keys with a sizeable part of a chunk are packed by their row counts, as hashing
+would put several of them into one task; only small keys are hashed.
 
 Hot rows are written once with their chunk numbers: the rows and the summary
 then agree on the cuts, and each reads only the columns that it needs.  When no
@@ -43,6 +45,7 @@ from tidemark.session import write_once
 
 DEFAULT_ROWS_PER_CHUNK = 500_000
 MIN_GLOBAL_CHUNK_ROWS = 100_000
+SMALL_KEYS_PER_SHARE = 16  # a key that fits a share this often is small
 
 INTERNAL = "__"  # prefix of helper columns, dropped by :func:`public`
 
@@ -82,16 +85,16 @@ def key_surrogates(df: DataFrame, keys: Sequence[str], prefix: str = "__key"
     return df.select("*", *cols), names
 
 
-def lay_out(df: DataFrame, by: Sequence[str], rows: int, rows_per_task: int | None = None) -> DataFrame:
-    """Bring equal values of ``by`` together, in about ``rows_per_task`` of the ``rows`` rows of ``df`` to a task.
+def lay_out(df: DataFrame, by: Sequence[str], rows: int) -> DataFrame:
+    """Bring equal values of ``by`` together, in about a chunk of the ``rows`` rows of ``df`` to a task.
 
     Spark sizes shuffle partitions by their compressed bytes, which for narrow
     rows means millions of them in one task.  A stated number stays as it is.
     """
-    rows_per_task = rows_per_task or DEFAULT_ROWS_PER_CHUNK
-    if rows <= rows_per_task:
+    if rows <= DEFAULT_ROWS_PER_CHUNK:
         return df.repartition(*by)
-    return df.repartition(max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task)), *by)
+    tasks = math.ceil(rows / DEFAULT_ROWS_PER_CHUNK)
+    return df.repartition(max(df.sparkSession.sparkContext.defaultParallelism, tasks), *by)
 
 
 @dataclass(frozen=True)
@@ -101,14 +104,15 @@ class Chunked:
     df: DataFrame
     keys: tuple[str, ...]
     order: tuple[Column, ...]
-    split: bool
+    split: bool  # some key has several chunks
+    numbered: bool  # partitions follow the chunk column
 
     @property
     def part(self) -> list[str]:
-        # Unsplit inputs are laid out by key alone: a constant chunk column
-        # would be folded away by the optimizer and the layout would no longer
-        # match the windows' partitioning, costing extra shuffles.
-        return [*self.keys, f"{INTERNAL}chunk"] if self.split else list(self.keys)
+        # Inputs that fit one chunk are laid out by key alone: a constant chunk
+        # column would be folded away by the optimizer and the layout would no
+        # longer match the windows' partitioning, costing extra shuffles.
+        return [*self.keys, f"{INTERNAL}chunk"] if self.numbered else list(self.keys)
 
     def window(self) -> WindowSpec:
         return Window.partitionBy(*self.part).orderBy(*self.order)
@@ -127,6 +131,22 @@ def _order_cols(order: Sequence[str | Column]) -> tuple[Column, ...]:
     return tuple(F.col(c) if isinstance(c, str) else c for c in order)
 
 
+def _large_keys(df: DataFrame, keys: Sequence[str], rows_per_chunk: int, rows_per_share: int) -> DataFrame:
+    """Row count ``__n`` of every key that isn't small, and the ``__share`` that holds it (null: too large for one).
+
+    Keys above half a share have one to themselves, the others fill the
+    following ones in turn, so none has more than one and a half chunks of rows.
+    """
+    n = F.col(f"{INTERNAL}n")
+    counts = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias(f"{INTERNAL}n"))
+              .where(n > rows_per_share // SMALL_KEYS_PER_SHARE))
+    room = F.when(n > rows_per_chunk, 0).when(n > rows_per_share / 2, rows_per_share).otherwise(n)
+    # At most SMALL_KEYS_PER_SHARE keys per rows_per_share input rows are put in one order.
+    before = F.sum(room).over(Window.orderBy(n.desc(), *keys).rowsBetween(Window.unboundedPreceding, -1))
+    share = F.floor(F.coalesce(before, F.lit(0)) / rows_per_share).cast("int")
+    return counts.select(*keys, n, F.when(n <= rows_per_chunk, share).alias(f"{INTERNAL}share"))
+
+
 def chunk_ordered(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], *,
                   dedupe_on: Sequence[str] | str | None = None,
                   rows_per_chunk: int | None = None) -> Chunked:
@@ -149,34 +169,41 @@ def chunk_ordered(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
         rows_per_chunk = min(rows_per_chunk, max(MIN_GLOBAL_CHUNK_ROWS, math.ceil(rows / tasks)))
         hot_rows = rows if rows > rows_per_chunk else 0
     elif rows > rows_per_chunk:
-        n = f"{INTERNAL}n"
-        # At most one key per rows_per_chunk input rows.
-        hot_keys = write_once(d.groupBy(*sk).agg(F.count(F.lit(1)).alias(n)).where(F.col(n) > rows_per_chunk), "hot-keys")
-        hot_rows = hot_keys.agg(F.sum(n)).first()[0] or 0
-        hot = d.join(hot_keys.drop(n), on=sk, how="left_semi")
-        cold = d.join(hot_keys.drop(n), on=sk, how="left_anti")
-    split = hot_rows > 0
-    if split:
-        # Range partitions are consecutive runs of the order, cut by row
-        # counts.  The cuts are sampled, hence fixed by writing the rows.
+        n, share = F.col(f"{INTERNAL}n"), F.col(f"{INTERNAL}share")
+        # Cold keys share partitions of at most rows_per_chunk rows, and as many as the cluster runs tasks at once.
+        rows_per_share = min(rows_per_chunk, math.ceil(rows / d.sparkSession.sparkContext.defaultParallelism))
+        large = write_once(_large_keys(d, sk, rows_per_chunk, rows_per_share), "large-keys")
+        hot_rows, large_rows, shares = large.agg(
+            F.coalesce(F.sum(F.when(share.isNull(), n)), F.lit(0)), F.coalesce(F.sum(n), F.lit(0)),
+            F.coalesce(F.max(share) + 1, F.lit(0))).first()
+        placed = d.join(F.broadcast(large), on=sk, how="left")
+        hot = placed.where(share.isNull() & n.isNotNull()).select(*d.columns)
+        small = max(1, math.ceil((rows - large_rows) / rows_per_share))
+        cold = placed.where(share.isNotNull() | n.isNull()).select(
+            *d.columns, F.coalesce(share, F.pmod(F.hash(*sk), F.lit(small)) + shares).alias(chunk), F.lit(False).alias(is_hot))
+    split, numbered = hot_rows > 0, hot_rows > 0 or cold is not None
+    if numbered:
         chunks = math.ceil(hot_rows / rows_per_chunk)
-        d = write_once(hot.repartitionByRange(chunks, *sk, *by).withColumn(chunk, F.spark_partition_id()),
-                       "chunks").withColumn(is_hot, F.lit(True))
         if cold is not None:
-            shared = max(1, math.ceil((rows - hot_rows) / rows_per_chunk))
-            place = F.pmod(F.hash(*sk), F.lit(shared)) + chunks
-            d = d.unionByName(cold.select("*", place.alias(chunk), F.lit(False).alias(is_hot)))
-            chunks += shared
+            d = cold.withColumn(chunk, F.col(chunk) + chunks)
+        if split:
+            # Range partitions are consecutive runs of the order, cut by row
+            # counts.  The cuts are sampled, hence fixed by writing the rows.
+            cut = write_once(hot.repartitionByRange(chunks, *sk, *by).withColumn(chunk, F.spark_partition_id()),
+                             "chunks").withColumn(is_hot, F.lit(True))
+            d = cut if cold is None else cut.unionByName(d)
+        if cold is not None:
+            chunks += shares + small
         d = d.repartitionById(chunks, F.col(chunk))
     else:
         d = d.select("*", F.lit(0).alias(chunk), F.lit(False).alias(is_hot))
         if sk:
-            d = lay_out(d, sk, rows, rows_per_chunk)
+            d = d.repartition(*sk)
     if dedupe_on:
         # Copies are equal in every column, so a distinct inside the layout
         # keeps one of each: a hash aggregate on the row, no extra shuffle.
         d = d.distinct()
-    return Chunked(d, tuple(sk), by, split)
+    return Chunked(d, tuple(sk), by, split, numbered)
 
 
 _MERGES = ("sum", "max", "min", "first", "last")
