@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from helpers import readings
-from tidemark.operators import partitioning, scan, udfs, windows
+from tidemark.operators import partitioning, running, scan, udfs, windows
 from tidemark.operators.running import running_histogram
 from tidemark.operators.scan import chunk_ordered
 from tidemark.plans import topics
@@ -118,3 +118,16 @@ def test_join_cuts_hot_keys_into_a_grid(spark):
         out = salted_join(a, b, "id", left_id="left_seq", right_id="right_seq", pairs_per_task=pairs_per_task)
         assert sorted(out.columns) == ["id", "left_seq", "right_seq"]
         assert sorted((r.left_seq, r.right_seq) for r in out.collect()) == want
+
+
+def test_results_of_scans_are_grouped_in_tasks_of_about_one_chunk(spark, monkeypatch):
+    monkeypatch.setattr(scan, "DEFAULT_ROWS_PER_CHUNK", 100)
+    # Every reading is a window and a session of its own; every second one changes how many sensors are high.
+    df = readings(spark, [(f"s{i % 40}", 100 * i, 20 * (i // 40 % 2), 100 * i) for i in range(4000)])
+    ch, rows = running.scan_previous(df)
+    jobs = {
+        "high and low": scan.group_chunks(ch, rows, ["arrival_time"], [("n", F.count("*"), "sum")]),
+    }
+    for name, out in jobs.items():
+        sizes = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 4000 and max(sizes) <= 200, name

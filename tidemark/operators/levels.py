@@ -7,7 +7,9 @@ from bisect import bisect_left
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.running import previous_value, running_total
+from tidemark.operators.running import running_total, scan_previous
+from tidemark.operators.scan import group_chunks
+from tidemark.session import write_once
 
 
 def high_at_once(df: DataFrame, level: int = 10, **scan) -> DataFrame:
@@ -15,11 +17,12 @@ def high_at_once(df: DataFrame, level: int = 10, **scan) -> DataFrame:
 
     A sensor is high from a reading above ``level`` until its next reading
     that isn't.  Only the changes, summed per instant, are put in one order.
+    They are written once, as the order is found in several passes.
     """
-    rows = previous_value(df.where("id is not null and vc is not null"), **scan)
+    ch, rows = scan_previous(df.where("id is not null and vc is not null"), **scan)
     now, before = F.col("vc") > level, F.coalesce(F.col("prev_vc") > level, F.lit(False))
-    changes = (rows.where(now != before).groupBy("arrival_time")
-               .agg(F.sum(F.when(now, 1).otherwise(-1)).alias("change")).where("change != 0"))
+    changes = group_chunks(ch, rows.where(now != before), ["arrival_time"], [("change", F.sum(F.when(now, 1).otherwise(-1)), "sum")])
+    changes = write_once(changes.where("change != 0"), "changes")
     total = running_total(changes, [], "change", name="n_high", order=("arrival_time",), dedupe_on=None, **scan)
     return total.select(F.col("arrival_time").alias("changed_at"), "n_high")
 

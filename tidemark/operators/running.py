@@ -190,6 +190,15 @@ def previous_value(df: DataFrame, key: str = "id", value: str = "vc", *, first_d
     previous value is forgotten (null) unless this row arrived less than that
     long after the previous row, measured on ``time_col``.
     """
+    return public(scan_previous(df, key, value, first_default=first_default, name=name, order=order, time_col=time_col,
+                                dedupe_on=dedupe_on, rows_per_chunk=rows_per_chunk, ttl_seconds=ttl_seconds)[1])
+
+
+def scan_previous(df: DataFrame, key: str = "id", value: str = "vc", *, first_default=None,
+                  name: str = "prev_vc", order=ARRIVAL_ORDER, time_col: str = "arrival_time",
+                  dedupe_on="seq", rows_per_chunk: int | None = None,
+                  ttl_seconds: float | None = None) -> tuple[Chunked, DataFrame]:
+    """:func:`previous_value` before its layout is dropped, to aggregate the rows where they lie."""
     ch = _chunks(df, key, order, dedupe_on, rows_per_chunk)
     t = F.unix_micros(F.col(time_col))
     rec = F.struct(F.col(value).alias("v"), t.alias("t"))
@@ -203,7 +212,7 @@ def previous_value(df: DataFrame, key: str = "id", value: str = "vc", *, first_d
     else:
         dflt = F.lit(first_default).cast(df.schema[value].dataType)
         out = F.when(p.isNull(), dflt).otherwise(p["v"])
-    return public(d.withColumn(name, out))
+    return ch, d.withColumn(name, out)
 
 
 def previous_time(df: DataFrame, key: str | Sequence[str], *, name: str = "prev_time",

@@ -106,6 +106,7 @@ class Chunked:
     order: tuple[Column, ...]
     split: bool  # some key has several chunks
     numbered: bool  # partitions follow the chunk column
+    rows: int  # copies included
 
     @property
     def part(self) -> list[str]:
@@ -203,7 +204,7 @@ def chunk_ordered(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
         # Copies are equal in every column, so a distinct inside the layout
         # keeps one of each: a hash aggregate on the row, no extra shuffle.
         d = d.distinct()
-    return Chunked(d, tuple(sk), by, split, numbered)
+    return Chunked(d, tuple(sk), by, split, numbered, rows)
 
 
 _MERGES = ("sum", "max", "min", "first", "last")
@@ -251,6 +252,23 @@ def with_carry(ch: Chunked, specs: Sequence[tuple[str, Column, str]],
     return src.join(F.broadcast(prefix), on=ch.part, how="left")  # one row per chunk
 
 
+def group_chunks(ch: Chunked, source: DataFrame, by: Sequence[str], specs: Sequence[tuple[str, Column, str]], *,
+                 together: Sequence[str] | None = None) -> DataFrame:
+    """Aggregate ``source``, scanned rows that keep the layout columns of ``ch``, per ``by``.
+
+    ``specs`` are those of :func:`with_carry`, merged with ``sum``, ``max`` or
+    ``min``.  Each chunk is aggregated where it lies, so a group with very many
+    rows leaves one result per chunk.  These results are then merged in about a
+    chunk of them to a task.  Groups that are equal in ``together`` (default
+    ``by``) stay in one task.
+    """
+    if not ch.numbered:
+        return source.groupBy(*by).agg(*[e.alias(n) for n, e, _ in specs])
+    parts = source.groupBy(f"{INTERNAL}chunk", *by).agg(*[e.alias(n) for n, e, _ in specs])
+    merges = {"sum": F.sum, "max": F.max, "min": F.min}
+    return lay_out(parts, together or by, ch.rows).groupBy(*by).agg(*[merges[m](n).alias(n) for n, _, m in specs])
+
+
 def plus(a: Column | str, b: Column | str) -> Column:
     """Null-tolerant sum: the sum when both are set, else whichever is set."""
     a = F.col(a) if isinstance(a, str) else a
