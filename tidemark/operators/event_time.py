@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.running import ARRIVAL_ORDER
-from tidemark.operators.scan import INTERNAL, chunk_ordered, public, with_carry
+from tidemark.operators.scan import INTERNAL, Chunked, chunk_ordered, group_chunks, public, with_carry
 
 ON_TIME, LATE, TOO_LATE = "on_time", "late", "too_late"
 
@@ -40,13 +40,20 @@ def with_watermark(df: DataFrame, *, ts: str = "ts", delay_ms: int = 3000,
     Both columns are null for the first row, unless ``seen_before`` gives the
     largest ``ts`` of rows that arrived before all of ``df``.
     """
+    return public(_scan_watermark(df, ts=ts, delay_ms=delay_ms, order=order, dedupe_on=dedupe_on,
+                                  rows_per_chunk=rows_per_chunk, seen_before=seen_before)[1])
+
+
+def _scan_watermark(df: DataFrame, *, ts: str = "ts", delay_ms: int = 3000, order: Sequence[str] = ARRIVAL_ORDER,
+                    dedupe_on="seq", rows_per_chunk: int | None = None,
+                    seen_before: int | None = None) -> tuple[Chunked, DataFrame]:
+    """:func:`with_watermark` before its layout is dropped, to aggregate the rows where they lie."""
     ch = chunk_ordered(df.where(F.col(ts).isNotNull()), [], order,
                        dedupe_on=dedupe_on, rows_per_chunk=rows_per_chunk)
     carry = f"{INTERNAL}c_max"
     d = with_carry(ch, [(carry, F.max(ts), "max")])
     d = d.withColumn("max_seen", F.greatest(F.max(ts).over(ch.before()), F.col(carry), F.lit(seen_before).cast("long")))
-    d = d.withColumn("watermark_ms", F.col("max_seen") * 1000 - F.lit(delay_ms) - 1)
-    return public(d)
+    return ch, d.withColumn("watermark_ms", F.col("max_seen") * 1000 - F.lit(delay_ms) - 1)
 
 
 def lateness_class(watermark_ms: Column, window_end_ms: Column, lateness_ms: int) -> Column:
@@ -174,8 +181,9 @@ def delays_needed(df: DataFrame, key: str = "id", *, ts: str = "ts", size_s: int
     """
     start = tumbling_start(F.col(ts), size_s)
     needed = F.greatest(F.col("max_seen") - start - size_s + 1, F.lit(0).cast("long"))
-    counts = (with_watermark(df, ts=ts, **scan).groupBy(key, start.alias("start"), needed.alias("delay"))
-              .agg(F.count(F.lit(1)).alias("n")))
+    ch, d = _scan_watermark(df, ts=ts, **scan)
+    counts = group_chunks(ch, d.withColumns({"start": start, "delay": needed}), [key, "start", "delay"],
+                          [("n", F.count(F.lit(1)), "sum")], together=[key, "start"])
     longest = F.max("delay").over(Window.partitionBy(key, "start"))
     totals = (counts.withColumn("completes", (F.col("delay") == longest).cast("long")).groupBy("delay")
               .agg(F.sum("n").alias("n"), F.sum("completes").alias("completes")))
