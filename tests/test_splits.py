@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from helpers import readings
-from tidemark.operators import partitioning, running, scan, udfs, windows
+from tidemark.operators import event_time, partitioning, running, scan, udfs, windows
 from tidemark.operators.running import running_histogram
 from tidemark.operators.scan import chunk_ordered
 from tidemark.plans import topics
@@ -126,6 +126,7 @@ def test_results_of_scans_are_grouped_in_tasks_of_about_one_chunk(spark, monkeyp
     df = readings(spark, [(f"s{i % 40}", 100 * i, 20 * (i // 40 % 2), 100 * i) for i in range(4000)])
     ch, rows = running.scan_previous(df)
     jobs = {
+        "lateness_summary": event_time.lateness_counts(df),
         "high and low": scan.group_chunks(ch, rows, ["arrival_time"], [("n", F.count("*"), "sum")]),
     }
     for name, out in jobs.items():

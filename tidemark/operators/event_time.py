@@ -72,11 +72,16 @@ def tumbling_start(ts: Column, size_s: int) -> Column:
 def classify_lateness(df: DataFrame, *, ts: str = "ts", size_s: int = 10,
                       delay_ms: int = 3000, lateness_ms: int = 2000, **scan) -> DataFrame:
     """Tag each row with its tumbling window and its lateness ``class``."""
-    d = with_watermark(df, ts=ts, delay_ms=delay_ms, **scan)
+    return public(_scan_lateness(df, ts=ts, size_s=size_s, delay_ms=delay_ms, lateness_ms=lateness_ms, **scan)[1])
+
+
+def _scan_lateness(df: DataFrame, *, ts: str = "ts", size_s: int = 10, delay_ms: int = 3000,
+                   lateness_ms: int = 2000, **scan) -> tuple[Chunked, DataFrame]:
+    ch, d = _scan_watermark(df, ts=ts, delay_ms=delay_ms, **scan)
     start = tumbling_start(F.col(ts), size_s)
     d = d.withColumn("window_start", F.timestamp_seconds(start))
     end_ms = (start + size_s) * 1000
-    return d.withColumn("class", lateness_class(F.col("watermark_ms"), end_ms, lateness_ms))
+    return ch, d.withColumn("class", lateness_class(F.col("watermark_ms"), end_ms, lateness_ms))
 
 
 def count_on_time(df: DataFrame, key: str = "id", *, ts: str = "ts", size_s: int = 10,
@@ -97,11 +102,9 @@ def count_on_time(df: DataFrame, key: str = "id", *, ts: str = "ts", size_s: int
 
 def lateness_counts(df: DataFrame, key: str = "id", **kw) -> DataFrame:
     """Per key and window, how many rows were on time, late and too late."""
-    d = classify_lateness(df, **kw)
-    return d.groupBy(key, "window_start").agg(
-        F.count(F.when(F.col("class") == ON_TIME, 1)).alias("n_on_time"),
-        F.count(F.when(F.col("class") == LATE, 1)).alias("n_late"),
-        F.count(F.when(F.col("class") == TOO_LATE, 1)).alias("n_too_late"))
+    ch, d = _scan_lateness(df, **kw)
+    return group_chunks(ch, d, [key, "window_start"], [
+        (f"n_{c}", F.count(F.when(F.col("class") == c, 1)), "sum") for c in (ON_TIME, LATE, TOO_LATE)])
 
 
 def allowed_lateness_firings(df: DataFrame, key: str = "id", value: str = "vc", *,
