@@ -126,6 +126,7 @@ def test_results_of_scans_are_grouped_in_tasks_of_about_one_chunk(spark, monkeyp
     df = readings(spark, [(f"s{i % 40}", 100 * i, 20 * (i // 40 % 2), 100 * i) for i in range(4000)])
     ch, rows = running.scan_previous(df)
     jobs = {
+        "window_session": windows.sessions(df, "id", "arrival_time", 5),
         "lateness_summary": event_time.lateness_counts(df),
         "high and low": scan.group_chunks(ch, rows, ["arrival_time"], [("n", F.count("*"), "sum")]),
     }

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.running import ARRIVAL_ORDER, running_count
-from tidemark.operators.scan import INTERNAL, chunk_ordered, lay_out, with_carry
+from tidemark.operators.scan import INTERNAL, chunk_ordered, group_chunks, lay_out, with_carry
 
 
 def _col(c: Column | str) -> Column:
@@ -97,9 +97,9 @@ def sessions(df: DataFrame, key: str, time: str, gap_seconds: float, *, value: s
     row and ends at its last row plus the gap.  Built as an ordered scan: a
     row opens a session when the key's previous row is more than the gap
     before it, the session number is the running count of such rows, and the
-    sessions are then aggregated with map-side pre-aggregation.  A busy key
-    is split into chunks like any other ordered scan, so no task ever holds
-    all of one key's rows.
+    sessions are then aggregated chunk by chunk.  A busy key is split into
+    chunks like any other ordered scan, so no task ever holds all of one key's
+    rows.
     """
     ch = chunk_ordered(df, [key], order, dedupe_on=dedupe_on, rows_per_chunk=rows_per_chunk)
     t = F.unix_micros(F.col(time))
@@ -111,9 +111,9 @@ def sessions(df: DataFrame, key: str, time: str, gap_seconds: float, *, value: s
     cs = f"{INTERNAL}c_opened"
     d = with_carry(ch, [(cs, F.sum(f"{INTERNAL}open"), "sum")], source=d)
     d = d.withColumn("session", F.sum(f"{INTERNAL}open").over(ch.running()) + F.coalesce(F.col(cs), F.lit(0)))
-    out = (d.groupBy(key, "session")
-           .agg(F.min(time).alias("session_start"), F.max(time).alias(f"{INTERNAL}last"),
-                F.count(F.lit(1)).alias("n"), F.sum(F.col(value).cast("long")).alias("vc_sum")))
+    out = group_chunks(ch, d, [key, "session"], [
+        ("session_start", F.min(time), "min"), (f"{INTERNAL}last", F.max(time), "max"),
+        ("n", F.count(F.lit(1)), "sum"), ("vc_sum", F.sum(F.col(value).cast("long")), "sum")])
     end = F.timestamp_micros(F.unix_micros(F.col(f"{INTERNAL}last")) + gap_us)
     return out.select(key, "session_start", end.alias("session_end"), "n", "vc_sum")
 
