@@ -127,6 +127,7 @@ def test_results_of_scans_are_grouped_in_tasks_of_about_one_chunk(spark, monkeyp
     ch, rows = running.scan_previous(df)
     jobs = {
         "window_session": windows.sessions(df, "id", "arrival_time", 5),
+        "event_time_ordered": event_time.count_on_time(df, delay_ms=0),
         "lateness_summary": event_time.lateness_counts(df),
         "high and low": scan.group_chunks(ch, rows, ["arrival_time"], [("n", F.count("*"), "sum")]),
     }

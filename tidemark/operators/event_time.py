@@ -91,10 +91,8 @@ def count_on_time(df: DataFrame, key: str = "id", *, ts: str = "ts", size_s: int
     A row counts only if the watermark at its arrival is before its window's
     end minus 1 ms; later rows are dropped, as a streaming window would.
     """
-    d = classify_lateness(df, ts=ts, size_s=size_s, delay_ms=delay_ms, lateness_ms=0, **scan)
-    return (d.where(F.col("class") == ON_TIME)
-            .groupBy(key, "window_start")
-            .agg(F.count(F.lit(1)).alias("n"))
+    ch, d = _scan_lateness(df, ts=ts, size_s=size_s, delay_ms=delay_ms, lateness_ms=0, **scan)
+    return (group_chunks(ch, d.where(F.col("class") == ON_TIME), [key, "window_start"], [("n", F.count(F.lit(1)), "sum")])
             .select(key, "window_start",
                     (F.col("window_start") + F.make_dt_interval(secs=F.lit(size_s))).alias("window_end"),
                     "n"))
