@@ -26,9 +26,9 @@ def test_builtin_jobs_run_without_python(spark, small_dir, job):
         assert marker not in p
 
 
-def test_running_job_shuffles_once(spark, small_dir):
-    p = readings.running_total(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
-    assert p.count("Exchange hashpartitioning") == 1
+@pytest.mark.parametrize("job", [readings.running_total, readings.window_sliding, readings.window_sliding_arrival])
+def test_job_shuffles_once(spark, small_dir, job):
+    assert plan(job(spark, small_dir)).count("Exchange hashpartitioning") == 1
 
 
 def test_placement_invariants(spark, small_dir):

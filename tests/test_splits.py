@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
+import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from helpers import readings
+from helpers import T0, readings
 from tidemark.operators import event_time, partitioning, running, scan, udfs, windows
 from tidemark.operators.running import running_histogram
 from tidemark.operators.scan import chunk_ordered
@@ -64,6 +65,26 @@ def test_tasks_hold_about_one_chunk_of_rows(spark, monkeypatch):
         assert sum(sizes) in (1500, 3000) and max(sizes) <= 250
 
 
+@pytest.mark.parametrize("size, slide", [(10, 2), (5, 3), (4, 4)])
+def test_sliding_windows_across_blocks(spark, size, slide):
+    # Times at and around block edges, before 1970 too; null ids and levels, and every third reading stored twice.
+    start = -int(T0.timestamp())
+    times = [0, 0.000001, 1.999999, size * 10 - 0.000001, size * 10, size * 10 + 1, size * 11, start, start - 1, start - 0.5]
+    rows = [(ident, i, vc, t) for ident in ("a", "b", None) for i, (t, vc) in enumerate(zip(times, [1, None, 2**31 - 1] * 4))]
+    df = readings(spark, rows).select("seq", "id", "vc", "arrival_time")
+    want = {}
+    for r in df.withColumn("at", F.unix_micros("arrival_time")).collect():
+        first = r["at"] // (slide * 10**6) * slide * 10**6
+        for s in range(first, r["at"] - size * 10**6, -slide * 10**6):
+            want.setdefault((r["id"], s, s + size * 10**6), []).append(r["vc"])
+    out = windows.window_agg(df.unionByName(df.where("seq % 3 = 0")), ["id"], "arrival_time", f"{size} seconds", f"{slide} seconds")
+    assert out.columns == ["id", "window_start", "window_end", "n", "vc_sum"]
+    found = out.select("id", F.unix_micros("window_start"), F.unix_micros("window_end"), "n", "vc_sum").collect()
+    sums = {k: (len(v), sum(x for x in v if x is not None) if any(x is not None for x in v) else None) for k, v in want.items()}
+    assert len(found) == len(sums) and {tuple(r)[:3]: tuple(r)[3:] for r in found} == sums
+    assert windows.window_agg(df.where("false"), ["id"], "arrival_time", "10 seconds", "2 seconds").count() == 0
+
+
 def test_keys_of_nearly_a_chunk_do_not_meet_in_one_task(spark):
     sizes = [90] * 20 + [40] * 20 + [5] * 40
     cold = [(f"s{k}", i, 1) for k, n in enumerate(sizes) for i in range(n)]

window_sliding_arrival: aggregate sliding windows after one shuffle

Symptom: window_sliding_arrival shuffled 453 MB for 53 MB of readings.
Evidence: readings were spread evenly to remove copies, so the five windows of each reading met their neighbours only in a second shuffle of 22.5 million partial counts (348 MB).
Fix: readings are laid out by sensor and block of time; each block gets all readings of the windows that start in it, and removes copies and counts whole windows in place. window_sliding shares the code.
Effect: at 1 GB of input CPU 1164 -> 569 s, shuffle 7.38 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 436 -> 470 MB; at 6 GB of input CPU 5725 -> 2745 s, shuffle 48.37 -> 6.18 GB, spill 0.00 -> 0.00 GB, read 2.59 -> 2.59 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 436 -> 537 MB; with hot keys, at 1 GB of input CPU 869 -> 676 s, shuffle 6.63 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 336 -> 470 MB.

@@ -17,20 +17,41 @@ from pyspark.sql import functions as F
 from tidemark.operators.running import ARRIVAL_ORDER, running_count
 from tidemark.operators.scan import INTERNAL, chunk_ordered, group_chunks, lay_out, with_carry
 
+WINDOWS_PER_BLOCK = 10  # at most a tenth of the rows then belong to two blocks
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _micros(interval: str) -> Column:
+    return F.unix_micros(F.timestamp_micros(F.lit(0)) + F.expr(f"INTERVAL '{interval}'"))
+
+
 def window_column(time: Column | str, size: str, slide: str | None = None) -> Column:
-    """``struct<start, end>`` of each window holding ``time`` (sliding when ``slide``)."""
-    return F.window(_col(time), size, slide) if slide else F.window(_col(time), size)
+    """``struct<start, end>`` of each window holding ``time`` (sliding when ``slide``).
+
+    Sliding windows are exploded: unlike ``F.window``, that keeps rows known
+    to be laid out by a key, so they can be grouped where they lie.
+    """
+    if not slide:
+        return F.window(_col(time), size)
+    t, back = F.unix_micros(_col(time)), -F.expr(f"INTERVAL '{slide}'")
+    latest, earliest = t - F.pmod(t, _micros(slide)), t - _micros(size) + 1
+    starts = F.sequence(F.timestamp_micros(latest), F.timestamp_micros(earliest), back)
+    ends = F.sequence(F.timestamp_micros(latest + _micros(size)), F.timestamp_micros(t + 1), back)
+    return F.explode(F.arrays_zip(starts.alias("start"), ends.alias("end")))
 
 
-def _one_per_seq(df: DataFrame, layout: Sequence[str], dedupe_on: str | None) -> DataFrame:
+def _one_per_seq(df: DataFrame, layout: Sequence[str], dedupe_on: str | None, rows: int | None = None) -> DataFrame:
     if not dedupe_on:
         return df
-    return lay_out(df, layout, df.count()).distinct()
+    return lay_out(df, layout, df.count() if rows is None else rows).distinct()
+
+
+def _block_start(micros: Column, window_length: Column) -> Column:
+    """Start of the block of ``WINDOWS_PER_BLOCK`` window lengths that holds a time."""
+    return micros - F.pmod(micros, window_length * WINDOWS_PER_BLOCK)
 
 
 def window_agg(df: DataFrame, keys: Sequence[str], time: Column | str, size: str,
@@ -41,20 +62,28 @@ def window_agg(df: DataFrame, keys: Sequence[str], time: Column | str, size: str
     ``extra`` adds further aggregate columns.  Output columns: keys,
     ``window_start``, ``window_end``, ``n``, ``vc_sum``, extras.
     """
+    block, blocks = f"{INTERNAL}block", []
     if slide and dedupe_on:
-        # Overlapping windows copy every row several times: remove copies of
-        # a record first (one shuffle of the rows), then let the window
-        # aggregate combine partial counts before its own shuffle.
-        df = _one_per_seq(df, df.columns, dedupe_on)
+        # Overlapping windows share rows, so a key's time is cut into blocks.
+        # A block gets the rows of all windows that start in it: the few near
+        # its end go to the next block as well.  Copies are removed and whole
+        # windows aggregated where the block lies, after one shuffle of the rows.
+        # A task takes half the usual rows, as it holds two tables of its windows.
+        t, length = F.unix_micros(_col(time)), _micros(size)
+        both = F.array(_block_start(t, length), _block_start(t - length + 1, length))
+        placed = df.withColumn(block, F.explode(F.array_distinct(both)))
+        df, blocks = _one_per_seq(placed, [*keys, block], dedupe_on, 2 * df.count()), [block]
     d = df.select("*", window_column(time, size, slide).alias(f"{INTERNAL}w"))
     d = d.select("*", F.col(f"{INTERNAL}w.start").alias("window_start"),
                  F.col(f"{INTERNAL}w.end").alias("window_end")).drop(f"{INTERNAL}w")
+    if blocks:
+        d = d.where(_block_start(F.unix_micros("window_start"), length) == F.col(block))
     if not slide:
         # One window per row: remove copies inside the (key, window) layout
         # the aggregate needs anyway, so deduplication costs no extra shuffle.
         d = _one_per_seq(d, [*keys, "window_start"], dedupe_on)
-    return (d.groupBy(*keys, "window_start", "window_end")
-            .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(value).cast("long")).alias("vc_sum"), *extra))
+    return (d.groupBy(*keys, *blocks, "window_start", "window_end")
+            .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(value).cast("long")).alias("vc_sum"), *extra).drop(*blocks))
 
 
 def window_all_agg(df: DataFrame, time: Column | str, size: str, *, value: str = "vc",
