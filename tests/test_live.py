@@ -7,6 +7,7 @@ import random
 
 import pytest
 from helpers import READING_SCHEMA, T0, at, readings
+from pyspark.sql import functions as F
 
 from tidemark.plans.live import LEVEL_SCHEMA, level_table, match_marks_once
 from tidemark.streaming import alarms, feeds, in_turn, pairing
@@ -99,6 +100,16 @@ def test_merging_again_adds_only_what_is_new(spark, scratch):
     assert run()[0] == ("a", 1, 5, 2, 2, 1)
 
 
+def test_merging_keeps_the_text_of_what_holds_no_reading_only(spark, scratch):
+    spark.createDataFrame([("a", 1, 5), ("b", None, 6)], "id string, ts bigint, vc int").write.parquet(f"{scratch}/in")
+    rows = spark.readStream.schema("id string, ts bigint, vc int").parquet(f"{scratch}/in")
+    text = F.when(F.col("ts").isNotNull(), F.raise_error(F.lit("text of a whole reading"))).otherwise(F.col("id"))
+    rows = rows.select(F.lit("lines").alias("feed"), F.col("id").alias("place"), "id", "ts", "vc", text.alias("value"))
+    feeds.run_merge(rows, f"{scratch}/history", f"{scratch}/left", f"{scratch}/merge").awaitTermination()
+    assert [tuple(r) for r in feeds.merged_history(spark, f"{scratch}/history").collect()] == [("a", 1, 5, 0, 1, 0)]
+    assert [(r.feed, r.place, r.value) for r in spark.read.parquet(f"{scratch}/left").collect()] == [("lines", "b", "b")]
+
+
 def landed_in_cuts(spark, scratch, name, tables, cuts, run):
     """Land the tables' rows cut by cut, each cut followed by a restart of the job; then the clock strikes."""
     clock = f"{scratch}/{name}-clock"

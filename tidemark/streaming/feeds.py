merge_reading_feeds: shuffle texts only of what holds no reading

Symptom: merge_reading_feeds shuffled 429 MB for 84 MB of input.
Evidence: every delivery carried its text through the removal of copies (219 MB) and into the stored batch, though only the quarantine output needs it, and only for what holds no reading.
Fix: whole readings drop their text before copies are removed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2250 -> 1750 s, shuffle 4.93 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 4.69 -> 3.20 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 13483 -> 8974 s, shuffle 27.22 -> 22.61 GB, spill 3.78 -> 3.78 GB, read 29.51 -> 20.28 GB, longest task 60 -> 52 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 2678 -> 1619 s, shuffle 4.93 -> 4.07 GB, spill 0.00 -> 0.00 GB, read 4.60 -> 3.12 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -55,6 +55,8 @@ def run_merge(rows: DataFrame, history: str, quarantine: str, checkpoint: str, *
         finally:
             batch.unpersist()
 
+    # Only what holds no reading keeps its text, which is shuffled and stored with the row.
+    rows = rows.withColumn("value", F.when(~whole, F.col("value")))
     writer = drop_copies(rows, ["feed", "place"]).writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
