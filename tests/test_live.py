@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tidemark.plans.live import LEVEL_SCHEMA, level_table, match_marks_once
 from tidemark.streaming import alarms, feeds, in_turn, pairing
 from tidemark.streaming.jobs import BATCH, run_to_table
+from tidemark.streaming.stateful import drop_copies
 
 
 def alarms_of(spark, scratch, parts, strikes, name):
@@ -110,6 +111,16 @@ def test_merging_keeps_the_text_of_what_holds_no_reading_only(spark, scratch):
     assert [(r.feed, r.place, r.value) for r in spark.read.parquet(f"{scratch}/left").collect()] == [("lines", "b", "b")]
 
 
+def test_copies_are_looked_up_once(spark, scratch):
+    spark.range(40).selectExpr("id % 30 as seq").write.parquet(f"{scratch}/in")
+    rows = drop_copies(spark.readStream.schema("seq bigint").parquet(f"{scratch}/in"))
+    query = run_to_table(rows, f"{scratch}/out", f"{scratch}/checkpoint")
+    query.awaitTermination()
+    assert sorted(r.seq for r in spark.read.parquet(f"{scratch}/out").collect()) == list(range(30))
+    looked_up = [p.stateOperators[0].customMetrics["rocksdbGetCount"] for p in query.recentProgress if p.numInputRows]
+    assert looked_up == [40]
+
+
 def landed_in_cuts(spark, scratch, name, tables, cuts, run):
     """Land the tables' rows cut by cut, each cut followed by a restart of the job; then the clock strikes."""
     clock = f"{scratch}/{name}-clock"
